@@ -1,0 +1,2 @@
+SELECT COALESCE(areaCode, '') AS areaCode, COALESCE(areaName, '') AS areaName, COALESCE(areaType, '') AS areaType, COALESCE(date, '') AS date, COALESCE(unassigned, '') AS unassigned, COALESCE(cases_60_plus, '') AS cases_60_plus, COALESCE(cases_0_59, '') AS cases_0_59
+FROM daily_cases_feed

@@ -55,17 +55,29 @@ def matrix_column_limit(spark: SparkSession) -> int:
     return _conf_int(spark, MATRIX_COLUMNS_CONF, DEFAULT_MATRIX_COLUMNS)
 
 
+# Fallback shared folders made for sessions whose configuration names none, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one only if unset."""
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    The configured root is used as it is, so job folders and stream
+    checkpoints survive a restart of the application.  Only when nothing is
+    configured (a laptop or a test run) is a fresh local folder made, once per
+    application, and used for RDD checkpoints as well.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="areastats-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        app = sc.applicationId
+        root = _LOCAL_ROOTS.get(app)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="areastats-")
+            _LOCAL_ROOTS[app] = root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:

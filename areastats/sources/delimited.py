@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# Read as the null token so that only an unquoted empty field is null: a quoted
+# empty field ("") then reads as ''.  The character never occurs in the feeds.
+NULL_TOKEN = "\u0000"
+
+
 def text_schema(names: list[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 
@@ -24,10 +29,11 @@ def load_csv_by_position(spark: SparkSession, path: str, names: list[str],
     """Comma-separated text read by column position into the given names, all text.
 
     A header line, when present, is skipped and its names ignored; columns
-    beyond ``names`` are dropped.  Empty fields read as null.
+    beyond ``names`` are dropped.  An empty field reads as null and a quoted
+    empty field as ''.
     """
-    return spark.read.csv(path, schema=text_schema(names), header=header, escape='"',
-                          multiLine=False, mode="PERMISSIVE")
+    return spark.read.csv(path, schema=text_schema(names), header=header, quote='"', escape='"',
+                          nullValue=NULL_TOKEN, emptyValue="", mode="PERMISSIVE")
 
 
 def load_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +58,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back ``write_csv`` output: '' stays '', an empty field is null."""
     return spark.read.csv(path, schema=schema, header=True, quote='"', escape='"',
-                          emptyValue="")
+                          nullValue=NULL_TOKEN, emptyValue="")
 
 
 def _fs_and_path(spark: SparkSession, path: str):
