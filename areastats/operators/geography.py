@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.functions import blank_for_null
+from areastats.operators.reshape import collect_axis
+from areastats.operators.rollup import bounded_broadcast
 
 
 def england_map(raw_small_areas: DataFrame) -> DataFrame:
@@ -62,6 +64,19 @@ def crosswalks(geo_map: DataFrame, unit: str, levels: list[str]) -> DataFrame:
     )
 
 
+def matrix_axes(geo_map: DataFrame, unit: str, levels: list[str]):
+    """Crosswalks of several levels, size-checked, and their (level, area) column axis.
+
+    Returns (crosswalk, broadcastable, columns).  One pass over the map gives
+    the (level, lad, area) triples; the axis is the sorted non-blank
+    (level, area) pairs, collected with a width bound.
+    """
+    xw, small = bounded_broadcast(crosswalks(geo_map, unit, levels))
+    axis = (xw.where(F.col("area") != "").select("level", "area").distinct()
+            .orderBy("level", "area"))
+    return xw, small, collect_axis(axis, ["level", "area"])
+
+
 def area_axis(geo_map: DataFrame, level: str) -> DataFrame:
     """Sorted distinct non-blank areas of a level: the column axis of a matrix."""
     return (

@@ -46,23 +46,25 @@ def with_land(sex: DataFrame, land: DataFrame) -> DataFrame:
 
     The two tables use different code vintages, so merged districts vanish here.
     """
-    land_rows, small = bounded_broadcast(land.select("LAD18CD", "AREALHECT"))
+    land_rows, _ = bounded_broadcast(land.select("LAD18CD", "AREALHECT"))
     joined = sex.join(land_rows, sex["lad19cd"] == land_rows["LAD18CD"], "inner")
     return joined.drop("LAD18CD")
 
 
 def area_land_stats(sex: DataFrame, land: DataFrame, xw: DataFrame,
-                    broadcastable: bool | None = None) -> DataFrame:
+                    broadcastable: bool | None = None, by: list[str] | None = None) -> DataFrame:
     """Per area: sexes, land hectares, land-weighted centroid and density.
 
-    Columns ``area, male, female, area_hec, bng_e, bng_n, density``.  The
+    Columns ``area``, the ``by`` columns (such as ``level`` for a crosswalk of
+    several levels), ``male, female, area_hec, bng_e, bng_n, density``.  The
     centroid is sum(coordinate x land) / sum(land) and density is
     (male + female) / land, ratios of sums that are null when the land total
     is 0 or missing.
     """
+    by = by or []
     rows = with_land(sex, land)
     totals = roll_up(
-        rows, xw, "lad19cd", [],
+        rows, xw, "lad19cd", by,
         {
             "male": "Male",
             "female": "Female",
@@ -73,37 +75,41 @@ def area_land_stats(sex: DataFrame, land: DataFrame, xw: DataFrame,
         broadcastable=broadcastable,
     )
     return totals.select(
-        "area", "male", "female", "area_hec",
+        "area", *by, "male", "female", "area_hec",
         ratio(F.col("_e"), F.col("area_hec")).alias("bng_e"),
         ratio(F.col("_n"), F.col("area_hec")).alias("bng_n"),
         ratio(F.col("male") + F.col("female"), F.col("area_hec")).alias("density"),
     )
 
 
-def age_columns(ages: DataFrame, xw: DataFrame, broadcastable: bool | None = None) -> DataFrame:
+def age_columns(ages: DataFrame, xw: DataFrame, broadcastable: bool | None = None,
+                by: list[str] | None = None) -> DataFrame:
     """Per area, one column per single year of age: ``age0`` ... ``age90``.
 
     The age values are fixed, so the pivot needs no pass over the data to find them.
     """
-    long = population_by_age(ages, xw, broadcastable)
-    return pivot_columns(long, "area", "age", S.AGES, "val", [f"age{a}" for a in S.AGES])
+    by = by or []
+    long = roll_up(ages, xw, "lad19cd", [*by, "age"], {"val": "val"}, broadcastable=broadcastable)
+    return pivot_columns(long, ["area", *by], "age", S.AGES, "val", [f"age{a}" for a in S.AGES])
 
 
 def population_profile(sex: DataFrame, land: DataFrame, ages: DataFrame,
-                       xw: DataFrame) -> DataFrame:
+                       xw: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One row per area reached by the population and land joins.
 
-    Columns ``area, area_name, bng_e, bng_n, region, density, Male, Female,
-    age0 ... age90``.  ``area_name`` is the constant 'na' and ``region`` repeats
-    the area code.  An age missing for every district of an area leaves a
-    null in its column rather than shifting the others.
+    Columns ``area``, the ``by`` columns, ``area_name, bng_e, bng_n, region,
+    density, Male, Female, age0 ... age90``.  ``area_name`` is the constant
+    'na' and ``region`` repeats the area code.  An age missing for every
+    district of an area leaves a null in its column rather than shifting the
+    others.
     """
+    by = by or []
     xw, small = bounded_broadcast(xw)
-    stats = area_land_stats(sex, land, xw, small)
-    by_age = age_columns(ages, xw, small)
-    profile = stats.join(by_age, "area", "left")
+    stats = area_land_stats(sex, land, xw, small, by)
+    by_age = age_columns(ages, xw, small, by)
+    profile = stats.join(by_age, ["area", *by], "left")
     return profile.select(
-        "area",
+        "area", *by,
         F.lit("na").alias("area_name"),
         "bng_e", "bng_n",
         F.col("area").alias("region"),
@@ -115,19 +121,20 @@ def population_profile(sex: DataFrame, land: DataFrame, ages: DataFrame,
 
 
 def age_completeness(sex: DataFrame, land: DataFrame, ages: DataFrame,
-                     xw: DataFrame) -> DataFrame:
+                     xw: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Profile areas with the number of distinct ages their districts report.
 
     ``complete`` is true when all 91 single years are present; an area with no
     age row at all has ``n_ages`` 0.
     """
+    by = by or []
     xw, small = bounded_broadcast(xw)
-    areas = area_land_stats(sex, land, xw, small).select("area")
+    areas = area_land_stats(sex, land, xw, small, by).select("area", *by)
     present = roll_up(
-        ages.where(F.col("age").isNotNull()), xw, "lad19cd", ["age"], {"_n": F.lit(1)},
+        ages.where(F.col("age").isNotNull()), xw, "lad19cd", [*by, "age"], {"_n": F.lit(1)},
         broadcastable=small,
     )
-    counted = present.groupBy("area").agg(F.count("age").alias("n_ages"))
-    joined = areas.join(counted, "area", "left")
+    counted = present.groupBy("area", *by).agg(F.count("age").alias("n_ages"))
+    joined = areas.join(counted, ["area", *by], "left")
     n = F.coalesce(F.col("n_ages"), F.lit(0)).cast("bigint")
-    return joined.select("area", n.alias("n_ages"), (n == len(S.AGES)).alias("complete"))
+    return joined.select(*by, "area", n.alias("n_ages"), (n == len(S.AGES)).alias("complete"))

@@ -48,12 +48,14 @@ def roll_up(facts: DataFrame, crosswalk: DataFrame, unit: str, by: list[str],
             broadcastable: bool | None = None) -> DataFrame:
     """Sum fact measures per area of a crosswalk and per extra grouping columns.
 
-    ``crosswalk`` has columns ``lad`` (the district code) and ``area``.  Facts
-    join every crosswalk row whose ``lad`` equals their ``unit`` column exactly;
-    unmatched facts drop, and a district in two areas counts fully in both.
-    The result has ``area``, the ``by`` columns, one column per entry of
-    ``sums`` (null when every value is null) and one per entry of ``mins``
-    (the smallest value, for labels carried along with the sums).
+    ``crosswalk`` has columns ``lad`` (the district code) and ``area``, and
+    may carry more columns (such as ``level`` for the crosswalks of several
+    levels at once) that can be named in ``by``.  Facts join every crosswalk
+    row whose ``lad`` equals their ``unit`` column exactly; unmatched facts
+    drop, and a district in two areas counts fully in both.  The result has
+    ``area``, the ``by`` columns, one column per entry of ``sums`` (null when
+    every value is null) and one per entry of ``mins`` (the smallest value,
+    for labels carried along with the sums).
     """
     mins = mins or {}
     if broadcastable is None:
@@ -65,7 +67,8 @@ def roll_up(facts: DataFrame, crosswalk: DataFrame, unit: str, by: list[str],
         joined = facts.join(crosswalk, facts["_unit"] == crosswalk["lad"], "inner")
         return joined.groupBy("area", *by).agg(*aggs)
     # District grain first: the shuffle join then moves partial sums, not raw rows.
-    district = facts.groupBy("_unit", *by).agg(*aggs)
+    fact_by = [c for c in by if c in facts.columns]
+    district = facts.groupBy("_unit", *fact_by).agg(*aggs)
     joined = district.join(crosswalk, district["_unit"] == crosswalk["lad"], "inner")
     return joined.groupBy("area", *by).agg(
         *[F.sum(n).alias(n) for n in sums], *[F.min(n).alias(n) for n in mins]

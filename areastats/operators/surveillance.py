@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.functions import sum_of_bands
-from areastats.operators.reshape import matrix_cells, wide_matrix
+from areastats.operators.reshape import grid, grid_cells
 from areastats.operators.rollup import bounded_broadcast, roll_up
 
 
@@ -121,28 +121,52 @@ def deaths_week_snapshot(dated: DataFrame, xw: DataFrame, areas: DataFrame, week
     return areas.select("area").join(sums, "area", "left").select("area", "val")
 
 
-def deaths_long(district_deaths: DataFrame, xw: DataFrame, mode: str,
-                broadcastable: bool | None = None) -> DataFrame:
-    """Sparse (WC, area, val) sums for one place mode, before the axes are applied."""
-    facts = district_deaths.where(place_filter(mode))
-    return roll_up(facts, xw, "admin_geography", ["WC"], {"val": "val"},
-                   broadcastable=broadcastable)
+def with_modes(district_deaths: DataFrame) -> DataFrame:
+    """Each district-week row tagged with the place modes it counts in.
+
+    Every row counts in ``all``; a hospital row also in ``hospital`` and a row
+    of any other known place in ``non_hospital``.  A row is repeated at most
+    twice, inside the scan stage.
+    """
+    place = F.col("place_of_death")
+    second = F.when(place == S.HOSPITAL, F.lit("hospital")).when(place != S.HOSPITAL,
+                                                                 F.lit("non_hospital"))
+    tagged = district_deaths.select(
+        "admin_geography", "WC", "val", F.explode(F.array(F.lit("all"), second)).alias("mode")
+    )
+    return tagged.where(F.col("mode").isNotNull())
+
+
+def mode_axis(weeks: DataFrame) -> DataFrame:
+    """The row axis of the death matrices: every week start in each place mode."""
+    modes = F.explode(F.array(*[F.lit(m) for m in S.DEATH_MODES])).alias("mode")
+    return weeks.select("WC", modes)
+
+
+def deaths_grid(district_deaths: DataFrame, xw: DataFrame, weeks: DataFrame,
+                columns: list[tuple], broadcastable: bool | None = None):
+    """The death matrices of several levels and all place modes as one wide frame.
+
+    ``xw`` holds (level, lad, area); ``columns`` the (level, area) pairs of the
+    matrices' columns.  Rows are (WC, mode); returns the frame and its cell
+    column names in the order of ``columns``.
+    """
+    sums = roll_up(with_modes(district_deaths), xw, "admin_geography", ["level", "mode", "WC"],
+                   {"val": "val"}, broadcastable=broadcastable)
+    return grid(sums, mode_axis(weeks), ["WC", "mode"], ["level", "area"], columns)
 
 
-def deaths_matrix(district_deaths: DataFrame, xw: DataFrame, weeks: DataFrame, areas: list[str],
-                  mode: str, broadcastable: bool | None = None, wide: bool = False) -> DataFrame:
-    """Week-start by area matrix of deaths for one place mode.
+def deaths_matrix(district_deaths: DataFrame, xw: DataFrame, weeks: DataFrame,
+                  columns: list[tuple], broadcastable: bool | None = None) -> DataFrame:
+    """Week-start by area matrices of deaths, long: ``level, mode, week_start, area, val``.
 
-    ``district_deaths`` comes from ``district_week_deaths``.  Long form
-    (default): ``week_start, area, val`` for every week of ``weeks`` and every
-    area of ``areas``.  Wide form: ``date_area`` then one column per area.
+    ``district_deaths`` comes from ``district_week_deaths``.  Every week of
+    ``weeks``, mode and (level, area) of ``columns`` has a row; ``val`` is
+    null where nothing was reported and 0 where reported zeros add to 0.
     """
-    long = deaths_long(district_deaths, xw, mode, broadcastable)
-    axis = weeks.select(F.col("WC"))
-    if wide:
-        return wide_matrix(long, axis, "WC", areas).withColumnRenamed("WC", "date_area")
-    cells = matrix_cells(long, axis, "WC", areas)
-    return cells.withColumnRenamed("WC", "week_start")
+    wide, names = deaths_grid(district_deaths, xw, weeks, columns, broadcastable)
+    cells = grid_cells(wide, ["WC", "mode"], ["level", "area"], columns, names)
+    return cells.select("level", "mode", F.col("WC").alias("week_start"), "area", "val")
 
 
 # ---------------------------------------------------------------- cases
@@ -168,18 +192,17 @@ def cases_day_snapshot(district_cases: DataFrame, xw: DataFrame, areas: DataFram
     return areas.select("area").join(sums, "area", "left").select("area", "val")
 
 
-def cases_long(district_cases: DataFrame, xw: DataFrame,
-               broadcastable: bool | None = None) -> DataFrame:
-    """Sparse (sp_date, area, val) sums before the axes are applied."""
-    return roll_up(district_cases, xw, "lad", ["sp_date"], {"val": "val"},
+def cases_grid(district_cases: DataFrame, xw: DataFrame, days: DataFrame,
+               columns: list[tuple], broadcastable: bool | None = None):
+    """The case matrices of several levels as one wide frame with one row per day."""
+    sums = roll_up(district_cases, xw, "lad", ["level", "sp_date"], {"val": "val"},
                    broadcastable=broadcastable)
+    return grid(sums, days, ["sp_date"], ["level", "area"], columns)
 
 
-def cases_matrix(district_cases: DataFrame, xw: DataFrame, days: DataFrame, areas: list[str],
-                 broadcastable: bool | None = None, wide: bool = False) -> DataFrame:
-    """Day by area matrix of cases; long ``day, area, val`` or wide ``date_area, ...``."""
-    long = cases_long(district_cases, xw, broadcastable)
-    axis = days.select("sp_date")
-    if wide:
-        return wide_matrix(long, axis, "sp_date", areas).withColumnRenamed("sp_date", "date_area")
-    return matrix_cells(long, axis, "sp_date", areas).withColumnRenamed("sp_date", "day")
+def cases_matrix(district_cases: DataFrame, xw: DataFrame, days: DataFrame,
+                 columns: list[tuple], broadcastable: bool | None = None) -> DataFrame:
+    """Day by area matrices of cases, long: ``level, day, area, val``."""
+    wide, names = cases_grid(district_cases, xw, days, columns, broadcastable)
+    cells = grid_cells(wide, ["sp_date"], ["level", "area"], columns, names)
+    return cells.select("level", F.col("sp_date").alias("day"), "area", "val")

@@ -3,25 +3,25 @@
 For each level five files are written: the population profile and the
 deaths (all places, hospital, elsewhere) and cases matrices, each with a
 header line, areas ascending, dates ascending and nulls spelled ``missing``.
-The district-grain sums of deaths and cases are computed once and persisted,
-so the fifteen outputs of three levels read the large feeds once.  Each file
-is written whole and renamed into place, so a rerun after a stop replaces
-partial output and the final files are identical.
+All levels share one crosswalk, one profile aggregation, one death grid and
+one case grid; those three small results are persisted and each file is a
+selection from them, so the large feeds are read once for all fifteen files.
+Each file is written whole and renamed into place, so a rerun after a stop
+replaces partial output and the final files are identical.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.operators import geography as geo
 from areastats.operators import population as pop
 from areastats.operators import surveillance as surv
-from areastats.operators.reshape import collect_axis
-from areastats.operators.rollup import bounded_broadcast
 from areastats.plans import tables as T
-from areastats.sources.delimited import count_data_lines, write_single_tsv
+from areastats.sources.delimited import write_single_tsv
 
 OUTPUTS = ["population", "deaths_all", "deaths_hospital", "deaths_non_hospital", "cases"]
 
@@ -35,6 +35,14 @@ def file_names(level: str) -> dict[str, str]:
     return names
 
 
+def _level_matrix(wide: DataFrame, row: str, names: list[str], columns: list[tuple],
+                  level: str) -> DataFrame:
+    """One level's matrix from a shared grid: ``date_area`` then its areas ascending."""
+    picked = [(n, area) for n, (lv, area) in zip(names, columns) if lv == level]
+    frame = wide.select(F.col(row), *[F.col(n) for n, _ in picked])
+    return frame.toDF("date_area", *[area for _, area in picked])
+
+
 def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: DataFrame,
                   unit: str, levels: list[str]) -> DataFrame:
     """Write the five files of every level and return a manifest of what was written.
@@ -49,30 +57,42 @@ def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: Dat
     calendar = T.week_calendar(spark, data_dir)
     cases = T.daily_cases(spark, data_dir)
     dated = surv.deaths_dated(T.weekly_deaths(spark, data_dir), calendar)
-    district_deaths = surv.district_week_deaths(dated).persist(StorageLevel.MEMORY_AND_DISK)
-    district_cases = surv.cases_by_district_day(cases).persist(StorageLevel.MEMORY_AND_DISK)
-    weeks = surv.week_axis(calendar)
-    days = surv.day_axis(cases)
-    manifest = []
+    xw, small, columns = geo.matrix_axes(geo_map, unit, levels)
+
+    keep = StorageLevel.MEMORY_AND_DISK
+    profile = pop.population_profile(sex, land, ages, xw, by=["level"]).persist(keep)
+    deaths, death_names = surv.deaths_grid(surv.district_week_deaths(dated), xw,
+                                           surv.week_axis(calendar), columns, small)
+    deaths = deaths.persist(keep)
+    cases_wide, case_names = surv.cases_grid(surv.cases_by_district_day(cases), xw,
+                                             surv.day_axis(cases), columns, small)
+    cases_wide = cases_wide.persist(keep)
     try:
+        profile_rows = dict(profile.groupBy("level").count().collect())
+        week_rows = dict(deaths.groupBy("mode").count().collect())
+        day_rows = cases_wide.count()
+        manifest = []
         for level in levels:
-            xw, small = bounded_broadcast(geo.crosswalk(geo_map, unit, level))
-            areas = collect_axis(geo.area_axis(geo_map, level), "area")
             names = file_names(level)
-            frames = {"population": pop.population_profile(sex, land, ages, xw)}
+            n_areas = sum(1 for lv, _ in columns if lv == level)
+            frames = {"population": profile.where(F.col("level") == level).drop("level")}
             for mode in S.DEATH_MODES:
-                frames[f"deaths_{mode}"] = surv.deaths_matrix(
-                    district_deaths, xw, weeks, areas, mode, small, wide=True)
-            frames["cases"] = surv.cases_matrix(district_cases, xw, days, areas, small, wide=True)
+                frames[f"deaths_{mode}"] = _level_matrix(
+                    deaths.where(F.col("mode") == mode), "WC", death_names, columns, level)
+            frames["cases"] = _level_matrix(cases_wide, "sp_date", case_names, columns, level)
             for output in OUTPUTS:
-                path = f"{out}/{names[output]}"
                 key = "area" if output == "population" else "date_area"
-                write_single_tsv(frames[output], path, sort_by=key)
-                n_rows, n_cols = count_data_lines(spark, path)
+                write_single_tsv(frames[output], f"{out}/{names[output]}", sort_by=key)
+                if output == "population":
+                    n_rows, n_cols = profile_rows.get(level, 0), len(frames[output].columns)
+                elif output == "cases":
+                    n_rows, n_cols = day_rows, n_areas + 1
+                else:
+                    n_rows, n_cols = week_rows.get(output[len("deaths_"):], 0), n_areas + 1
                 manifest.append((level, output, names[output], n_rows, n_cols))
     finally:
-        district_deaths.unpersist()
-        district_cases.unpersist()
+        for frame in (profile, deaths, cases_wide):
+            frame.unpersist()
     return spark.createDataFrame(
         manifest, "level string, output string, file string, rows bigint, columns bigint"
     )

@@ -55,10 +55,9 @@ def deaths_matrix_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The death matrices of the England levels recomputed over the merged deaths table."""
     merged = revisions.merge_release(spark, data_dir,
                                      job_dir(spark, "deaths_merge_matrix", data_dir))
-    matrices = Q._deaths_matrices(merged, T.week_calendar(spark, data_dir),
-                                  T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT,
-                                  S.ENGLAND_EXPORT_LEVELS)
-    return Q._deaths_matrix_long(matrices)
+    return Q.deaths_matrices(merged, T.week_calendar(spark, data_dir),
+                             T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT,
+                             S.ENGLAND_EXPORT_LEVELS)
 
 
 def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -20,8 +20,7 @@ from areastats.operators import ingest
 from areastats.operators import population as pop
 from areastats.operators import revisions as rev
 from areastats.operators import surveillance as surv
-from areastats.operators.reshape import collect_axis
-from areastats.operators.rollup import bounded_broadcast, roll_up
+from areastats.operators.rollup import roll_up
 from areastats.plans import tables as T
 
 HEALTH_AUTHORITY = "hlthau"
@@ -171,35 +170,29 @@ def population_profile(spark: SparkSession, data_dir: str,
                        levels: list[str] = S.ENGLAND_EXPORT_LEVELS) -> DataFrame:
     """The 99-column population profile of every area, for each England level."""
     sex, land, ages = _profile_inputs(spark, data_dir)
-    parts = [
-        pop.population_profile(sex, land, ages, T.england_crosswalk(spark, data_dir, lv))
-        .select(F.lit(lv).alias("level"), "*")
-        for lv in levels
-    ]
-    return _union(parts)
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, levels)
+    return _level_first(pop.population_profile(sex, land, ages, xw, by=["level"]))
+
+
+def _level_first(df: DataFrame) -> DataFrame:
+    return df.select("level", *[c for c in df.columns if c != "level"])
 
 
 def population_profile_postcode_map(spark: SparkSession, data_dir: str,
                                     levels: list[str] = S.POSTCODE_EXPORT_LEVELS) -> DataFrame:
     """The population profile for levels of the postcode-based map."""
     sex, land, ages = _profile_inputs(spark, data_dir)
-    parts = [
-        pop.population_profile(sex, land, ages, T.postcode_crosswalk(spark, data_dir, lv))
-        .select(F.lit(lv).alias("level"), "*")
-        for lv in levels
-    ]
-    return _union(parts)
+    geo_map = T.raw_postcodes(spark, data_dir, sorted({S.POSTCODE_DISTRICT, *levels}))
+    xw = geo.crosswalks(geo_map, S.POSTCODE_DISTRICT, levels)
+    return _level_first(pop.population_profile(sex, land, ages, xw, by=["level"]))
 
 
 def age_completeness(spark: SparkSession, data_dir: str,
                      levels: list[str] = S.ENGLAND_EXPORT_LEVELS) -> DataFrame:
     sex, land, ages = _profile_inputs(spark, data_dir)
-    parts = [
-        pop.age_completeness(sex, land, ages, T.england_crosswalk(spark, data_dir, lv))
-        .select(F.lit(lv).alias("level"), "area", "n_ages", "complete")
-        for lv in levels
-    ]
-    return _union(parts)
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, levels)
+    return pop.age_completeness(sex, land, ages, xw, by=["level"]).select(
+        "level", "area", "n_ages", "complete")
 
 
 # ---------------------------------------------------------------- deaths
@@ -245,40 +238,25 @@ def deaths_week_snapshot(spark: SparkSession, data_dir: str, level: str = REGION
     return surv.deaths_week_snapshot(dated, xw, geo.area_axis(codes, level), week_start, mode)
 
 
-def _deaths_matrices(deaths: DataFrame, calendar: DataFrame, geo_map: DataFrame, unit: str,
-                     levels: list[str], wide: bool = False) -> dict[tuple[str, str], DataFrame]:
-    """Death matrices of every level and place mode from one district-grain aggregate."""
+def deaths_matrices(deaths: DataFrame, calendar: DataFrame, geo_map: DataFrame, unit: str,
+                    levels: list[str]) -> DataFrame:
+    """Death matrices of every level and place mode from one aggregation and one pivot."""
     dated = surv.deaths_dated(deaths, calendar)
     district = surv.district_week_deaths(dated)
-    weeks = surv.week_axis(calendar)
-    out = {}
-    for level in levels:
-        xw, small = bounded_broadcast(geo.crosswalk(geo_map, unit, level))
-        areas = collect_axis(geo.area_axis(geo_map, level), "area")
-        for mode in S.DEATH_MODES:
-            out[(level, mode)] = surv.deaths_matrix(district, xw, weeks, areas, mode, small, wide)
-    return out
-
-
-def _deaths_matrix_long(matrices: dict[tuple[str, str], DataFrame]) -> DataFrame:
-    return _union([
-        m.select(F.lit(level).alias("level"), F.lit(mode).alias("mode"), "week_start", "area", "val")
-        for (level, mode), m in matrices.items()
-    ])
+    xw, small, columns = geo.matrix_axes(geo_map, unit, levels)
+    return surv.deaths_matrix(district, xw, surv.week_axis(calendar), columns, small)
 
 
 def deaths_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrices = _deaths_matrices(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir),
-                                T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT,
-                                S.ENGLAND_EXPORT_LEVELS)
-    return _deaths_matrix_long(matrices)
+    return deaths_matrices(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir),
+                           T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT,
+                           S.ENGLAND_EXPORT_LEVELS)
 
 
 def deaths_matrix_postcode_map(spark: SparkSession, data_dir: str) -> DataFrame:
     geo_map = T.raw_postcodes(spark, data_dir, [S.POSTCODE_DISTRICT, "hlthau", "pct"])
-    matrices = _deaths_matrices(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir),
-                                geo_map, S.POSTCODE_DISTRICT, S.POSTCODE_EXPORT_LEVELS)
-    return _deaths_matrix_long(matrices)
+    return deaths_matrices(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir),
+                           geo_map, S.POSTCODE_DISTRICT, S.POSTCODE_EXPORT_LEVELS)
 
 
 # ---------------------------------------------------------------- cases
@@ -299,35 +277,22 @@ def cases_day_snapshot(spark: SparkSession, data_dir: str, level: str = REGION,
     return surv.cases_day_snapshot(district, xw, geo.area_axis(codes, level), day)
 
 
-def _cases_matrices(cases: DataFrame, geo_map: DataFrame, unit: str, levels: list[str],
-                    wide: bool = False) -> dict[str, DataFrame]:
-    district = surv.cases_by_district_day(cases)
-    days = surv.day_axis(cases)
-    out = {}
-    for level in levels:
-        xw, small = bounded_broadcast(geo.crosswalk(geo_map, unit, level))
-        areas = collect_axis(geo.area_axis(geo_map, level), "area")
-        out[level] = surv.cases_matrix(district, xw, days, areas, small, wide)
-    return out
-
-
-def _cases_matrix_long(matrices: dict[str, DataFrame]) -> DataFrame:
-    return _union([
-        m.select(F.lit(level).alias("level"), "day", "area", "val") for level, m in matrices.items()
-    ])
+def cases_matrices(cases: DataFrame, geo_map: DataFrame, unit: str, levels: list[str]) -> DataFrame:
+    """Case matrices of every level from one aggregation and one pivot."""
+    xw, small, columns = geo.matrix_axes(geo_map, unit, levels)
+    return surv.cases_matrix(surv.cases_by_district_day(cases), xw, surv.day_axis(cases),
+                             columns, small)
 
 
 def cases_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrices = _cases_matrices(T.daily_cases(spark, data_dir), T.england_codes(spark, data_dir),
-                               S.ENGLAND_DISTRICT, S.ENGLAND_EXPORT_LEVELS)
-    return _cases_matrix_long(matrices)
+    return cases_matrices(T.daily_cases(spark, data_dir), T.england_codes(spark, data_dir),
+                          S.ENGLAND_DISTRICT, S.ENGLAND_EXPORT_LEVELS)
 
 
 def cases_matrix_postcode_map(spark: SparkSession, data_dir: str) -> DataFrame:
     geo_map = T.raw_postcodes(spark, data_dir, [S.POSTCODE_DISTRICT, "hlthau", "pct"])
-    matrices = _cases_matrices(T.daily_cases(spark, data_dir), geo_map, S.POSTCODE_DISTRICT,
-                               S.POSTCODE_EXPORT_LEVELS)
-    return _cases_matrix_long(matrices)
+    return cases_matrices(T.daily_cases(spark, data_dir), geo_map, S.POSTCODE_DISTRICT,
+                          S.POSTCODE_EXPORT_LEVELS)
 
 
 # ---------------------------------------------------------------- quality reports
