@@ -12,7 +12,6 @@ from importlib import resources
 
 # Jobs whose result is, by definition, another job's result.
 SAME_AS = {
-    "csv_load_declared": "ingest_population_by_sex",
     "csv_export": "population_by_sex",
     "write_clustered": "ingest_population_by_age",
     "sql_over_views": "population_age_band",
