@@ -18,6 +18,8 @@ WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # ISO calendar date text.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# White space trimmed from both ends of a field: space, tab, newline, vertical tab, form feed, return.
+OUTER_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: str | Column) -> Column:
@@ -25,13 +27,17 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_outer_space(c: str | Column) -> Column:
-    """Remove leading and trailing white space of any kind (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind (spaces, tabs, newlines).
+
+    A plain character trim, not a regular expression, so it runs on every
+    value of a large feed at the cost of a scan of the string's two ends.
+    """
+    return F.btrim(_col(c), F.lit(OUTER_SPACE))
 
 
 def strip_thousands(c: str | Column) -> Column:
     """Remove every comma, so '1,098,570' reads as '1098570'."""
-    return F.regexp_replace(_col(c), ",", "")
+    return F.replace(_col(c), F.lit(","), F.lit(""))
 
 
 def whole_number(c: str | Column) -> Column:

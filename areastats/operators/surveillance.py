@@ -58,33 +58,49 @@ def deaths_by_area_week(deaths: DataFrame, xw: DataFrame, cause: str = S.COVID)
     return roll_up(kept, xw, "admin_geography", ["week"], {"val": "v4_0"})
 
 
-def _with_raw_calendar(deaths: DataFrame, raw_week_key: DataFrame, cause: str) -> DataFrame:
-    kept = deaths.where(F.col("cause_of_death") == cause).select(
-        "admin_geography", F.col("week").alias("_label"), "v4_0"
+def _raw_calendar_labels(raw_week_key: DataFrame) -> DataFrame:
+    """Per raw calendar label: the smallest start text and the number of raw rows.
+
+    A label repeated on k raw rows joins each fact k times, so sums are
+    multiplied by ``_copies`` instead of joining facts to every raw row.
+    """
+    labels = raw_week_key.groupBy(F.col("Week").alias("_label")).agg(
+        F.min("WC").alias("WC"), F.count(F.lit(1)).alias("_copies")
     )
-    weeks, _ = bounded_broadcast(raw_week_key.select("Week", "WC"))
-    joined = kept.join(weeks, kept["_label"] == weeks["Week"], "inner")
-    return joined.drop("_label")
+    return bounded_broadcast(labels)[0]
+
+
+def _dated_by_label(per_label: DataFrame, unit: str, raw_week_key: DataFrame) -> DataFrame:
+    """Sums per ``unit`` and week label joined to the raw calendar: ``unit, Week, WC, val``.
+
+    Labels are renamed first: 'week' and 'Week' are the same name to Spark.
+    """
+    labels = _raw_calendar_labels(raw_week_key)
+    joined = per_label.join(labels, per_label["week"] == labels["_label"], "inner")
+    return joined.select(unit, F.col("_label").alias("Week"), "WC",
+                         (F.col("val") * F.col("_copies")).alias("val"))
 
 
 def deaths_by_area_week_dated(deaths: DataFrame, raw_week_key: DataFrame, xw: DataFrame,
                               cause: str = S.COVID) -> DataFrame:
     """Deaths of one cause per area and label with the raw calendar's start text.
 
-    Every raw calendar row with the label joins, so a repeated calendar row
-    doubles that week; ``WC`` is the smallest raw start text.
+    Every raw calendar row with the label counts, so a repeated calendar row
+    doubles that week; ``WC`` is the smallest raw start text.  Facts are
+    summed per area and label first (a hash aggregate with a map-side step),
+    and only that small result meets the calendar.
     """
-    joined = _with_raw_calendar(deaths, raw_week_key, cause)
-    return roll_up(joined, xw, "admin_geography", ["Week"], {"val": "v4_0"}, mins={"WC": "WC"})
+    kept = deaths.where(F.col("cause_of_death") == cause)
+    per_label = roll_up(kept, xw, "admin_geography", ["week"], {"val": "v4_0"})
+    return _dated_by_label(per_label, "area", raw_week_key)
 
 
 def deaths_by_district_week(deaths: DataFrame, raw_week_key: DataFrame,
                             cause: str = S.COVID) -> DataFrame:
     """As ``deaths_by_area_week_dated`` at district grain, so no district is dropped."""
-    joined = _with_raw_calendar(deaths, raw_week_key, cause)
-    return joined.groupBy("admin_geography", "Week").agg(
-        F.min("WC").alias("WC"), F.sum("v4_0").alias("val")
-    )
+    kept = deaths.where(F.col("cause_of_death") == cause)
+    per_label = kept.groupBy("admin_geography", "week").agg(F.sum("v4_0").alias("val"))
+    return _dated_by_label(per_label, "admin_geography", raw_week_key)
 
 
 def week_axis(calendar: DataFrame, cutoff: str = S.WEEK_CUTOFF) -> DataFrame:
