@@ -87,6 +87,17 @@ def area_axis(geo_map: DataFrame, level: str) -> DataFrame:
     )
 
 
+def known_districts(raw_postcodes: DataFrame, postcode_district: str = S.POSTCODE_DISTRICT) -> DataFrame:
+    """The distinct district codes of the postcodes, column ``_code``, size-checked for broadcast.
+
+    The distinct has a map-side step, so a district holding a large share of
+    the postcodes leaves one row per task before anything is shuffled, and the
+    semi- and anti-joins against it never shuffle the postcodes themselves.
+    """
+    codes = raw_postcodes.select(F.col(postcode_district).alias("_code")).distinct()
+    return bounded_broadcast(codes)[0]
+
+
 def link_maps(england: DataFrame, raw_postcodes: DataFrame,
               district: str = S.ENGLAND_DISTRICT,
               postcode_district: str = S.POSTCODE_DISTRICT) -> DataFrame:
@@ -96,7 +107,7 @@ def link_maps(england: DataFrame, raw_postcodes: DataFrame,
     first; ``laua`` repeats the district code.  A left-semi join keeps repeated
     postcodes from multiplying a district.
     """
-    known = raw_postcodes.select(F.col(postcode_district).alias("_code"))
+    known = known_districts(raw_postcodes, postcode_district)
     linked = england.join(known, england[district] == known["_code"], "left_semi")
     others = [c for c in england.columns if c != district]
     first = linked.groupBy(district).agg(F.min(F.struct(*others)).alias("_first"))
@@ -116,7 +127,7 @@ def unlinked_districts(raw_small_areas: DataFrame, raw_postcodes: DataFrame,
     england = raw_small_areas.select(district, name).where(
         F.col(district).isNotNull() & (F.col(district) != "")
     )
-    known = raw_postcodes.select(F.col(postcode_district).alias("_code"))
+    known = known_districts(raw_postcodes, postcode_district)
     missing = england.join(known, england[district] == known["_code"], "left_anti")
     return missing.groupBy(district).agg(
         F.coalesce(F.min(F.when(F.col(name) != "", F.col(name))), F.lit("")).alias(name)
