@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.functions import sum_of_bands
-from areastats.operators.reshape import grid, grid_cells
+from areastats.operators.reshape import column_index, grid, grid_cells, pivot_columns
 from areastats.operators.rollup import bounded_broadcast, roll_up
 
 
@@ -200,6 +200,21 @@ def day_axis(cases: DataFrame) -> DataFrame:
     return cases.select("sp_date").where(F.col("sp_date").isNotNull()).distinct().orderBy("sp_date")
 
 
+def cases_per_day(cases: DataFrame, area_type: str = S.DISTRICT_AREA_TYPE) -> DataFrame:
+    """Cases per district and day, with the other area types kept only as their days.
+
+    Columns ``lad, sp_date, val``.  District rows are summed as in
+    ``cases_by_district_day``; rows of other area types keep no code and no
+    count, so they collapse to one row per day in each task's partial
+    aggregate.  The distinct days of this frame are ``day_axis``, so a matrix
+    built from it gets its row axis and its cells from one scan of the feed.
+    """
+    is_district = F.coalesce(F.col("areaType") == area_type, F.lit(False))
+    return cases.groupBy(F.when(is_district, F.col("areaCode")).alias("lad"), "sp_date").agg(
+        F.sum(F.when(is_district, sum_of_bands("unassigned", "age60_plus", "age0_59"))).alias("val")
+    )
+
+
 def cases_day_snapshot(district_cases: DataFrame, xw: DataFrame, areas: DataFrame,
                        day: str) -> DataFrame:
     """Cases in every area of the axis on one day; null where no district reported."""
@@ -208,17 +223,38 @@ def cases_day_snapshot(district_cases: DataFrame, xw: DataFrame, areas: DataFram
     return areas.select("area").join(sums, "area", "left").select("area", "val")
 
 
-def cases_grid(district_cases: DataFrame, xw: DataFrame, days: DataFrame,
-               columns: list[tuple], broadcastable: bool | None = None):
-    """The case matrices of several levels as one wide frame with one row per day."""
-    sums = roll_up(district_cases, xw, "lad", ["level", "sp_date"], {"val": "val"},
-                   broadcastable=broadcastable)
-    return grid(sums, days, ["sp_date"], ["level", "area"], columns)
+def cases_grid(per_day: DataFrame, xw: DataFrame, columns: list[tuple],
+               broadcastable: bool | None = None):
+    """The case matrices of several levels as one wide frame with one row per day.
+
+    ``per_day`` comes from ``cases_per_day``.  Every day of it is a row, also
+    a day on which only other area types reported; a district row adds to the
+    columns of its areas, and a row matching no column only makes its day's
+    row exist.  One left join to the crosswalk, one to the column index and
+    one pivot, all over district-grain sums.
+    """
+    if broadcastable is None:
+        xw, broadcastable = bounded_broadcast(xw)
+    names = [f"_c{i}" for i in range(len(columns))]
+    days = per_day.where(F.col("sp_date").isNotNull())
+    if not columns:
+        return days.select("sp_date").distinct(), names
+    tagged = days.join(xw, days["lad"] == xw["lad"], "left").select(
+        days["sp_date"], xw["level"], xw["area"], days["val"]
+    )
+    indexed = tagged.join(column_index(days.sparkSession, ["level", "area"], columns),
+                          ["level", "area"], "left")
+    wide = pivot_columns(indexed, ["sp_date"], "_idx", list(range(len(columns))), "val", names)
+    return wide, names
 
 
-def cases_matrix(district_cases: DataFrame, xw: DataFrame, days: DataFrame,
-                 columns: list[tuple], broadcastable: bool | None = None) -> DataFrame:
-    """Day by area matrices of cases, long: ``level, day, area, val``."""
-    wide, names = cases_grid(district_cases, xw, days, columns, broadcastable)
+def cases_matrix(per_day: DataFrame, xw: DataFrame, columns: list[tuple],
+                 broadcastable: bool | None = None) -> DataFrame:
+    """Day by area matrices of cases, long: ``level, day, area, val``.
+
+    ``per_day`` comes from ``cases_per_day``; every day any area type
+    reported is a row, and ``val`` is null where no district of the area did.
+    """
+    wide, names = cases_grid(per_day, xw, columns, broadcastable)
     cells = grid_cells(wide, ["sp_date"], ["level", "area"], columns, names)
     return cells.select("level", F.col("sp_date").alias("day"), "area", "val")

@@ -64,8 +64,7 @@ def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: Dat
     deaths, death_names = surv.deaths_grid(surv.district_week_deaths(dated), xw,
                                            surv.week_axis(calendar), columns, small)
     deaths = deaths.persist(keep)
-    cases_wide, case_names = surv.cases_grid(surv.cases_by_district_day(cases), xw,
-                                             surv.day_axis(cases), columns, small)
+    cases_wide, case_names = surv.cases_grid(surv.cases_per_day(cases), xw, columns, small)
     cases_wide = cases_wide.persist(keep)
     try:
         profile_rows = dict(profile.groupBy("level").count().collect())

@@ -280,8 +280,7 @@ def cases_day_snapshot(spark: SparkSession, data_dir: str, level: str = REGION,
 def cases_matrices(cases: DataFrame, geo_map: DataFrame, unit: str, levels: list[str]) -> DataFrame:
     """Case matrices of every level from one aggregation and one pivot."""
     xw, small, columns = geo.matrix_axes(geo_map, unit, levels)
-    return surv.cases_matrix(surv.cases_by_district_day(cases), xw, surv.day_axis(cases),
-                             columns, small)
+    return surv.cases_matrix(surv.cases_per_day(cases), xw, columns, small)
 
 
 def cases_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
