@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from areastats import schemas as S
 from areastats.functions import ratio
 from areastats.operators.reshape import pivot_columns
-from areastats.operators.rollup import bounded_broadcast, roll_up
+from areastats.operators.rollup import bounded_broadcast, roll_up, tag_with_areas
 
 
 def population_by_sex(sex: DataFrame, xw: DataFrame, broadcastable: bool | None = None) -> DataFrame:
@@ -89,8 +89,8 @@ def age_columns(ages: DataFrame, xw: DataFrame, broadcastable: bool | None = Non
     The age values are fixed, so the pivot needs no pass over the data to find them.
     """
     by = by or []
-    long = roll_up(ages, xw, "lad19cd", [*by, "age"], {"val": "val"}, broadcastable=broadcastable)
-    return pivot_columns(long, ["area", *by], "age", S.AGES, "val", [f"age{a}" for a in S.AGES])
+    tagged = tag_with_areas(ages, xw, "lad19cd", [*by, "age"], {"val": "val"}, broadcastable)
+    return pivot_columns(tagged, ["area", *by], "age", S.AGES, "val", [f"age{a}" for a in S.AGES])
 
 
 def population_profile(sex: DataFrame, land: DataFrame, ages: DataFrame,

@@ -43,9 +43,34 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataF
     return kept, False
 
 
+def tag_with_areas(facts: DataFrame, crosswalk: DataFrame, unit: str, by: list[str],
+                   measures: dict[str, Column | str], broadcastable: bool | None = None) -> DataFrame:
+    """Facts tagged with every area their district belongs to, ready to be summed.
+
+    Columns ``area``, the ``by`` columns and one per entry of ``measures``.
+    With a broadcast crosswalk these are the fact rows themselves, joined in
+    the scan stage; otherwise the facts are first summed per district and
+    ``by`` columns they carry, and those sums are joined by shuffle.  Either
+    way, summing the result per area gives the same totals, so a caller can
+    sum it with a group-by or a pivot without summing twice.
+    """
+    if broadcastable is None:
+        crosswalk, broadcastable = bounded_broadcast(crosswalk)
+    facts = facts.withColumnRenamed(unit, "_unit")
+    fact_by = [c for c in by if c in facts.columns]
+    if broadcastable:
+        rows = facts.select("_unit", *fact_by, *[_as_col(c).alias(n) for n, c in measures.items()])
+    else:
+        # District grain first: the shuffle join then moves partial sums, not raw rows.
+        rows = facts.groupBy("_unit", *fact_by).agg(
+            *[F.sum(_as_col(c)).alias(n) for n, c in measures.items()]
+        )
+    joined = rows.join(crosswalk, rows["_unit"] == crosswalk["lad"], "inner")
+    return joined.select("area", *by, *measures)
+
+
 def roll_up(facts: DataFrame, crosswalk: DataFrame, unit: str, by: list[str],
-            sums: dict[str, Column | str], mins: dict[str, Column | str] | None = None,
-            broadcastable: bool | None = None) -> DataFrame:
+            sums: dict[str, Column | str], broadcastable: bool | None = None) -> DataFrame:
     """Sum fact measures per area of a crosswalk and per extra grouping columns.
 
     ``crosswalk`` has columns ``lad`` (the district code) and ``area``, and
@@ -53,23 +78,8 @@ def roll_up(facts: DataFrame, crosswalk: DataFrame, unit: str, by: list[str],
     levels at once) that can be named in ``by``.  Facts join every crosswalk
     row whose ``lad`` equals their ``unit`` column exactly; unmatched facts
     drop, and a district in two areas counts fully in both.  The result has
-    ``area``, the ``by`` columns, one column per entry of ``sums`` (null when
-    every value is null) and one per entry of ``mins`` (the smallest value,
-    for labels carried along with the sums).
+    ``area``, the ``by`` columns and one column per entry of ``sums`` (null
+    when every value is null).
     """
-    mins = mins or {}
-    if broadcastable is None:
-        crosswalk, broadcastable = bounded_broadcast(crosswalk)
-    aggs = [F.sum(_as_col(c)).alias(n) for n, c in sums.items()]
-    aggs += [F.min(_as_col(c)).alias(n) for n, c in mins.items()]
-    facts = facts.withColumnRenamed(unit, "_unit")
-    if broadcastable:
-        joined = facts.join(crosswalk, facts["_unit"] == crosswalk["lad"], "inner")
-        return joined.groupBy("area", *by).agg(*aggs)
-    # District grain first: the shuffle join then moves partial sums, not raw rows.
-    fact_by = [c for c in by if c in facts.columns]
-    district = facts.groupBy("_unit", *fact_by).agg(*aggs)
-    joined = district.join(crosswalk, district["_unit"] == crosswalk["lad"], "inner")
-    return joined.groupBy("area", *by).agg(
-        *[F.sum(n).alias(n) for n in sums], *[F.min(n).alias(n) for n in mins]
-    )
+    tagged = tag_with_areas(facts, crosswalk, unit, by, sums, broadcastable)
+    return tagged.groupBy("area", *by).agg(*[F.sum(n).alias(n) for n in sums])

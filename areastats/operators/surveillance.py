@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from areastats import schemas as S
 from areastats.functions import sum_of_bands
 from areastats.operators.reshape import column_index, grid, grid_cells, pivot_columns
-from areastats.operators.rollup import bounded_broadcast, roll_up
+from areastats.operators.rollup import bounded_broadcast, roll_up, tag_with_areas
 
 
 # ---------------------------------------------------------------- deaths
@@ -167,9 +167,9 @@ def deaths_grid(district_deaths: DataFrame, xw: DataFrame, weeks: DataFrame,
     matrices' columns.  Rows are (WC, mode); returns the frame and its cell
     column names in the order of ``columns``.
     """
-    sums = roll_up(with_modes(district_deaths), xw, "admin_geography", ["level", "mode", "WC"],
-                   {"val": "val"}, broadcastable=broadcastable)
-    return grid(sums, mode_axis(weeks), ["WC", "mode"], ["level", "area"], columns)
+    tagged = tag_with_areas(with_modes(district_deaths), xw, "admin_geography",
+                            ["level", "mode", "WC"], {"val": "val"}, broadcastable)
+    return grid(tagged, mode_axis(weeks), ["WC", "mode"], ["level", "area"], columns)
 
 
 def deaths_matrix(district_deaths: DataFrame, xw: DataFrame, weeks: DataFrame,
