@@ -32,8 +32,12 @@ def write_database(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
         "lad_population_age": write_table(T.age_population(spark, data_dir),
                                           f"{out}/lad_population_age"),
         "sam_lad": write_table(T.land_area(spark, data_dir), f"{out}/sam_lad"),
-        "weekly_deaths": write_table(T.weekly_deaths(spark, data_dir), f"{out}/weekly_deaths"),
-        "daily_cases": write_table(T.daily_cases(spark, data_dir), f"{out}/daily_cases"),
+        # Fact tables sorted within files on the columns every roll-up filters on.
+        "weekly_deaths": write_table(T.weekly_deaths(spark, data_dir), f"{out}/weekly_deaths",
+                                     sort_within=["cause_of_death", "registration_or_occurrence",
+                                                  "week"]),
+        "daily_cases": write_table(T.daily_cases(spark, data_dir), f"{out}/daily_cases",
+                                   sort_within=["areaType", "sp_date"]),
         # Stored clustered on the district so one district's rows sit together.
         "spatial_map_sm": write_clustered(T.compact_map(spark, data_dir), S.POSTCODE_DISTRICT,
                                           f"{out}/spatial_map_sm", tiebreak=["hlthau", "ward"]),

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the Parquet table at ``path``, replacing any earlier build.
 
-    Returns the table read back, so later steps start from the stored files
-    rather than recomputing the plan that produced them.
+    ``sort_within`` sorts each written file by the columns most filters name,
+    without a shuffle, so Parquet's per-row-group min/max statistics let a
+    filtered read skip most of every file.  Returns the table read back, so
+    later steps start from the stored files rather than recomputing the plan
+    that produced them.
     """
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
