@@ -64,12 +64,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     The configured root is used as it is, so job folders and stream
     checkpoints survive a restart of the application.  Only when nothing is
-    configured (a laptop or a test run) is a fresh local folder made, once per
-    application, and used for RDD checkpoints as well.
+    configured on a local master (a laptop or a test run) is a fresh local
+    folder made, once per application, and used for RDD checkpoints as well;
+    on a cluster an unset folder is an error, because a folder local to the
+    driver is not visible to the executors and does not survive losing it.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage; "
+                "jobs keep their tables, exports and stream checkpoints there"
+            )
         app = sc.applicationId
         root = _LOCAL_ROOTS.get(app)
         if root is None:
