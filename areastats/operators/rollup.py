@@ -17,28 +17,53 @@ crosswalk's fan-out, so both shapes give the same answer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areastats.session import broadcast_row_limit
+from areastats.session import broadcast_byte_limit, broadcast_row_limit
 
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast only when its row count is within the bound.
+# Bytes counted for each value of a fixed-width type, and for each value of any row.
+_FIXED_WIDTH = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4,
+                "long": 8, "double": 8, "timestamp": 8}
+_VALUE_OVERHEAD = 8
+
+
+def _value_bytes(field) -> Column:
+    """Bytes one value of a column takes, measured for text and nested values."""
+    name = field.dataType.typeName()
+    c = F.col(f"`{field.name}`")
+    if name in _FIXED_WIDTH:
+        return F.lit(_FIXED_WIDTH[name])
+    if name in ("string", "binary"):
+        return F.coalesce(F.octet_length(c), F.lit(0))
+    return F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
+                      max_bytes: int | None = None) -> tuple[DataFrame, bool]:
+    """Mark ``df`` for broadcast only when its rows and bytes are within the bounds.
 
-    The frame is persisted (memory, spilling to disk) and counted once; the
-    count is the size check.  Returns the frame to join with and whether it
-    will be broadcast.
+    The frame is persisted (memory, spilling to disk) and measured once, in
+    one job that counts its rows and adds up the bytes of its values; that
+    measurement is the size check.  Returns the frame to join with and
+    whether it will be broadcast.
     """
-    limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
+    spark = df.sparkSession
+    rows_limit = broadcast_row_limit(spark) if max_rows is None else max_rows
+    bytes_limit = broadcast_byte_limit(spark) if max_bytes is None else max_bytes
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.count()
-    if n <= limit:
+    per_row = reduce(lambda a, b: a + b, [_value_bytes(f) for f in kept.schema.fields],
+                     F.lit(0)) + F.lit(_VALUE_OVERHEAD * len(kept.columns))
+    n, size = kept.agg(F.count(F.lit(1)), F.sum(per_row)).first()
+    if n <= rows_limit and (size or 0) <= bytes_limit:
         return F.broadcast(kept), True
     return kept, False
 

@@ -19,6 +19,10 @@ from pyspark.sql import SparkSession
 BROADCAST_ROWS_CONF = "areastats.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Largest dimension in bytes (text lengths plus fixed-width values) that is broadcast.
+BROADCAST_BYTES_CONF = "areastats.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+
 # Widest matrix in columns; the area axis is collected to name the columns.
 MATRIX_COLUMNS_CONF = "areastats.matrix.maxColumns"
 DEFAULT_MATRIX_COLUMNS = 10_000
@@ -51,6 +55,10 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return _conf_int(spark, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
 
 
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    return _conf_int(spark, BROADCAST_BYTES_CONF, DEFAULT_BROADCAST_BYTES)
+
+
 def matrix_column_limit(spark: SparkSession) -> int:
     return _conf_int(spark, MATRIX_COLUMNS_CONF, DEFAULT_MATRIX_COLUMNS)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from areastats import schemas as S
 from areastats.functions import day_first_date, decimal_number, iso_date, whole_number
 from areastats.operators import geography as geo
+from areastats.operators.rollup import bounded_broadcast
 from areastats.plans import export, revisions, storage
 from areastats.plans import queries as Q
 from areastats.plans import tables as T
@@ -257,3 +258,12 @@ def test_matrix_axis_is_bounded(spark, sf_small):
                             S.ENGLAND_EXPORT_LEVELS)
     finally:
         spark.conf.unset("areastats.matrix.maxColumns")
+
+
+def test_broadcast_needs_both_bounds(spark):
+    # Made-up dimension: 3 rows, each a 100-character code and a count.
+    dim = spark.createDataFrame([("x" * 100, i) for i in range(3)], "code string, n long")
+    assert bounded_broadcast(dim)[1]
+    assert not bounded_broadcast(dim, max_rows=2)[1]
+    assert not bounded_broadcast(dim, max_bytes=299)[1]
+    assert bounded_broadcast(dim, max_bytes=3 * (100 + 8 + 16))[1]
