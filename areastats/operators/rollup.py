@@ -47,6 +47,35 @@ def _value_bytes(field) -> Column:
     return F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0))
 
 
+# Measured dimensions by application and plan hash: (frame, rows, bytes) for each plan.
+_MEASURED: dict[tuple[str, int], list[tuple[DataFrame, int, int]]] = {}
+
+
+def _measure(kept: DataFrame) -> tuple[int, int]:
+    """Rows and value bytes of a frame, measured once per application and plan.
+
+    A dimension built again over the same inputs has the same plan, whose
+    size is then already known; a hash match is confirmed by comparing the
+    plans themselves.
+    """
+    key = (kept.sparkSession.sparkContext.applicationId, kept.semanticHash())
+    for frame, n, size in _MEASURED.get(key, []):
+        if kept.sameSemantics(frame):
+            return n, size
+    per_row = reduce(lambda a, b: a + b, [_value_bytes(f) for f in kept.schema.fields],
+                     F.lit(0)) + F.lit(_VALUE_OVERHEAD * len(kept.columns))
+    n, size = kept.agg(F.count(F.lit(1)), F.sum(per_row)).first()
+    _MEASURED.setdefault(key, []).append((kept, int(n), int(size or 0)))
+    return int(n), int(size or 0)
+
+
+def forget_measurements(spark) -> None:
+    """Forget the dimension sizes measured in this application."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _MEASURED if k[0] == app]:
+        del _MEASURED[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
                       max_bytes: int | None = None) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only when its rows and bytes are within the bounds.
@@ -60,10 +89,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
     rows_limit = broadcast_row_limit(spark) if max_rows is None else max_rows
     bytes_limit = broadcast_byte_limit(spark) if max_bytes is None else max_bytes
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    per_row = reduce(lambda a, b: a + b, [_value_bytes(f) for f in kept.schema.fields],
-                     F.lit(0)) + F.lit(_VALUE_OVERHEAD * len(kept.columns))
-    n, size = kept.agg(F.count(F.lit(1)), F.sum(per_row)).first()
-    if n <= rows_limit and (size or 0) <= bytes_limit:
+    n, size = _measure(kept)
+    if n <= rows_limit and size <= bytes_limit:
         return F.broadcast(kept), True
     return kept, False
 

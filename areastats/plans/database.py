@@ -15,7 +15,7 @@ from areastats import schemas as S
 from areastats.operators import geography as geo
 from areastats.operators import surveillance as surv
 from areastats.plans import tables as T
-from areastats.sources.tables import register_views, write_clustered, write_table
+from areastats.sources.tables import register_views, run_concurrently, write_clustered, write_table
 
 TABLES = ["lad_population_gender", "lad_population_age", "sam_lad", "weekly_deaths",
           "daily_cases", "spatial_map_sm"]
@@ -26,22 +26,23 @@ VIEWS = ["week_key_view", "spatial_map_england_view", "weekly_deaths_view", "dai
 def write_database(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Clean every feed into ``out_dir`` and register tables and views; returns them by name."""
     out = out_dir.rstrip("/")
-    tables = {
-        "lad_population_gender": write_table(T.sex_population(spark, data_dir),
-                                             f"{out}/lad_population_gender"),
-        "lad_population_age": write_table(T.age_population(spark, data_dir),
-                                          f"{out}/lad_population_age"),
-        "sam_lad": write_table(T.land_area(spark, data_dir), f"{out}/sam_lad"),
+    tables = run_concurrently({
+        "lad_population_gender": lambda: write_table(T.sex_population(spark, data_dir),
+                                                     f"{out}/lad_population_gender"),
+        "lad_population_age": lambda: write_table(T.age_population(spark, data_dir),
+                                                  f"{out}/lad_population_age"),
+        "sam_lad": lambda: write_table(T.land_area(spark, data_dir), f"{out}/sam_lad"),
         # Fact tables sorted within files on the columns every roll-up filters on.
-        "weekly_deaths": write_table(T.weekly_deaths(spark, data_dir), f"{out}/weekly_deaths",
-                                     sort_within=["cause_of_death", "registration_or_occurrence",
-                                                  "week"]),
-        "daily_cases": write_table(T.daily_cases(spark, data_dir), f"{out}/daily_cases",
-                                   sort_within=["areaType", "sp_date"]),
+        "weekly_deaths": lambda: write_table(
+            T.weekly_deaths(spark, data_dir), f"{out}/weekly_deaths",
+            sort_within=["cause_of_death", "registration_or_occurrence", "week"]),
+        "daily_cases": lambda: write_table(T.daily_cases(spark, data_dir), f"{out}/daily_cases",
+                                           sort_within=["areaType", "sp_date"]),
         # Stored clustered on the district so one district's rows sit together.
-        "spatial_map_sm": write_clustered(T.compact_map(spark, data_dir), S.POSTCODE_DISTRICT,
-                                          f"{out}/spatial_map_sm", tiebreak=["hlthau", "ward"]),
-    }
+        "spatial_map_sm": lambda: write_clustered(T.compact_map(spark, data_dir),
+                                                  S.POSTCODE_DISTRICT, f"{out}/spatial_map_sm",
+                                                  tiebreak=["hlthau", "ward"]),
+    })
     views = {
         "week_key_view": T.week_calendar(spark, data_dir),
         "spatial_map_england_view": T.england_map(spark, data_dir),
@@ -58,7 +59,8 @@ def write_database(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
 def build_database(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build the database and return one row per table or view with its row count."""
     frames = write_database(spark, data_dir, out_dir)
-    counts = [(name, frames[name].count()) for name in TABLES + VIEWS]
+    counted = run_concurrently({name: frames[name].count for name in TABLES + VIEWS})
+    counts = [(name, counted[name]) for name in TABLES + VIEWS]
     return spark.createDataFrame(counts, "name string, rows bigint")
 
 

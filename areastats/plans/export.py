@@ -12,6 +12,8 @@ replaces partial output and the final files are identical.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from areastats.operators import population as pop
 from areastats.operators import surveillance as surv
 from areastats.plans import tables as T
 from areastats.sources.delimited import write_single_tsv
+from areastats.sources.tables import run_concurrently
 
 OUTPUTS = ["population", "deaths_all", "deaths_hospital", "deaths_non_hospital", "cases"]
 
@@ -70,7 +73,7 @@ def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: Dat
         profile_rows = dict(profile.groupBy("level").count().collect())
         week_rows = dict(deaths.groupBy("mode").count().collect())
         day_rows = cases_wide.count()
-        manifest = []
+        manifest, writes = [], {}
         for level in levels:
             names = file_names(level)
             n_areas = sum(1 for lv, _ in columns if lv == level)
@@ -81,7 +84,8 @@ def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: Dat
             frames["cases"] = _level_matrix(cases_wide, "sp_date", case_names, columns, level)
             for output in OUTPUTS:
                 key = "area" if output == "population" else "date_area"
-                write_single_tsv(frames[output], f"{out}/{names[output]}", sort_by=key)
+                writes[names[output]] = partial(write_single_tsv, frames[output],
+                                                f"{out}/{names[output]}", sort_by=key)
                 if output == "population":
                     n_rows, n_cols = profile_rows.get(level, 0), len(frames[output].columns)
                 elif output == "cases":
@@ -89,6 +93,8 @@ def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: Dat
                 else:
                     n_rows, n_cols = week_rows.get(output[len("deaths_"):], 0), n_areas + 1
                 manifest.append((level, output, names[output], n_rows, n_cols))
+        # The fifteen files are small selections of the persisted grids, written concurrently.
+        run_concurrently(writes)
     finally:
         for frame in (profile, deaths, cases_wide):
             frame.unpersist()

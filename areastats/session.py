@@ -104,3 +104,17 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     tag = hashlib.sha1("\0".join(os.path.abspath(i) if "://" not in i else i
                                  for i in inputs).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/areastats/{job}/{tag}"
+
+
+def refresh_inputs(spark: SparkSession) -> None:
+    """Forget what this application has read and measured, after feed files were replaced.
+
+    Feeds are read once per application and the dimensions built from them
+    are persisted and measured once; this drops all three, so the next job
+    lists, reads and measures the feeds afresh.
+    """
+    from areastats.operators.rollup import forget_measurements
+    from areastats.sources.feeds import refresh_feeds
+
+    forget_measurements(spark)
+    refresh_feeds(spark)

@@ -3,12 +3,22 @@
 Each feed is stored as one Parquet table of text columns named ``<feed>.parquet``
 inside a data folder.  Only the requested columns are read, so Parquet column
 pruning keeps scans of the wide postcode directory narrow.
+
+Feeds are immutable inputs, so each is listed and its schema read once per
+application: a large feed spread over many files is not listed again by
+every job that reads it.  ``refresh_feeds`` forgets them, for a long-running
+session whose feed files have been replaced.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
+_FEEDS: dict[tuple[str, str], DataFrame] = {}
+_LOCK = threading.Lock()
+
 
 def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -17,5 +27,19 @@ def feed_path(data_dir: str, name: str) -> str:
 def read_feed(spark: SparkSession, data_dir: str, name: str,
               columns: list[str] | None = None) -> DataFrame:
     """One raw feed as a DataFrame, optionally narrowed to ``columns``."""
-    df = spark.read.parquet(feed_path(data_dir, name))
+    key = (spark.sparkContext.applicationId, feed_path(data_dir, name))
+    with _LOCK:
+        df = _FEEDS.get(key)
+        if df is None:
+            df = spark.read.parquet(key[1])
+            _FEEDS[key] = df
     return df.select(*columns) if columns else df
+
+
+def refresh_feeds(spark: SparkSession) -> None:
+    """Forget the feeds read in this application and the data cached from them."""
+    app = spark.sparkContext.applicationId
+    with _LOCK:
+        for key in [k for k in _FEEDS if k[0] == app]:
+            del _FEEDS[key]
+    spark.catalog.clearCache()

@@ -1,9 +1,15 @@
-"""Parquet tables: full rewrites, clustered rewrites and temp-view registration."""
+"""Parquet tables: full rewrites, clustered rewrites, concurrent writes and temp views."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 
 def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the Parquet table at ``path``, replacing any earlier build.
@@ -41,3 +47,16 @@ def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
     """Make each frame queryable from SQL under its name."""
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
+
+
+def run_concurrently(steps: dict[str, Callable[[], T]], max_workers: int = 4) -> dict[str, T]:
+    """Run independent write steps as concurrent Spark jobs; returns their results by name.
+
+    Each step is submitted from its own thread, so the driver-side work of
+    one write (planning, committing, listing files) overlaps the others and
+    small writes use executors a large one leaves idle.  The first failure is
+    raised once every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: future.result() for name, future in futures.items()}

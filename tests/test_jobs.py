@@ -22,6 +22,7 @@ from areastats.operators.rollup import bounded_broadcast
 from areastats.plans import export, revisions, storage
 from areastats.plans import queries as Q
 from areastats.plans import tables as T
+from areastats.session import refresh_inputs
 from areastats.sources.delimited import read_csv_export, write_csv
 from small_feeds import write_small_feeds
 
@@ -267,3 +268,24 @@ def test_broadcast_needs_both_bounds(spark):
     assert not bounded_broadcast(dim, max_rows=2)[1]
     assert not bounded_broadcast(dim, max_bytes=299)[1]
     assert bounded_broadcast(dim, max_bytes=3 * (100 + 8 + 16))[1]
+
+
+def test_replaced_feed_is_read_again_after_refresh(spark):
+    folder = tempfile.mkdtemp(prefix="areastats-refresh-")
+    path = os.path.join(folder, f"{S.LAND_AREA}.parquet")
+
+    def land(rows):
+        # Made-up land rows: district code and land hectares, other areas blank.
+        frame = spark.createDataFrame([(c, c, "", "", "", h) for c, h in rows],
+                                      ", ".join(f"{c} string" for c in S.LAND_AREA_COLUMNS))
+        frame.write.mode("overwrite").parquet(path)
+
+    def read():
+        got = Q.ingest_land_area(spark, folder).select("LAD18CD", "AREALHECT").collect()
+        return sorted(tuple(r) for r in got)
+
+    land([("A", "1.5")])
+    assert read() == [("A", 1.5)]
+    land([("A", "1.5"), ("B", "2")])
+    refresh_inputs(spark)
+    assert read() == [("A", 1.5), ("B", 2.0)]
