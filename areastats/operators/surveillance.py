@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats import schemas as S
-from areastats.functions import sum_of_bands
+from areastats.functions import blank_for_null, ratio, sum_of_bands, whole_number
 from areastats.operators.reshape import column_index, grid, grid_cells, pivot_columns
 from areastats.operators.rollup import bounded_broadcast, roll_up, tag_with_areas
 
@@ -258,3 +258,100 @@ def cases_matrix(per_day: DataFrame, xw: DataFrame, columns: list[tuple],
     wide, names = cases_grid(per_day, xw, columns, broadcastable)
     cells = grid_cells(wide, ["sp_date"], ["level", "area"], columns, names)
     return cells.select("level", F.col("sp_date").alias("day"), "area", "val")
+
+
+# ---------------------------------------------------------------- small-area weekly cases
+
+def small_area_week_columns(columns: list[str], prefix: str = S.SMALL_AREA_WEEK_PREFIX) -> list[str]:
+    """The weekly count columns of the small-area file: ``wk_05`` ... ``wk_53``, in file order."""
+    return [c for c in columns if c.startswith(prefix) and c[len(prefix):].isdigit()]
+
+
+def small_area_weeks_long(raw: DataFrame, week_columns: list[str],
+                          codes: list[str] = S.ENGLAND_CODE_COLUMNS,
+                          prefix: str = S.SMALL_AREA_WEEK_PREFIX) -> DataFrame:
+    """One row per small area and week: the area's codes, ``week`` (int) and ``cases``.
+
+    ``cases`` is the cleaned count, null where the cell is blank (fewer than
+    three cases, withheld) or unreadable.  Codes read null as ''.  The
+    unpivot is an Expand inside the scan stage, so nothing is shuffled here.
+    """
+    stacked = raw.select(
+        *[blank_for_null(c).alias(c) for c in codes],
+        *[whole_number(c).alias(c) for c in week_columns],
+    ).unpivot(codes, week_columns, "_week", "cases")
+    return stacked.select(
+        *codes, F.substring("_week", len(prefix) + 1, 8).cast("int").alias("week"), "cases"
+    )
+
+
+def small_area_weekly_cases(raw: DataFrame, week_columns: list[str],
+                            levels: list[str] = S.ENGLAND_EXPORT_LEVELS,
+                            codes: list[str] = S.ENGLAND_CODE_COLUMNS) -> DataFrame:
+    """Weekly small-area cases summed per area of each level: ``level, area, week, ...``.
+
+    ``cases`` adds the published counts (0 when every cell was withheld),
+    ``withheld`` counts small areas whose cell was blank, ``cases_max`` is
+    the most the week could hold (each withheld cell at most 2) and
+    ``small_areas`` counts the small-area rows.  Every row counts in the
+    areas named on the row itself, so a district whose rows disagree on its
+    region splits its cases between them instead of counting twice; a blank
+    code is an area of its own, so each level adds up to the whole file.
+
+    The weeks are summed at district grain first (partial aggregate in the
+    scan stage), and only those sums are tagged with their levels and summed
+    again; both shuffles carry rows bounded by districts times weeks.
+    """
+    long = small_area_weeks_long(raw, week_columns, codes)
+    district = long.groupBy(*codes, "week").agg(
+        F.coalesce(F.sum("cases"), F.lit(0)).alias("cases"),
+        F.count_if(F.col("cases").isNull()).alias("withheld"),
+        F.count(F.lit(1)).alias("small_areas"),
+    )
+    tagged = district.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(lv).alias("level"), F.col(lv).alias("area")) for lv in levels
+        ])).alias("t"), "week", "cases", "withheld", "small_areas",
+    )
+    out = tagged.groupBy("t.level", "t.area", "week").agg(
+        F.sum("cases").alias("cases"), F.sum("withheld").alias("withheld"),
+        F.sum("small_areas").alias("small_areas"),
+    )
+    return out.select(
+        "level", "area", "week", "cases", "withheld",
+        (F.col("cases") + F.lit(S.WITHHELD_MAX) * F.col("withheld")).alias("cases_max"),
+        "small_areas",
+    )
+
+
+# ---------------------------------------------------------------- rates
+
+def deaths_rate_per_100k(district_deaths: DataFrame, sex: DataFrame, xw: DataFrame,
+                         per: int = 100_000, broadcastable: bool | None = None) -> DataFrame:
+    """Weekly deaths per ``per`` residents of each area: ``level, area, week_start, ...``.
+
+    ``district_deaths`` comes from ``district_week_deaths`` (every place
+    added here); ``xw`` holds (level, lad, area).  ``population`` adds
+    males and females of the area's districts that have a population row, so
+    it is null, and the rate with it, where none has; a district in two areas
+    counts fully in both.  One row per area and week with reported deaths.
+    Males and females are summed apart, as in the sex totals, so a blank
+    count of one sex does not hide the other.
+
+    Deaths and population are each rolled up with the same size-checked
+    crosswalk; the two per-area results are small and meet in one join.
+    """
+    if broadcastable is None:
+        xw, broadcastable = bounded_broadcast(xw)
+    deaths = roll_up(district_deaths, xw, "admin_geography", ["level", "WC"], {"deaths": "val"},
+                     broadcastable)
+    residents = roll_up(sex, xw, "lad19cd", ["level"], {"male": "Male", "female": "Female"},
+                        broadcastable)
+    joined = deaths.join(residents, ["level", "area"], "left")
+    return joined.select(
+        "level", "area", F.col("WC").alias("week_start"), "deaths",
+        (F.col("male") + F.col("female")).alias("population"),
+    ).select(
+        "level", "area", "week_start", "deaths", "population",
+        (ratio(F.col("deaths"), F.col("population")) * F.lit(per)).alias("rate"),
+    )

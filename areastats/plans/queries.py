@@ -294,6 +294,24 @@ def cases_matrix_postcode_map(spark: SparkSession, data_dir: str) -> DataFrame:
                           S.POSTCODE_EXPORT_LEVELS)
 
 
+def small_area_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cases of the small-area file summed per region, upper tier and district."""
+    raw = T.raw_small_area_cases(spark, data_dir)
+    weeks = surv.small_area_week_columns(raw.columns)
+    return surv.small_area_weekly_cases(raw, weeks)
+
+
+# ---------------------------------------------------------------- rates
+
+def deaths_rate_per_100k(spark: SparkSession, data_dir: str,
+                         levels: list[str] = S.ENGLAND_EXPORT_LEVELS) -> DataFrame:
+    """Weekly infection deaths per 100,000 residents of each area of the England levels."""
+    dated = surv.deaths_dated(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir))
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, levels)
+    return surv.deaths_rate_per_100k(surv.district_week_deaths(dated),
+                                     T.sex_population(spark, data_dir), xw)
+
+
 # ---------------------------------------------------------------- quality reports
 
 def export_dropped_districts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ def raw_small_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, S.SMALL_AREA_CASES, S.ENGLAND_MAP_COLUMNS)
 
 
+def raw_small_area_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The small-area file's England codes and its weekly count columns."""
+    raw = read_feed(spark, data_dir, S.SMALL_AREA_CASES)
+    weeks = [c for c in raw.columns if c.startswith(S.SMALL_AREA_WEEK_PREFIX)]
+    return raw.select(*S.ENGLAND_CODE_COLUMNS, *weeks)
+
+
 def compact_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.compact_geography_map(raw_postcodes(spark, data_dir, S.COMPACT_MAP_COLUMNS))
 

@@ -76,5 +76,9 @@ DISTRICT_AREA_TYPE = "ltla"
 WEEK_CUTOFF = "2020-09-22"
 # Place-of-death modes of the death matrices.
 DEATH_MODES = ["all", "hospital", "non_hospital"]
+# Weekly count columns of the small-area cases file are this prefix and the week number.
+SMALL_AREA_WEEK_PREFIX = "wk_"
+# A blank weekly small-area cell stands for fewer than three cases, so at most this many.
+WITHHELD_MAX = 2
 # Single years of age in a population profile: 0 to 90, where 90 means 90 and over.
 AGES = list(range(91))

@@ -3,7 +3,8 @@
 The rows below are invented for the tests.  They exercise a district lying in
 two health authorities, a blank area, a missing land row, zero land, a
 missing single year of age, null against zero in the matrices, the week
-cutoff, blank case bands and days reported only by non-district rows.
+cutoff, blank case bands, days reported only by non-district rows and
+withheld (blank) or unreadable weekly small-area cells.
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ def _table(spark, folder, name, columns, rows):
 def write_small_feeds(spark) -> str:
     """Write the hand-worked feeds to a new folder and return it."""
     folder = tempfile.mkdtemp(prefix="areastats-small-")
-    _table(spark, folder, S.SMALL_AREA_CASES, S.ENGLAND_MAP_COLUMNS, [
-        {"rgn19_cd": r, "utla19_cd": u, "lad19_cd": lad} for r, u, lad in [
-            ("R1", "U1", "L1"), ("R1", "U1", "L1"), ("R1", "U1", "L2"), ("R2", "U2", "L3"),
-            ("R3", "U3", "L4"), ("", "", "L5")]
+    _table(spark, folder, S.SMALL_AREA_CASES, S.ENGLAND_MAP_COLUMNS + ["msoa11_cd", "wk_05", "wk_06"], [
+        {"rgn19_cd": r, "utla19_cd": u, "lad19_cd": lad, "msoa11_cd": f"M{i}", "wk_05": a, "wk_06": b}
+        for i, (r, u, lad, a, b) in enumerate([
+            ("R1", "U1", "L1", "4", ""), ("R1", "U1", "L1", "10", "3"), ("R1", "U1", "L2", "", "7"),
+            ("R2", "U2", "L3", " 3 ", "x"), ("R3", "U3", "L4", "", ""), ("", "", "L5", "5", "6")])
     ])
     _table(spark, folder, S.POSTCODE_DIRECTORY, POSTCODE_COLUMNS, [
         {"pcd": f"P{i}", "laua": lad, "hlthau": h, "ward": w, "pct": p}

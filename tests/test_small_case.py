@@ -110,3 +110,34 @@ def test_week_and_day_axes(spark, small):
                      ("Week 39", dt.date(2020, 9, 19))]
     days = [r[0] for r in Q.day_axis(spark, small).collect()]
     assert days == [dt.date(2020, 3, 1), dt.date(2020, 3, 2), dt.date(2020, 3, 4)]
+
+
+def test_small_area_weekly_cases_counts_withheld_cells(spark, small):
+    got = rows(Q.small_area_weekly_cases(spark, small), "level", "area", "week", "cases",
+               "withheld", "cases_max", "small_areas")
+    regions = [r[1:] for r in got if r[0] == "rgn19_cd"]
+    assert regions == [("", 5, 5, 0, 5, 1), ("", 6, 6, 0, 6, 1),
+                       ("R1", 5, 14, 1, 16, 3), ("R1", 6, 10, 1, 12, 3),
+                       ("R2", 5, 3, 0, 3, 1), ("R2", 6, 0, 1, 2, 1),
+                       ("R3", 5, 0, 1, 2, 1), ("R3", 6, 0, 1, 2, 1)]
+    districts = [r[1:] for r in got if r[0] == "lad19_cd" and r[1] in ("L1", "L2")]
+    assert districts == [("L1", 5, 14, 0, 14, 2), ("L1", 6, 3, 1, 5, 2),
+                         ("L2", 5, 0, 1, 2, 1), ("L2", 6, 7, 0, 7, 1)]
+    # Every level adds up to the whole file.
+    totals = {}
+    for level, _, _, cases, _, _, n in got:
+        t = totals.setdefault(level, [0, 0])
+        t[0] += cases
+        t[1] += n
+    assert set(map(tuple, totals.values())) == {(38, 12)}
+
+
+def test_deaths_rate_per_100k_uses_area_population(spark, small):
+    got = rows(Q.deaths_rate_per_100k(spark, small), "level", "area", "week_start", "deaths",
+               "population", "rate")
+    regions = [r[1:] for r in got if r[0] == "rgn19_cd"]
+    assert regions == [
+        ("", dt.date(2020, 9, 12), 6, 3, pytest.approx(200000.0)),
+        ("R1", dt.date(2020, 9, 12), 5, 3000, pytest.approx(5 / 3000 * 100000)),
+        ("R2", dt.date(2020, 9, 19), 0, 100, 0.0),
+    ]
