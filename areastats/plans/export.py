@@ -70,9 +70,14 @@ def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: Dat
     cases_wide, case_names = surv.cases_grid(surv.cases_per_day(cases), xw, columns, small)
     cases_wide = cases_wide.persist(keep)
     try:
-        profile_rows = dict(profile.groupBy("level").count().collect())
-        week_rows = dict(deaths.groupBy("mode").count().collect())
-        day_rows = cases_wide.count()
+        # The three grids are independent: computing them (and their row counts) as
+        # concurrent jobs fills the executors that one grid's few tasks leave idle.
+        counts = run_concurrently({
+            "profile": lambda: dict(profile.groupBy("level").count().collect()),
+            "deaths": lambda: dict(deaths.groupBy("mode").count().collect()),
+            "cases": cases_wide.count,
+        })
+        profile_rows, week_rows, day_rows = counts["profile"], counts["deaths"], counts["cases"]
         manifest, writes = [], {}
         for level in levels:
             names = file_names(level)
