@@ -326,32 +326,55 @@ def small_area_weekly_cases(raw: DataFrame, week_columns: list[str],
 
 # ---------------------------------------------------------------- rates
 
-def deaths_rate_per_100k(district_deaths: DataFrame, sex: DataFrame, xw: DataFrame,
-                         per: int = 100_000, broadcastable: bool | None = None) -> DataFrame:
-    """Weekly deaths per ``per`` residents of each area: ``level, area, week_start, ...``.
-
-    ``district_deaths`` comes from ``district_week_deaths`` (every place
-    added here); ``xw`` holds (level, lad, area).  ``population`` adds
-    males and females of the area's districts that have a population row, so
-    it is null, and the rate with it, where none has; a district in two areas
-    counts fully in both.  One row per area and week with reported deaths.
-    Males and females are summed apart, as in the sex totals, so a blank
-    count of one sex does not hide the other.
-
-    Deaths and population are each rolled up with the same size-checked
+def rate_per_residents(facts: DataFrame, unit: str, by: list[str], value: str, sex: DataFrame,
+                       xw: DataFrame, per: int = 100_000,
+                       broadcastable: bool | None = None) -> DataFrame:
+    """Facts per ``per`` residents of each area: ``level, area``, ``by``, ``value``, ``population, rate``.
+
+    ``facts`` holds the district code ``unit``, the ``by`` columns and
+    ``value``; ``xw`` holds (level, lad, area).  ``value`` is summed per
+    area and ``by``.  ``population`` adds males and females of the area's
+    districts that have a population row, so it is null, and the rate with
+    it, where none has; a district in two areas counts fully in both.  One
+    row per area and ``by`` group with facts.  Males and females are summed
+    apart, as in the sex totals, so a blank count of one sex does not hide the
+    other.
+
+    Facts and population are each rolled up with the same size-checked
     crosswalk; the two per-area results are small and meet in one join.
     """
     if broadcastable is None:
         xw, broadcastable = bounded_broadcast(xw)
-    deaths = roll_up(district_deaths, xw, "admin_geography", ["level", "WC"], {"deaths": "val"},
-                     broadcastable)
+    totals = roll_up(facts, xw, unit, ["level", *by], {value: value}, broadcastable)
     residents = roll_up(sex, xw, "lad19cd", ["level"], {"male": "Male", "female": "Female"},
                         broadcastable)
-    joined = deaths.join(residents, ["level", "area"], "left")
+    joined = totals.join(residents, ["level", "area"], "left")
+    population = F.col("male") + F.col("female")
     return joined.select(
-        "level", "area", F.col("WC").alias("week_start"), "deaths",
-        (F.col("male") + F.col("female")).alias("population"),
-    ).select(
-        "level", "area", "week_start", "deaths", "population",
-        (ratio(F.col("deaths"), F.col("population")) * F.lit(per)).alias("rate"),
+        "level", "area", *by, value, population.alias("population"),
+        (ratio(F.col(value), population) * F.lit(per)).alias("rate"),
     )
+
+
+def deaths_rate_per_100k(district_deaths: DataFrame, sex: DataFrame, xw: DataFrame,
+                         per: int = 100_000, broadcastable: bool | None = None) -> DataFrame:
+    """Weekly deaths per ``per`` residents of each area: ``level, area, week_start, deaths, ...``.
+
+    ``district_deaths`` comes from ``district_week_deaths``; every place is
+    added.  See ``rate_per_residents`` for the population.
+    """
+    deaths = district_deaths.select("admin_geography", "WC", F.col("val").alias("deaths"))
+    out = rate_per_residents(deaths, "admin_geography", ["WC"], "deaths", sex, xw, per,
+                             broadcastable)
+    return out.withColumnRenamed("WC", "week_start")
+
+
+def cases_rate_per_100k(district_cases: DataFrame, sex: DataFrame, xw: DataFrame,
+                        per: int = 100_000, broadcastable: bool | None = None) -> DataFrame:
+    """Daily cases per ``per`` residents of each area: ``level, area, day, cases, ...``.
+
+    ``district_cases`` comes from ``cases_by_district_day`` (district rows
+    only, bands added).  See ``rate_per_residents`` for the population.
+    """
+    cases = district_cases.select("lad", F.col("sp_date").alias("day"), F.col("val").alias("cases"))
+    return rate_per_residents(cases, "lad", ["day"], "cases", sex, xw, per, broadcastable)

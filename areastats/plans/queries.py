@@ -312,6 +312,14 @@ def deaths_rate_per_100k(spark: SparkSession, data_dir: str,
                                      T.sex_population(spark, data_dir), xw)
 
 
+def cases_rate_per_100k(spark: SparkSession, data_dir: str,
+                        levels: list[str] = S.ENGLAND_EXPORT_LEVELS) -> DataFrame:
+    """Daily cases per 100,000 residents of each area of the England levels."""
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, levels)
+    return surv.cases_rate_per_100k(surv.cases_by_district_day(T.daily_cases(spark, data_dir)),
+                                    T.sex_population(spark, data_dir), xw)
+
+
 # ---------------------------------------------------------------- quality reports
 
 def export_dropped_districts(spark: SparkSession, data_dir: str) -> DataFrame:

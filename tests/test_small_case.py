@@ -141,3 +141,13 @@ def test_deaths_rate_per_100k_uses_area_population(spark, small):
         ("R1", dt.date(2020, 9, 12), 5, 3000, pytest.approx(5 / 3000 * 100000)),
         ("R2", dt.date(2020, 9, 19), 0, 100, 0.0),
     ]
+
+
+def test_cases_rate_per_100k_uses_area_population(spark, small):
+    got = rows(Q.cases_rate_per_100k(spark, small), "level", "area", "day", "cases",
+               "population", "rate")
+    regions = [r[1:] for r in got if r[0] == "rgn19_cd"]
+    assert regions == [
+        ("R1", dt.date(2020, 3, 1), 12, 3000, pytest.approx(12 / 3000 * 100000)),
+        ("R2", dt.date(2020, 3, 2), 0, 100, 0.0),
+    ]
