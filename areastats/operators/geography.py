@@ -51,14 +51,24 @@ def crosswalk(geo_map: DataFrame, unit: str, level: str) -> DataFrame:
 def crosswalks(geo_map: DataFrame, unit: str, levels: list[str]) -> DataFrame:
     """Crosswalks of several levels in one pass: columns ``level``, ``lad``, ``area``.
 
-    Each map row is expanded once per level inside the scan stage, and the
-    distinct (level, lad, area) triples are found with one aggregation.
+    The map is first collapsed to its distinct combinations of the district
+    and the levels (a partial aggregate in the scan stage, so the shuffle
+    carries combinations, not rows); only those combinations are expanded
+    once per level, and the distinct (level, lad, area) triples are found
+    with a second, small aggregation.  Expanding raw rows instead would
+    multiply the largest input by the number of levels (24 for the compact
+    map) before anything is reduced.
     """
+    combos = geo_map.select(
+        blank_for_null(unit).alias("_unit"),
+        *[blank_for_null(lv).alias(f"_l{i}") for i, lv in enumerate(levels)],
+    ).distinct()
     pairs = F.explode(F.array(*[
-        F.struct(F.lit(lv).alias("level"), blank_for_null(lv).alias("area")) for lv in levels
+        F.struct(F.lit(lv).alias("level"), F.col(f"_l{i}").alias("area"))
+        for i, lv in enumerate(levels)
     ])).alias("p")
     return (
-        geo_map.select(blank_for_null(unit).alias("lad"), pairs)
+        combos.select(F.col("_unit").alias("lad"), pairs)
         .select("p.level", "lad", "p.area")
         .distinct()
     )
