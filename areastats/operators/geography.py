@@ -165,11 +165,13 @@ def _one_row(counts: DataFrame, levels: list[str], column: str) -> DataFrame:
 def level_cardinality(geo_map: DataFrame, levels: list[str]) -> DataFrame:
     """Exact number of distinct values per level in one row, null read as ''.
 
-    Distinct (level, value) pairs are found with one aggregation whose
-    map-side step keeps only the distinct pairs of each task, so the shuffle
-    is bounded by the number of areas, not by the number of rows.
+    The map is collapsed to its distinct combinations of the levels first
+    (the map-side step keeps each task's distinct combinations, so the
+    shuffle is bounded by geography, not by rows); only those combinations
+    are expanded to (level, value) pairs, whose distinct rows are counted.
     """
-    counts = level_values(geo_map, levels).distinct().groupBy("level").agg(
+    combos = geo_map.select(*[blank_for_null(c).alias(c) for c in levels]).distinct()
+    counts = level_values(combos, levels).distinct().groupBy("level").agg(
         F.count(F.lit(1)).alias("n")
     )
     return _one_row(counts, levels, "n")
