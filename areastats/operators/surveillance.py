@@ -215,6 +215,40 @@ def cases_per_day(cases: DataFrame, area_type: str = S.DISTRICT_AREA_TYPE) -> Da
     )
 
 
+def calendar_days(calendar: DataFrame) -> DataFrame:
+    """Every day of every calendar week: columns ``day`` and ``WC`` (the week start).
+
+    Weeks whose start or end is missing, or whose end comes before the
+    start, have no days.  A day inside two different weeks belongs to both.
+    The result is the calendar times seven, bounded by the calendar.
+    """
+    spans = calendar.where(
+        F.col("WC").isNotNull() & F.col("WE").isNotNull() & (F.col("WC") <= F.col("WE"))
+    ).select("WC", "WE").distinct()
+    return spans.select(F.explode(F.sequence("WC", "WE")).alias("day"), "WC").distinct()
+
+
+def cases_by_area_week(cases: DataFrame, calendar: DataFrame, xw: DataFrame,
+                       area_type: str = S.DISTRICT_AREA_TYPE) -> DataFrame:
+    """Cases of district rows summed into the calendar's weeks per area: ``level, area, week_start, cases``.
+
+    ``xw`` holds (level, lad, area).  Each district row's three bands are
+    added (blank bands as 0) and the row is dated by the week holding its
+    specimen day; days outside every calendar week drop.  The day-to-week
+    table is broadcast after a size check and joined in the scan stage, so
+    the facts meet the crosswalk and are partially summed before the one
+    shuffle, which carries sums per area and week.
+    """
+    rows = cases.where(F.col("areaType") == area_type).select(
+        F.col("areaCode").alias("lad"), "sp_date",
+        sum_of_bands("unassigned", "age60_plus", "age0_59").alias("val"),
+    )
+    days, _ = bounded_broadcast(calendar_days(calendar))
+    dated = rows.join(days, rows["sp_date"] == days["day"], "inner").select("lad", "WC", "val")
+    out = roll_up(dated, xw, "lad", ["level", "WC"], {"cases": "val"})
+    return out.select("level", "area", F.col("WC").alias("week_start"), "cases")
+
+
 def cases_day_snapshot(district_cases: DataFrame, xw: DataFrame, areas: DataFrame,
                        day: str) -> DataFrame:
     """Cases in every area of the axis on one day; null where no district reported."""

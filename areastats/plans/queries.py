@@ -312,6 +312,13 @@ def deaths_rate_per_100k(spark: SparkSession, data_dir: str,
                                      T.sex_population(spark, data_dir), xw)
 
 
+def cases_by_area_week(spark: SparkSession, data_dir: str,
+                       levels: list[str] = S.ENGLAND_EXPORT_LEVELS) -> DataFrame:
+    """Weekly cases per area of the England levels, in the weeks of the deaths calendar."""
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, levels)
+    return surv.cases_by_area_week(T.daily_cases(spark, data_dir), T.week_calendar(spark, data_dir), xw)
+
+
 def cases_rate_per_100k(spark: SparkSession, data_dir: str,
                         levels: list[str] = S.ENGLAND_EXPORT_LEVELS) -> DataFrame:
     """Daily cases per 100,000 residents of each area of the England levels."""

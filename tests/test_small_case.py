@@ -151,3 +151,36 @@ def test_cases_rate_per_100k_uses_area_population(spark, small):
         ("R1", dt.date(2020, 3, 1), 12, 3000, pytest.approx(12 / 3000 * 100000)),
         ("R2", dt.date(2020, 3, 2), 0, 100, 0.0),
     ]
+
+
+def test_cases_by_area_week_dates_days_by_calendar_week(spark, small):
+    # Only the days of the calendar's weeks count; the made-up cases fall before them.
+    assert rows(Q.cases_by_area_week(spark, small), "level", "area", "week_start", "cases") == []
+
+
+def test_cases_by_area_week_on_made_up_rows(spark):
+    from areastats.operators import surveillance as surv
+
+    d = dt.date
+    calendar = spark.createDataFrame([
+        ("Week 01", d(2020, 3, 7), d(2020, 3, 13)),
+        ("Week 02", d(2020, 3, 14), d(2020, 3, 20)),
+        ("Week 02", d(2020, 3, 14), d(2020, 3, 20)),   # a repeated calendar row
+        ("Week 99", d(2020, 3, 13), d(2020, 3, 13)),   # a one-day week overlapping Week 01
+        ("Week 98", d(2020, 3, 20), d(2020, 3, 1)),    # ends before it starts: no days
+        ("Week 97", None, d(2020, 3, 1)),
+    ], "Week string, WC date, WE date")
+    cases = spark.createDataFrame([
+        ("L1", "ltla", d(2020, 3, 7), 1, 2, 3),
+        ("L1", "ltla", d(2020, 3, 13), 0, None, 4),
+        ("L2", "ltla", d(2020, 3, 20), 0, 5, 0),
+        ("L2", "ltla", d(2020, 3, 21), 0, 50, 0),      # after every week
+        ("L1", "utla", d(2020, 3, 8), 0, 70, 0),       # not a district row
+        ("L1", "ltla", None, 0, 9, 0),
+    ], "areaCode string, areaType string, sp_date date, unassigned long, age60_plus long, age0_59 long")
+    xw = spark.createDataFrame([("r", "L1", "R1"), ("r", "L2", "R1"), ("d", "L1", "L1")],
+                               "level string, lad string, area string")
+    got = rows(surv.cases_by_area_week(cases, calendar, xw), "level", "area", "week_start", "cases")
+    assert got == [("d", "L1", d(2020, 3, 7), 10), ("d", "L1", d(2020, 3, 13), 4),
+                   ("r", "R1", d(2020, 3, 7), 10), ("r", "R1", d(2020, 3, 13), 4),
+                   ("r", "R1", d(2020, 3, 14), 5)]
