@@ -237,13 +237,17 @@ def cases_by_area_week(cases: DataFrame, calendar: DataFrame, xw: DataFrame,
     specimen day; days outside every calendar week drop.  The day-to-week
     table is broadcast after a size check and joined in the scan stage, so
     the facts meet the crosswalk and are partially summed before the one
-    shuffle, which carries sums per area and week.
+    shuffle, which carries sums per area and week.  Beyond the bound the
+    facts are summed per district and day before the shuffle join.
     """
     rows = cases.where(F.col("areaType") == area_type).select(
         F.col("areaCode").alias("lad"), "sp_date",
         sum_of_bands("unassigned", "age60_plus", "age0_59").alias("val"),
     )
-    days, _ = bounded_broadcast(calendar_days(calendar))
+    days, small = bounded_broadcast(calendar_days(calendar))
+    if not small:
+        # District-day grain first, so a shuffle join moves sums, not raw rows.
+        rows = rows.groupBy("lad", "sp_date").agg(F.sum("val").alias("val"))
     dated = rows.join(days, rows["sp_date"] == days["day"], "inner").select("lad", "WC", "val")
     out = roll_up(dated, xw, "lad", ["level", "WC"], {"cases": "val"})
     return out.select("level", "area", F.col("WC").alias("week_start"), "cases")
