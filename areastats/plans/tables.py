@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areastats import schemas as S
 from areastats.operators import geography as geo
-from areastats.operators import ingest
+from areastats.operators import ingest, surveillance
 from areastats.sources.feeds import read_feed
 
 
@@ -53,8 +53,7 @@ def raw_small_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_small_area_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small-area file's England codes and its weekly count columns."""
     raw = read_feed(spark, data_dir, S.SMALL_AREA_CASES)
-    weeks = [c for c in raw.columns if c.startswith(S.SMALL_AREA_WEEK_PREFIX)]
-    return raw.select(*S.ENGLAND_CODE_COLUMNS, *weeks)
+    return raw.select(*S.ENGLAND_CODE_COLUMNS, *surveillance.small_area_week_columns(raw.columns))
 
 
 def compact_map(spark: SparkSession, data_dir: str) -> DataFrame:
