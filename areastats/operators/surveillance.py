@@ -103,16 +103,24 @@ def deaths_by_district_week(deaths: DataFrame, raw_week_key: DataFrame,
     return _dated_by_label(per_label, "admin_geography", raw_week_key)
 
 
-def week_axis(calendar: DataFrame, cutoff: str = S.WEEK_CUTOFF) -> DataFrame:
-    """Distinct week starts before the cutoff, each with its smallest label, ascending."""
+def week_starts(calendar: DataFrame, cutoff: str = S.WEEK_CUTOFF) -> DataFrame:
+    """Distinct week starts before the cutoff, each with its smallest label, in no order.
+
+    The row axis of the death grids: a grid joins to it by key, so sorting it
+    would only add a range-partitioning pass.
+    """
     return (
         calendar.where(F.col("WC") < F.lit(cutoff).cast("date"))
         .groupBy("WC").agg(F.min("Week").alias("Week"))
         .select("Week", "WC")
-        .orderBy("WC")
     )
 
 
+def week_axis(calendar: DataFrame, cutoff: str = S.WEEK_CUTOFF) -> DataFrame:
+    """Distinct week starts before the cutoff, each with its smallest label, ascending."""
+    return week_starts(calendar, cutoff).orderBy("WC")
+
+
 def district_week_deaths(dated: DataFrame, cause: str = S.COVID,
                          cutoff: str = S.WEEK_CUTOFF) -> DataFrame:
     """Dated deaths of one cause summed per district, week start and place.

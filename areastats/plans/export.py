@@ -65,7 +65,7 @@ def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: Dat
     keep = StorageLevel.MEMORY_AND_DISK
     profile = pop.population_profile(sex, land, ages, xw, by=["level"]).persist(keep)
     deaths, death_names = surv.deaths_grid(surv.district_week_deaths(dated), xw,
-                                           surv.week_axis(calendar), columns, small)
+                                           surv.week_starts(calendar), columns, small)
     deaths = deaths.persist(keep)
     cases_wide, case_names = surv.cases_grid(surv.cases_per_day(cases), xw, columns, small)
     cases_wide = cases_wide.persist(keep)

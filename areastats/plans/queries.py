@@ -244,7 +244,7 @@ def deaths_matrices(deaths: DataFrame, calendar: DataFrame, geo_map: DataFrame,
     dated = surv.deaths_dated(deaths, calendar)
     district = surv.district_week_deaths(dated)
     xw, small, columns = geo.matrix_axes(geo_map, unit, levels)
-    return surv.deaths_matrix(district, xw, surv.week_axis(calendar), columns, small)
+    return surv.deaths_matrix(district, xw, surv.week_starts(calendar), columns, small)
 
 
 def deaths_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
