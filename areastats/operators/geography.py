@@ -87,16 +87,20 @@ def matrix_axes(geo_map: DataFrame, unit: str, levels: list[str]):
     return xw, small, collect_axis(axis, ["level", "area"])
 
 
-def area_axis(geo_map: DataFrame, level: str) -> DataFrame:
-    """Sorted distinct non-blank areas of a level: the column axis of a matrix."""
+def areas(geo_map: DataFrame, level: str) -> DataFrame:
+    """Distinct non-blank areas of a level, column ``area``, in no order (for joins)."""
     return (
         geo_map.select(F.col(level).alias("area"))
         .where(F.col("area").isNotNull() & (F.col("area") != ""))
         .distinct()
-        .orderBy("area")
     )
 
 
+def area_axis(geo_map: DataFrame, level: str) -> DataFrame:
+    """Sorted distinct non-blank areas of a level: the column axis of a matrix."""
+    return areas(geo_map, level).orderBy("area")
+
+
 def known_districts(raw_postcodes: DataFrame, postcode_district: str = S.POSTCODE_DISTRICT) -> DataFrame:
     """The distinct district codes of the postcodes, column ``_code``, size-checked for broadcast.
 

@@ -235,7 +235,7 @@ def deaths_week_snapshot(spark: SparkSession, data_dir: str, level: str = REGION
     codes = T.england_codes(spark, data_dir)
     dated = surv.deaths_dated(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir))
     xw = geo.crosswalk(codes, S.ENGLAND_DISTRICT, level)
-    return surv.deaths_week_snapshot(dated, xw, geo.area_axis(codes, level), week_start, mode)
+    return surv.deaths_week_snapshot(dated, xw, geo.areas(codes, level), week_start, mode)
 
 
 def deaths_matrices(deaths: DataFrame, calendar: DataFrame, geo_map: DataFrame, unit: str,
@@ -274,7 +274,7 @@ def cases_day_snapshot(spark: SparkSession, data_dir: str, level: str = REGION,
     codes = T.england_codes(spark, data_dir)
     district = surv.cases_by_district_day(T.daily_cases(spark, data_dir))
     xw = geo.crosswalk(codes, S.ENGLAND_DISTRICT, level)
-    return surv.cases_day_snapshot(district, xw, geo.area_axis(codes, level), day)
+    return surv.cases_day_snapshot(district, xw, geo.areas(codes, level), day)
 
 
 def cases_matrices(cases: DataFrame, geo_map: DataFrame, unit: str, levels: list[str]) -> DataFrame:
