@@ -327,7 +327,7 @@ def small_area_weeks_long(raw: DataFrame, week_columns: list[str],
         *[whole_number(c).alias(c) for c in week_columns],
     ).unpivot(codes, week_columns, "_week", "cases")
     return stacked.select(
-        *codes, F.substring("_week", len(prefix) + 1, 8).cast("int").alias("week"), "cases"
+        *codes, F.substring("_week", len(prefix) + 1, 8).try_cast("int").alias("week"), "cases"
     )
 
 
