@@ -184,3 +184,10 @@ def test_cases_by_area_week_on_made_up_rows(spark):
     assert got == [("d", "L1", d(2020, 3, 7), 10), ("d", "L1", d(2020, 3, 13), 4),
                    ("r", "R1", d(2020, 3, 7), 10), ("r", "R1", d(2020, 3, 13), 4),
                    ("r", "R1", d(2020, 3, 14), 5)]
+
+
+def test_small_area_week_columns_are_the_numbered_ones_in_file_order():
+    from areastats.operators.surveillance import small_area_week_columns
+
+    cols = ["rgn19_cd", "wk_05", "wk_total", "wk_53", "wk_", "msoa11_cd", "wk_06"]
+    assert small_area_week_columns(cols) == ["wk_05", "wk_53", "wk_06"]
