@@ -236,17 +236,15 @@ def calendar_days(calendar: DataFrame) -> DataFrame:
     return spans.select(F.explode(F.sequence("WC", "WE")).alias("day"), "WC").distinct()
 
 
-def cases_by_area_week(cases: DataFrame, calendar: DataFrame, xw: DataFrame,
-                       area_type: str = S.DISTRICT_AREA_TYPE) -> DataFrame:
-    """Cases of district rows summed into the calendar's weeks per area: ``level, area, week_start, cases``.
-
-    ``xw`` holds (level, lad, area).  Each district row's three bands are
-    added (blank bands as 0) and the row is dated by the week holding its
-    specimen day; days outside every calendar week drop.  The day-to-week
-    table is broadcast after a size check and joined in the scan stage, so
-    the facts meet the crosswalk and are partially summed before the one
-    shuffle, which carries sums per area and week.  Beyond the bound the
-    facts are summed per district and day before the shuffle join.
+def cases_dated_by_week(cases: DataFrame, calendar: DataFrame,
+                        area_type: str = S.DISTRICT_AREA_TYPE) -> DataFrame:
+    """District case rows dated by the calendar week holding their day: ``lad, WC, val``.
+
+    Each district row's three bands are added (blank bands as 0); days
+    outside every calendar week drop, and a day inside two weeks counts in
+    both.  The day-to-week table is broadcast after a size check and joined
+    in the scan stage; beyond the bound the rows are summed per district and
+    day first, so the shuffle join moves sums, not raw rows.
     """
     rows = cases.where(F.col("areaType") == area_type).select(
         F.col("areaCode").alias("lad"), "sp_date",
@@ -254,9 +252,19 @@ def cases_by_area_week(cases: DataFrame, calendar: DataFrame, xw: DataFrame,
     )
     days, small = bounded_broadcast(calendar_days(calendar))
     if not small:
-        # District-day grain first, so a shuffle join moves sums, not raw rows.
         rows = rows.groupBy("lad", "sp_date").agg(F.sum("val").alias("val"))
-    dated = rows.join(days, rows["sp_date"] == days["day"], "inner").select("lad", "WC", "val")
+    return rows.join(days, rows["sp_date"] == days["day"], "inner").select("lad", "WC", "val")
+
+
+def cases_by_area_week(cases: DataFrame, calendar: DataFrame, xw: DataFrame,
+                       area_type: str = S.DISTRICT_AREA_TYPE) -> DataFrame:
+    """Cases of district rows summed into the calendar's weeks per area: ``level, area, week_start, cases``.
+
+    ``xw`` holds (level, lad, area).  Rows are dated as in
+    ``cases_dated_by_week``, meet the crosswalk and are partially summed
+    before the one shuffle, which carries sums per area and week.
+    """
+    dated = cases_dated_by_week(cases, calendar, area_type)
     out = roll_up(dated, xw, "lad", ["level", "WC"], {"cases": "val"})
     return out.select("level", "area", F.col("WC").alias("week_start"), "cases")
 
@@ -415,6 +423,19 @@ def deaths_rate_per_100k(district_deaths: DataFrame, sex: DataFrame, xw: DataFra
     return out.withColumnRenamed("WC", "week_start")
 
 
+def weekly_cases_rate_per_100k(dated_cases: DataFrame, sex: DataFrame, xw: DataFrame,
+                               per: int = 100_000,
+                               broadcastable: bool | None = None) -> DataFrame:
+    """Cases per ``per`` residents of each area and calendar week: ``level, area, week_start, cases, ...``.
+
+    ``dated_cases`` comes from ``cases_dated_by_week``.  See
+    ``rate_per_residents`` for the population.
+    """
+    cases = dated_cases.select("lad", "WC", F.col("val").alias("cases"))
+    out = rate_per_residents(cases, "lad", ["WC"], "cases", sex, xw, per, broadcastable)
+    return out.withColumnRenamed("WC", "week_start")
+
+
 def cases_rate_per_100k(district_cases: DataFrame, sex: DataFrame, xw: DataFrame,
                         per: int = 100_000, broadcastable: bool | None = None) -> DataFrame:
     """Daily cases per ``per`` residents of each area: ``level, area, day, cases, ...``.

@@ -319,6 +319,14 @@ def cases_by_area_week(spark: SparkSession, data_dir: str,
     return surv.cases_by_area_week(T.daily_cases(spark, data_dir), T.week_calendar(spark, data_dir), xw)
 
 
+def weekly_cases_rate_per_100k(spark: SparkSession, data_dir: str,
+                               levels: list[str] = S.ENGLAND_EXPORT_LEVELS) -> DataFrame:
+    """Cases per 100,000 residents of each England area in each week of the deaths calendar."""
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, levels)
+    dated = surv.cases_dated_by_week(T.daily_cases(spark, data_dir), T.week_calendar(spark, data_dir))
+    return surv.weekly_cases_rate_per_100k(dated, T.sex_population(spark, data_dir), xw)
+
+
 def cases_rate_per_100k(spark: SparkSession, data_dir: str,
                         levels: list[str] = S.ENGLAND_EXPORT_LEVELS) -> DataFrame:
     """Daily cases per 100,000 residents of each area of the England levels."""

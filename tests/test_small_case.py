@@ -191,3 +191,20 @@ def test_small_area_week_columns_are_the_numbered_ones_in_file_order():
 
     cols = ["rgn19_cd", "wk_05", "wk_total", "wk_53", "wk_", "msoa11_cd", "wk_06"]
     assert small_area_week_columns(cols) == ["wk_05", "wk_53", "wk_06"]
+
+
+def test_weekly_cases_rate_per_100k_on_made_up_rows(spark):
+    from areastats.operators import surveillance as surv
+
+    d = dt.date
+    dated = spark.createDataFrame([("L1", d(2020, 3, 7), 10), ("L2", d(2020, 3, 7), 5),
+                                   ("L3", d(2020, 3, 14), 2)], "lad string, WC date, val long")
+    # L2 has no female count and L3 no population row.
+    sex = spark.createDataFrame([("L1", 1000, 1000), ("L2", 500, None)],
+                                "lad19cd string, Male long, Female long")
+    xw = spark.createDataFrame([("r", "L1", "R1"), ("r", "L2", "R1"), ("r", "L3", "R2")],
+                               "level string, lad string, area string")
+    got = rows(surv.weekly_cases_rate_per_100k(dated, sex, xw), "area", "week_start", "cases",
+               "population", "rate")
+    assert got == [("R1", d(2020, 3, 7), 15, 2500, pytest.approx(600.0)),
+                   ("R2", d(2020, 3, 14), 2, None, None)]
