@@ -392,7 +392,8 @@ def rate_per_residents(facts: DataFrame, unit: str, by: list[str], value: str, s
     it, where none has; a district in two areas counts fully in both.  One
     row per area and ``by`` group with facts.  Males and females are summed
     apart, as in the sex totals, so a blank count of one sex does not hide the
-    other.
+    other.  Rows count as they come, as in the sex totals and the matrices, so
+    the rate is a matrix cell divided by the sex totals' population.
 
     Facts and population are each rolled up with the same size-checked
     crosswalk; the two per-area results are small and meet in one join.
