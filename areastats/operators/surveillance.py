@@ -345,7 +345,7 @@ def small_area_weekly_cases(raw: DataFrame, week_columns: list[str],
     """Weekly small-area cases summed per area of each level: ``level, area, week, ...``.
 
     ``cases`` adds the published counts (0 when every cell was withheld),
-    ``withheld`` counts small areas whose cell was blank, ``cases_max`` is
+    ``withheld`` counts small areas whose cell was blank (or unreadable), ``cases_max`` is
     the most the week could hold (each withheld cell at most 2) and
     ``small_areas`` counts the small-area rows.  Every row counts in the
     areas named on the row itself, so a district whose rows disagree on its
