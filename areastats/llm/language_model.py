@@ -1,8 +1,8 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 A word's probability is that of its class after the words before it, times its share of the class.
-The class follows from a softmax over hashed features: the last word, the last two together, and the
-one before the last (a skip). Frequent words are classes of their own; all others are classed by their
+The class follows from a softmax over hashed features: the last word, the classes of the last two
+words, and those of the two before them (a skip). Frequent words are classes of their own; all others are classed by their
 ending. Shares are counts over all training documents, and every probability of a text is proper: each
 class keeps room for one unseen word.
 """
@@ -23,12 +23,12 @@ from areastats.llm.scratch import stored
 
 # Classes: the end of a text, the most frequent words, and endings.
 FREQUENT_CLASSES = 11
-ENDINGS = 20
+ENDINGS = 52
 CLASSES = 1 + FREQUENT_CLASSES + ENDINGS
-FEATURE_ROWS = 1024
+FEATURE_ROWS = 2048
 FEATURES = 3
 STEP_TOKENS = 8192
-LEARNING_RATE = 0.1
+LEARNING_RATE = 0.3
 ROUNDS = 1
 # Counts of at most so many frequent words go to every task; those of the others are joined.
 SHARED_WORDS = 1 << 18
@@ -90,7 +90,7 @@ def _endings(words: Words) -> np.ndarray:
     """A class by a word's last two bytes."""
     last = _LOWER[words.data[words.ends - 1]]
     before = np.where(words.ends - words.starts > 1, _LOWER[words.data[words.ends - 2]], 0)
-    return (last * 31 + before) % ENDINGS
+    return (mix((last * 256 + before).astype(np.uint64)) % np.uint64(ENDINGS)).astype(np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,11 +161,10 @@ def _sequence(data: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) -> tup
     tokens = np.insert(words.hashes, words.bounds[1:], END)
     classes = np.insert(classes, words.bounds[1:], 0)
     at = words.bounds + np.arange(len(words.bounds))
-    last, skipped = np.zeros(len(tokens), np.uint64), np.zeros(len(tokens), np.uint64)
-    last[1:], skipped[2:] = tokens[:-1], tokens[:-2]
-    last[at[:-1]] = skipped[at[:-1]] = 0
-    skipped[np.minimum(at[:-1] + 1, at[1:] - 1)] = 0
-    keys = (last, last * np.uint64(3) + skipped, skipped)
+    place = np.arange(len(tokens)) - np.repeat(at[:-1], np.diff(at))
+    back = [np.where(place >= k, np.roll(classes, k) + 1, 0).astype(np.uint64) for k in range(5)]
+    last = np.where(place > 0, np.roll(tokens, 1), np.uint64(0))
+    keys = (last, back[1] * np.uint64(CLASSES + 1) + back[2], back[3] * np.uint64(CLASSES + 1) + back[4])
     rows = [(mix(k + np.uint64(i)) % np.uint64(FEATURE_ROWS)).astype(np.int64) + i * FEATURE_ROWS for i, k in enumerate(keys)]
     return tokens, at, classes, rows
 
