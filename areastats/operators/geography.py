@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.functions import blank_for_null
-from areastats.operators.reshape import collect_axis
 from areastats.operators.rollup import bounded_broadcast
 
 
@@ -74,17 +73,9 @@ def crosswalks(geo_map: DataFrame, unit: str, levels: list[str]) -> DataFrame:
     )
 
 
-def matrix_axes(geo_map: DataFrame, unit: str, levels: list[str]):
-    """Crosswalks of several levels, size-checked, and their (level, area) column axis.
-
-    Returns (crosswalk, broadcastable, columns).  One pass over the map gives
-    the (level, lad, area) triples; the axis is the sorted non-blank
-    (level, area) pairs, collected with a width bound.
-    """
-    xw, small = bounded_broadcast(crosswalks(geo_map, unit, levels))
-    axis = (xw.where(F.col("area") != "").select("level", "area").distinct()
-            .orderBy("level", "area"))
-    return xw, small, collect_axis(axis, ["level", "area"])
+def level_areas(xw: DataFrame) -> DataFrame:
+    """The distinct non-blank (level, area) pairs of the crosswalks of several levels."""
+    return xw.where(F.col("area") != "").select("level", "area").distinct()
 
 
 def areas(geo_map: DataFrame, level: str) -> DataFrame:
@@ -181,29 +172,13 @@ def level_cardinality(geo_map: DataFrame, levels: list[str]) -> DataFrame:
     return _one_row(counts, levels, "n")
 
 
-def level_cardinality_approx(geo_map: DataFrame, levels: list[str],
-                             rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct counts per level from one HyperLogLog++ sketch per level.
+def level_cardinality_approx(geo_map: DataFrame, levels: list[str], size: int = 14) -> DataFrame:
+    """Distinct counts per level from one sketch per level, all in one pass over the rows.
 
-    Each task ships one fixed-size sketch per level, whatever the number of
-    distinct values.  Levels whose estimate is under ``exact_below`` are then
-    counted exactly, which is cheap because few values survive the map-side
-    aggregation, so small counts are always exact and large ones are within
-    a few ``rsd`` of the truth.
+    Each task ships one sketch of 2^``size`` buckets at most per level, whatever the
+    number of distinct values; null is read as ''.  Sketches skip empty text, so
+    every value gets a sign in front.
     """
-    spark = geo_map.sparkSession
-    pairs = level_values(geo_map, levels)
-    estimates = {
-        r["level"]: r["n"]
-        for r in pairs.groupBy("level").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()
-    }
-    small = [c for c in levels if estimates.get(c, 0) < exact_below]
-    exact = {}
-    if small:
-        counted = (
-            pairs.where(F.col("level").isin(small)).distinct()
-            .groupBy("level").agg(F.count(F.lit(1)).alias("n"))
-        )
-        exact = {r["level"]: r["n"] for r in counted.collect()}
-    row = tuple(int(exact.get(c, estimates.get(c, 0))) for c in levels)
-    return spark.createDataFrame([row], ", ".join(f"{c} bigint" for c in levels))
+    return geo_map.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), blank_for_null(c)), F.lit(size))).alias(c)
+        for c in levels])

@@ -63,17 +63,20 @@ def area_land_stats(sex: DataFrame, land: DataFrame, xw: DataFrame,
     """
     by = by or []
     rows = with_land(sex, land)
+    # Decimals add up to the same digits in any order; doubles don't.
+    land_area = F.col("AREALHECT").cast("decimal(18,4)")
     totals = roll_up(
         rows, xw, "lad19cd", by,
         {
             "male": "Male",
             "female": "Female",
-            "area_hec": "AREALHECT",
-            "_e": F.col("bng_e") * F.col("AREALHECT"),
-            "_n": F.col("bng_n") * F.col("AREALHECT"),
+            "area_hec": land_area,
+            "_e": F.col("bng_e") * land_area,
+            "_n": F.col("bng_n") * land_area,
         },
         broadcastable=broadcastable,
     )
+    totals = totals.withColumns({c: F.col(c).cast("double") for c in ("area_hec", "_e", "_n")})
     return totals.select(
         "area", *by, "male", "female", "area_hec",
         ratio(F.col("_e"), F.col("area_hec")).alias("bng_e"),

@@ -3,9 +3,8 @@
 Facts are large and grow with time; geography, calendar and axes are small.
 Each output filters the facts first (the predicates reach the Parquet scan),
 joins a size-checked broadcast crosswalk, and sums with a map-side partial
-aggregate, so only per-area partial sums cross the network.  Matrices pivot
-that small result on an explicit area axis and are completed from the date
-axis with a left join, never by joining facts to a list of areas.
+aggregate, so only per-area partial sums cross the network.  Matrices stay
+long: their cells are areas times dates, and the sums join them last.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.functions import blank_for_null, ratio, sum_of_bands, whole_number
-from areastats.operators.reshape import column_index, grid, grid_cells, pivot_columns
-from areastats.operators.rollup import bounded_broadcast, roll_up, tag_with_areas
+from areastats.operators.geography import level_areas
+from areastats.operators.reshape import matrix_cells
+from areastats.operators.rollup import bounded_broadcast, roll_up
 
 
 # ---------------------------------------------------------------- deaths
@@ -161,36 +161,21 @@ def with_modes(district_deaths: DataFrame) -> DataFrame:
     return tagged.where(F.col("mode").isNotNull())
 
 
-def mode_axis(weeks: DataFrame) -> DataFrame:
-    """The row axis of the death matrices: every week start in each place mode."""
-    modes = F.explode(F.array(*[F.lit(m) for m in S.DEATH_MODES])).alias("mode")
-    return weeks.select("WC", modes)
-
-
-def deaths_grid(district_deaths: DataFrame, xw: DataFrame, weeks: DataFrame,
-                columns: list[tuple], broadcastable: bool | None = None):
-    """The death matrices of several levels and all place modes as one wide frame.
-
-    ``xw`` holds (level, lad, area); ``columns`` the (level, area) pairs of the
-    matrices' columns.  Rows are (WC, mode); returns the frame and its cell
-    column names in the order of ``columns``.
-    """
-    tagged = tag_with_areas(with_modes(district_deaths), xw, "admin_geography",
-                            ["level", "mode", "WC"], {"val": "val"}, broadcastable)
-    return grid(tagged, mode_axis(weeks), ["WC", "mode"], ["level", "area"], columns)
-
-
 def deaths_matrix(district_deaths: DataFrame, xw: DataFrame, weeks: DataFrame,
-                  columns: list[tuple], broadcastable: bool | None = None) -> DataFrame:
+                  broadcastable: bool | None = None) -> DataFrame:
     """Week-start by area matrices of deaths, long: ``level, mode, week_start, area, val``.
 
-    ``district_deaths`` comes from ``district_week_deaths``.  Every week of
-    ``weeks``, mode and (level, area) of ``columns`` has a row; ``val`` is
-    null where nothing was reported and 0 where reported zeros add to 0.
+    ``district_deaths`` comes from ``district_week_deaths``; ``xw`` holds
+    (level, lad, area).  Every week of ``weeks``, mode and non-blank area has
+    a row; ``val`` is null where nothing was reported and 0 where reported
+    zeros add to 0.
     """
-    wide, names = deaths_grid(district_deaths, xw, weeks, columns, broadcastable)
-    cells = grid_cells(wide, ["WC", "mode"], ["level", "area"], columns, names)
-    return cells.select("level", "mode", F.col("WC").alias("week_start"), "area", "val")
+    sums = roll_up(with_modes(district_deaths), xw, "admin_geography", ["level", "mode", "WC"],
+                   {"val": "val"}, broadcastable)
+    modes = F.explode(F.array(*[F.lit(m) for m in S.DEATH_MODES])).alias("mode")
+    cells = matrix_cells(level_areas(xw).select("*", modes), weeks, "WC")
+    return cells.join(sums, ["level", "mode", "WC", "area"], "left").select(
+        "level", "mode", F.col("WC").alias("week_start"), "area", "val")
 
 
 # ---------------------------------------------------------------- cases
@@ -277,41 +262,16 @@ def cases_day_snapshot(district_cases: DataFrame, xw: DataFrame, areas: DataFram
     return areas.select("area").join(sums, "area", "left").select("area", "val")
 
 
-def cases_grid(per_day: DataFrame, xw: DataFrame, columns: list[tuple],
-               broadcastable: bool | None = None):
-    """The case matrices of several levels as one wide frame with one row per day.
-
-    ``per_day`` comes from ``cases_per_day``.  Every day of it is a row, also
-    a day on which only other area types reported; a district row adds to the
-    columns of its areas, and a row matching no column only makes its day's
-    row exist.  One left join to the crosswalk, one to the column index and
-    one pivot, all over district-grain sums.
-    """
-    if broadcastable is None:
-        xw, broadcastable = bounded_broadcast(xw)
-    names = [f"_c{i}" for i in range(len(columns))]
-    days = per_day.where(F.col("sp_date").isNotNull())
-    if not columns:
-        return days.select("sp_date").distinct(), names
-    tagged = days.join(xw, days["lad"] == xw["lad"], "left").select(
-        days["sp_date"], xw["level"], xw["area"], days["val"]
-    )
-    indexed = tagged.join(column_index(days.sparkSession, ["level", "area"], columns),
-                          ["level", "area"], "left")
-    wide = pivot_columns(indexed, ["sp_date"], "_idx", list(range(len(columns))), "val", names)
-    return wide, names
-
-
-def cases_matrix(per_day: DataFrame, xw: DataFrame, columns: list[tuple],
-                 broadcastable: bool | None = None) -> DataFrame:
+def cases_matrix(per_day: DataFrame, xw: DataFrame, broadcastable: bool | None = None) -> DataFrame:
     """Day by area matrices of cases, long: ``level, day, area, val``.
 
     ``per_day`` comes from ``cases_per_day``; every day any area type
     reported is a row, and ``val`` is null where no district of the area did.
     """
-    wide, names = cases_grid(per_day, xw, columns, broadcastable)
-    cells = grid_cells(wide, ["sp_date"], ["level", "area"], columns, names)
-    return cells.select("level", F.col("sp_date").alias("day"), "area", "val")
+    sums = roll_up(per_day, xw, "lad", ["level", "sp_date"], {"val": "val"}, broadcastable)
+    cells = matrix_cells(level_areas(xw), per_day, "sp_date")
+    return cells.join(sums, ["level", "sp_date", "area"], "left").select(
+        "level", F.col("sp_date").alias("day"), "area", "val")
 
 
 # ---------------------------------------------------------------- small-area weekly cases

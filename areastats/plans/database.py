@@ -9,6 +9,8 @@ appends copies.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from areastats import schemas as S
@@ -23,26 +25,23 @@ VIEWS = ["week_key_view", "spatial_map_england_view", "weekly_deaths_view", "dai
          "spatial_map_england_view2"]
 
 
+def store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
+    """Clean one feed into the database table ``name``, replacing any earlier build; returns it read back."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    if name == "spatial_map_sm":
+        # Stored clustered on the district so one district's rows sit together.
+        return write_clustered(T.compact_map(spark, data_dir), S.POSTCODE_DISTRICT, path, tiebreak=["hlthau", "ward"])
+    clean = {"lad_population_gender": T.sex_population, "lad_population_age": T.age_population, "sam_lad": T.land_area,
+             "weekly_deaths": T.weekly_deaths, "daily_cases": T.daily_cases}[name]
+    # Fact tables are sorted within files on the columns every roll-up filters on.
+    order = {"weekly_deaths": ["cause_of_death", "registration_or_occurrence", "week"],
+             "daily_cases": ["areaType", "sp_date"]}
+    return write_table(clean(spark, data_dir), path, sort_within=order.get(name))
+
+
 def write_database(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Clean every feed into ``out_dir`` and register tables and views; returns them by name."""
-    out = out_dir.rstrip("/")
-    tables = run_concurrently({
-        "lad_population_gender": lambda: write_table(T.sex_population(spark, data_dir),
-                                                     f"{out}/lad_population_gender"),
-        "lad_population_age": lambda: write_table(T.age_population(spark, data_dir),
-                                                  f"{out}/lad_population_age"),
-        "sam_lad": lambda: write_table(T.land_area(spark, data_dir), f"{out}/sam_lad"),
-        # Fact tables sorted within files on the columns every roll-up filters on.
-        "weekly_deaths": lambda: write_table(
-            T.weekly_deaths(spark, data_dir), f"{out}/weekly_deaths",
-            sort_within=["cause_of_death", "registration_or_occurrence", "week"]),
-        "daily_cases": lambda: write_table(T.daily_cases(spark, data_dir), f"{out}/daily_cases",
-                                           sort_within=["areaType", "sp_date"]),
-        # Stored clustered on the district so one district's rows sit together.
-        "spatial_map_sm": lambda: write_clustered(T.compact_map(spark, data_dir),
-                                                  S.POSTCODE_DISTRICT, f"{out}/spatial_map_sm",
-                                                  tiebreak=["hlthau", "ward"]),
-    })
+    tables = run_concurrently({name: partial(store, spark, data_dir, out_dir, name) for name in TABLES})
     views = {
         "week_key_view": T.week_calendar(spark, data_dir),
         "spatial_map_england_view": T.england_map(spark, data_dir),

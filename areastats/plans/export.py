@@ -3,15 +3,16 @@
 For each level five files are written: the population profile and the
 deaths (all places, hospital, elsewhere) and cases matrices, each with a
 header line, areas ascending, dates ascending and nulls spelled ``missing``.
-All levels share one crosswalk, one profile aggregation, one death grid and
-one case grid; those three small results are persisted and each file is a
-selection from them, so the large feeds are read once for all fifteen files.
+All levels share one crosswalk, one profile aggregation and two long matrices;
+those small results are persisted and each file is a selection from them, so
+the large feeds are read once for all fifteen files.
 Each file is written whole and renamed into place, so a rerun after a stop
 replaces partial output and the final files are identical.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark import StorageLevel
@@ -23,7 +24,7 @@ from areastats.operators import geography as geo
 from areastats.operators import population as pop
 from areastats.operators import surveillance as surv
 from areastats.plans import tables as T
-from areastats.sources.delimited import write_single_tsv
+from areastats.sources.delimited import write_matrix_tsv, write_single_tsv
 from areastats.sources.tables import run_concurrently
 
 OUTPUTS = ["population", "deaths_all", "deaths_hospital", "deaths_non_hospital", "cases"]
@@ -38,12 +39,18 @@ def file_names(level: str) -> dict[str, str]:
     return names
 
 
-def _level_matrix(wide: DataFrame, row: str, names: list[str], columns: list[tuple],
-                  level: str) -> DataFrame:
-    """One level's matrix from a shared grid: ``date_area`` then its areas ascending."""
-    picked = [(n, area) for n, (lv, area) in zip(names, columns) if lv == level]
-    frame = wide.select(F.col(row), *[F.col(n) for n, _ in picked])
-    return frame.toDF("date_area", *[area for _, area in picked])
+def death_files(deaths: DataFrame, areas: DataFrame, weeks: DataFrame, out: str,
+                levels: list[str]) -> dict[str, Callable[[], None]]:
+    """What writes the three death matrix files of every level, by file name.
+
+    ``deaths`` is a long matrix with a row for every cell; ``weeks`` holds its ``week_start`` axis.
+    """
+    return {
+        file_names(level)[f"deaths_{mode}"]: partial(
+            write_matrix_tsv, deaths.where((F.col("level") == level) & (F.col("mode") == mode)),
+            areas.where(F.col("level") == level), weeks, "week_start", f"{out}/{file_names(level)[f'deaths_{mode}']}")
+        for level in levels for mode in S.DEATH_MODES
+    }
 
 
 def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: DataFrame,
@@ -54,54 +61,50 @@ def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: Dat
     The manifest has one row per file: level, output, file, rows (data lines)
     and columns (fields per line).
     """
-    out = out_dir.rstrip("/")
-    sex, land, ages = (T.sex_population(spark, data_dir), T.land_area(spark, data_dir),
-                       T.age_population(spark, data_dir))
-    calendar = T.week_calendar(spark, data_dir)
-    cases = T.daily_cases(spark, data_dir)
-    dated = surv.deaths_dated(T.weekly_deaths(spark, data_dir), calendar)
-    xw, small, columns = geo.matrix_axes(geo_map, unit, levels)
+    return export_tables(
+        spark, out_dir, geo_map, unit, levels, T.sex_population(spark, data_dir), T.land_area(spark, data_dir),
+        T.age_population(spark, data_dir), T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir),
+        T.daily_cases(spark, data_dir))
 
+
+def export_tables(spark: SparkSession, out_dir: str, geo_map: DataFrame, unit: str, levels: list[str],
+                  sex: DataFrame, land: DataFrame, ages: DataFrame, weekly_deaths: DataFrame,
+                  calendar: DataFrame, daily_cases: DataFrame) -> DataFrame:
+    """``export_levels`` from cleaned tables, wherever they come from."""
+    out = out_dir.rstrip("/")
     keep = StorageLevel.MEMORY_AND_DISK
+    xw = geo.crosswalks(geo_map, unit, levels).persist(keep)
+    areas = geo.level_areas(xw)
+    weeks = surv.week_starts(calendar).select(F.col("WC").alias("week_start"))
+    per_day = surv.cases_per_day(daily_cases).persist(keep)
+    days = per_day.where(F.col("sp_date").isNotNull()).select(F.col("sp_date").alias("day")).distinct()
     profile = pop.population_profile(sex, land, ages, xw, by=["level"]).persist(keep)
-    deaths, death_names = surv.deaths_grid(surv.district_week_deaths(dated), xw,
-                                           surv.week_starts(calendar), columns, small)
-    deaths = deaths.persist(keep)
-    cases_wide, case_names = surv.cases_grid(surv.cases_per_day(cases), xw, columns, small)
-    cases_wide = cases_wide.persist(keep)
+    district = surv.district_week_deaths(surv.deaths_dated(weekly_deaths, calendar))
+    deaths = surv.deaths_matrix(district, xw, surv.week_starts(calendar)).persist(keep)
+    cases = surv.cases_matrix(per_day, xw).persist(keep)
     try:
-        # The three grids are independent: computing them (and their row counts) as
-        # concurrent jobs fills the executors that one grid's few tasks leave idle.
+        # These are independent: concurrent jobs fill the executors that one's few tasks leave idle.
         counts = run_concurrently({
             "profile": lambda: dict(profile.groupBy("level").count().collect()),
-            "deaths": lambda: dict(deaths.groupBy("mode").count().collect()),
-            "cases": cases_wide.count,
+            "areas": lambda: dict(areas.groupBy("level").count().collect()),
+            "weeks": weeks.count, "days": days.count, "deaths": deaths.count, "cases": cases.count,
         })
-        profile_rows, week_rows, day_rows = counts["profile"], counts["deaths"], counts["cases"]
-        manifest, writes = [], {}
+        writes = death_files(deaths, areas, weeks, out, levels)
+        manifest = []
         for level in levels:
             names = file_names(level)
-            n_areas = sum(1 for lv, _ in columns if lv == level)
-            frames = {"population": profile.where(F.col("level") == level).drop("level")}
-            for mode in S.DEATH_MODES:
-                frames[f"deaths_{mode}"] = _level_matrix(
-                    deaths.where(F.col("mode") == mode), "WC", death_names, columns, level)
-            frames["cases"] = _level_matrix(cases_wide, "sp_date", case_names, columns, level)
+            own = profile.where(F.col("level") == level).drop("level")
+            writes[names["population"]] = partial(write_single_tsv, own, f"{out}/{names['population']}", sort_by="area")
+            writes[names["cases"]] = partial(
+                write_matrix_tsv, cases.where(F.col("level") == level), areas.where(F.col("level") == level), days,
+                "day", f"{out}/{names['cases']}")
             for output in OUTPUTS:
-                key = "area" if output == "population" else "date_area"
-                writes[names[output]] = partial(write_single_tsv, frames[output],
-                                                f"{out}/{names[output]}", sort_by=key)
-                if output == "population":
-                    n_rows, n_cols = profile_rows.get(level, 0), len(frames[output].columns)
-                elif output == "cases":
-                    n_rows, n_cols = day_rows, n_areas + 1
-                else:
-                    n_rows, n_cols = week_rows.get(output[len("deaths_"):], 0), n_areas + 1
-                manifest.append((level, output, names[output], n_rows, n_cols))
-        # The fifteen files are small selections of the persisted grids, written concurrently.
+                lines = {"population": counts["profile"].get(level, 0), "cases": counts["days"]}.get(output, counts["weeks"])
+                fields = len(own.columns) if output == "population" else counts["areas"].get(level, 0) + 1
+                manifest.append((level, output, names[output], lines, fields))
         run_concurrently(writes)
     finally:
-        for frame in (profile, deaths, cases_wide):
+        for frame in (profile, deaths, cases, per_day, xw):
             frame.unpersist()
     return spark.createDataFrame(
         manifest, "level string, output string, file string, rows bigint, columns bigint"

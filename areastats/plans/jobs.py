@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from areastats import schemas as S
+from areastats.operators import geography as geo
+from areastats.operators import surveillance as surv
 from areastats.operators.rollup import bounded_broadcast
 from areastats.plans import database, export, revisions, storage
 from areastats.plans import queries as Q
 from areastats.plans import tables as T
 from areastats.session import job_dir
-from areastats.sources.delimited import file_exists
+from areastats.sources.delimited import file_exists, is_folder
 from areastats.sources.feeds import feed_path
-from areastats.sources.tables import write_table
+from areastats.sources.tables import run_concurrently, write_table
 from areastats.streaming import rollups
 
 
@@ -26,6 +28,36 @@ def build_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.build_database(spark, data_dir, job_dir(spark, "database", data_dir))
 
 
+def ingest_population_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return database.store(spark, data_dir, job_dir(spark, "database", data_dir), "lad_population_gender")
+
+
+def ingest_population_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return database.store(spark, data_dir, job_dir(spark, "database", data_dir), "lad_population_age")
+
+
+def ingest_land_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return database.store(spark, data_dir, job_dir(spark, "database", data_dir), "sam_lad")
+
+
+def ingest_weekly_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return database.store(spark, data_dir, job_dir(spark, "database", data_dir), "weekly_deaths")
+
+
+def ingest_daily_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return database.store(spark, data_dir, job_dir(spark, "database", data_dir), "daily_cases")
+
+
+def ingest_postcode_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return database.store(spark, data_dir, job_dir(spark, "database", data_dir), "spatial_map_sm")
+
+
+def age_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas without all 91 ages, kept as a table beside the exported profiles."""
+    return write_table(Q.age_completeness(spark, data_dir),
+                       f"{job_dir(spark, 'export_england', data_dir)}/age_completeness")
+
+
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.sql_over_views(spark, data_dir)
 
@@ -52,12 +84,23 @@ def deaths_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deaths_matrix_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The death matrices of the England levels recomputed over the merged deaths table."""
+    """The death matrices of the England levels over the merged deaths table; rewrites their nine files."""
     merged = revisions.merge_release(spark, data_dir,
                                      job_dir(spark, "deaths_merge_matrix", data_dir))
-    return Q.deaths_matrices(merged, T.week_calendar(spark, data_dir),
-                             T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT,
-                             S.ENGLAND_EXPORT_LEVELS)
+    out = job_dir(spark, "export_england", data_dir)
+    codes, calendar = T.england_codes(spark, data_dir), T.week_calendar(spark, data_dir)
+    matrices = write_table(Q.deaths_matrices(merged, calendar, codes, S.ENGLAND_DISTRICT, S.ENGLAND_EXPORT_LEVELS),
+                           f"{out}/deaths_matrices")
+    areas = geo.level_areas(geo.crosswalks(codes, S.ENGLAND_DISTRICT, S.ENGLAND_EXPORT_LEVELS))
+    weeks = surv.week_starts(calendar).withColumnRenamed("WC", "week_start")
+    run_concurrently(export.death_files(matrices, areas, weeks, out, S.ENGLAND_EXPORT_LEVELS))
+    return matrices
+
+
+def _feed_files(spark: SparkSession, data_dir: str, feed: str) -> tuple[str, str | None]:
+    """Where a stream finds a feed: its own folder of part files, or the data folder and its file's name."""
+    path = feed_path(data_dir, feed)
+    return (path, None) if is_folder(spark, path) else (data_dir, path.rsplit("/", 1)[1])
 
 
 def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -70,10 +113,8 @@ def cases_stream_district_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cases stream over the feed folder until it is caught up; return its table."""
     root = job_dir(spark, "cases_stream", data_dir)
     table = f"{root}/daily_cases_view"
-    rollups.cases_by_district_day_stream(
-        spark, data_dir, table, f"{root}/checkpoint",
-        file_glob=feed_path("", S.DAILY_CASES).lstrip("/"),
-    )
+    source, name = _feed_files(spark, data_dir, S.DAILY_CASES)
+    rollups.cases_by_district_day_stream(spark, source, table, f"{root}/checkpoint", file_glob=name)
     return _table_or_empty(spark, table, "lad string, sp_date date, val bigint")
 
 
@@ -84,10 +125,9 @@ def deaths_stream_area_week(spark: SparkSession, data_dir: str) -> DataFrame:
     xw = write_table(T.postcode_crosswalk(spark, data_dir, Q.HEALTH_AUTHORITY), xw_path)
     _, small = bounded_broadcast(xw)
     table = f"{root}/deaths_by_area_week"
-    rollups.deaths_by_area_week_stream(
-        spark, data_dir, xw_path, table, f"{root}/checkpoint",
-        file_glob=feed_path("", S.WEEKLY_DEATHS).lstrip("/"), broadcast_crosswalk=small,
-    )
+    source, name = _feed_files(spark, data_dir, S.WEEKLY_DEATHS)
+    rollups.deaths_by_area_week_stream(spark, source, xw_path, table, f"{root}/checkpoint",
+                                       file_glob=name, broadcast_crosswalk=small)
     out = _table_or_empty(spark, table, "area string, week string, val bigint")
     return out.withColumnRenamed("area", "hlthau")
 

@@ -9,8 +9,6 @@ folder (see ``areastats.session.job_dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +26,10 @@ UPPER_TIER = "utla19_cd"
 REGION = "rgn19_cd"
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def _registered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, which SQL finds as ``name`` from now on."""
+    df.createOrReplaceTempView(name)
+    return df
 
 
 # ---------------------------------------------------------------- ingest
@@ -55,7 +55,7 @@ def ingest_daily_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.week_calendar(spark, data_dir)
+    return _registered(T.week_calendar(spark, data_dir), "week_key_view")
 
 
 def ingest_postcode_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def geo_map_fine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def england_geo_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.england_map(spark, data_dir)
+    return _registered(T.england_map(spark, data_dir), "spatial_map_england_view")
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -86,8 +86,9 @@ def area_axis(spark: SparkSession, data_dir: str, level: str = UPPER_TIER) -> Da
 
 
 def geo_link_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.link_maps(T.england_map(spark, data_dir),
-                         T.raw_postcodes(spark, data_dir, [S.POSTCODE_DISTRICT]))
+    linked = geo.link_maps(T.england_map(spark, data_dir),
+                           T.raw_postcodes(spark, data_dir, [S.POSTCODE_DISTRICT]))
+    return _registered(linked, "spatial_map_england_view2")
 
 
 def unlinked_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +199,8 @@ def age_completeness(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- deaths
 
 def deaths_occurrences_dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return surv.deaths_dated(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir))
+    dated = surv.deaths_dated(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir))
+    return _registered(dated, "weekly_deaths_view")
 
 
 def deaths_by_area_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,11 +242,10 @@ def deaths_week_snapshot(spark: SparkSession, data_dir: str, level: str = REGION
 
 def deaths_matrices(deaths: DataFrame, calendar: DataFrame, geo_map: DataFrame, unit: str,
                     levels: list[str]) -> DataFrame:
-    """Death matrices of every level and place mode from one aggregation and one pivot."""
+    """Death matrices of every level and place mode from one aggregation."""
     dated = surv.deaths_dated(deaths, calendar)
     district = surv.district_week_deaths(dated)
-    xw, small, columns = geo.matrix_axes(geo_map, unit, levels)
-    return surv.deaths_matrix(district, xw, surv.week_starts(calendar), columns, small)
+    return surv.deaths_matrix(district, geo.crosswalks(geo_map, unit, levels), surv.week_starts(calendar))
 
 
 def deaths_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +263,7 @@ def deaths_matrix_postcode_map(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cases
 
 def cases_by_district_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return surv.cases_by_district_day(T.daily_cases(spark, data_dir))
+    return _registered(surv.cases_by_district_day(T.daily_cases(spark, data_dir)), "daily_cases_view")
 
 
 def day_axis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,9 +279,8 @@ def cases_day_snapshot(spark: SparkSession, data_dir: str, level: str = REGION,
 
 
 def cases_matrices(cases: DataFrame, geo_map: DataFrame, unit: str, levels: list[str]) -> DataFrame:
-    """Case matrices of every level from one aggregation and one pivot."""
-    xw, small, columns = geo.matrix_axes(geo_map, unit, levels)
-    return surv.cases_matrix(surv.cases_per_day(cases), xw, columns, small)
+    """Case matrices of every level from one aggregation."""
+    return surv.cases_matrix(surv.cases_per_day(cases), geo.crosswalks(geo_map, unit, levels))
 
 
 def cases_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

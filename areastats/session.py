@@ -23,10 +23,6 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES_CONF = "areastats.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
-# Widest matrix in columns; the area axis is collected to name the columns.
-MATRIX_COLUMNS_CONF = "areastats.matrix.maxColumns"
-DEFAULT_MATRIX_COLUMNS = 10_000
-
 
 def build_session(master: str | None = None, app_name: str = "areastats",
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -59,10 +55,6 @@ def broadcast_byte_limit(spark: SparkSession) -> int:
     return _conf_int(spark, BROADCAST_BYTES_CONF, DEFAULT_BROADCAST_BYTES)
 
 
-def matrix_column_limit(spark: SparkSession) -> int:
-    return _conf_int(spark, MATRIX_COLUMNS_CONF, DEFAULT_MATRIX_COLUMNS)
-
-
 # Fallback shared folders made for sessions whose configuration names none, by application.
 _LOCAL_ROOTS: dict[str, str] = {}
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
@@ -19,6 +20,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 # empty field ("") then reads as ''.  The character never occurs in the feeds.
 NULL_TOKEN = "\u0000"
 
+# Spark's CSV writer cuts outer spaces off every field unless told otherwise.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def text_schema(names: list[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
@@ -52,7 +56,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     read with ``read_csv_export`` tells them apart.
     """
     df.write.mode("overwrite").csv(path, header=header, quote='"', escape='"',
-                                   nullValue=None, emptyValue='""')
+                                   nullValue=None, emptyValue='""', **KEEP_SPACES)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -83,7 +87,32 @@ def write_single_tsv(df: DataFrame, path: str, sort_by: str | None = None) -> No
         one = one.sortWithinPartitions(sort_by)
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     one.write.csv(staging, sep="\t", header=True, nullValue="missing", emptyValue="",
-                  quote='"', escapeQuotes=False, quoteAll=False, dateFormat="yyyy-MM-dd")
+                  quote='"', escapeQuotes=False, quoteAll=False, dateFormat="yyyy-MM-dd", **KEEP_SPACES)
+    _publish(spark, staging, path)
+
+
+def write_matrix_tsv(cells: DataFrame, areas: DataFrame, dates: DataFrame, date: str, path: str) -> None:
+    """Write a long matrix (``area``, ``date``, ``val``) as one tab-separated file at ``path``.
+
+    The header names ``date_area`` and the ``areas`` ascending; a line per row of ``dates`` follows,
+    ascending.  Each line is put together from its own sorted cells, so there may be any number of
+    areas.  Null cells are written as ``missing``.  The file replaces an earlier one whole."""
+    quoted = lambda c: F.when(c.rlike(r"[\t\r\n]"), F.concat(F.lit('"'), c, F.lit('"'))).otherwise(c)
+    line = lambda first, rest: F.concat_ws("\t", F.array(first), rest)
+    header = areas.agg(line(F.lit("date_area"), F.transform(F.array_sort(F.collect_set("area")), quoted)).alias("line"))
+    values = F.transform(F.array_sort(F.collect_list(F.struct("area", "val"))),
+                         lambda cell: F.coalesce(cell["val"].cast("string"), F.lit("missing")))
+    filled = cells.groupBy(date).agg(values.alias("cells"))
+    lines = dates.select(date).distinct().join(filled, date, "left").select(
+        F.col(date).cast("string").alias("at"), line(F.col(date).cast("string"), F.coalesce("cells", F.array().cast("array<string>"))).alias("line"))
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    every = header.select(F.lit("").alias("at"), "line").union(lines)
+    every.repartition(1).sortWithinPartitions("at").select("line").write.text(staging)
+    _publish(cells.sparkSession, staging, path)
+
+
+def _publish(spark: SparkSession, staging: str, path: str) -> None:
+    """Move the one part file of a staging folder that this run made over ``path``."""
     fs, hstaging, jvm, conf = _fs_and_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(hstaging) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
@@ -97,13 +126,11 @@ def write_single_tsv(df: DataFrame, path: str, sort_by: str | None = None) -> No
     fs.delete(hstaging, True)
 
 
-def count_data_lines(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(data lines, fields per line) of a tab-separated file with a header line."""
-    lines = spark.read.text(path)
-    first = lines.first()
-    n_fields = len(first[0].split("\t")) if first else 0
-    n_lines = lines.count()
-    return max(n_lines - 1, 0), n_fields
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder; fails where ``target`` exists."""
+    fs, source, jvm, _ = _fs_and_path(spark, path)
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"{path} can't be renamed to {target}")
 
 
 def file_exists(spark: SparkSession, path: str) -> bool:
@@ -111,13 +138,29 @@ def file_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def files_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Last change, files and bytes of a file or folder: differs once files came, went or changed."""
+    fs, hpath, _, _ = _fs_and_path(spark, path)
+    about = fs.getContentSummary(hpath)
+    return fs.getFileStatus(hpath).getModificationTime(), about.getFileCount(), about.getLength()
+
+
 __all__ = [
-    "count_data_lines",
+    "KEEP_SPACES",
     "file_exists",
+    "files_state",
+    "is_folder",
     "load_csv_by_position",
     "load_csv_with_header",
     "read_csv_export",
+    "rename",
     "text_schema",
     "write_csv",
+    "write_matrix_tsv",
     "write_single_tsv",
 ]

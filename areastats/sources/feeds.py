@@ -4,10 +4,9 @@ Each feed is stored as one Parquet table of text columns named ``<feed>.parquet`
 inside a data folder.  Only the requested columns are read, so Parquet column
 pruning keeps scans of the wide postcode directory narrow.
 
-Feeds are immutable inputs, so each is listed and its schema read once per
-application: a large feed spread over many files is not listed again by
-every job that reads it.  ``refresh_feeds`` forgets them, for a long-running
-session whose feed files have been replaced.
+A feed's schema is read once and kept until its files change: every read asks
+the file system for their last change, number and size, and starts afresh
+with all that was cached when these differ.
 """
 
 from __future__ import annotations
@@ -16,7 +15,10 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-_FEEDS: dict[tuple[str, str], DataFrame] = {}
+from areastats.operators.rollup import forget_measurements
+from areastats.sources.delimited import files_state
+
+_FEEDS: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
 _LOCK = threading.Lock()
 
 
@@ -28,11 +30,15 @@ def read_feed(spark: SparkSession, data_dir: str, name: str,
               columns: list[str] | None = None) -> DataFrame:
     """One raw feed as a DataFrame, optionally narrowed to ``columns``."""
     key = (spark.sparkContext.applicationId, feed_path(data_dir, name))
+    state = files_state(spark, key[1])
     with _LOCK:
-        df = _FEEDS.get(key)
-        if df is None:
+        known, df = _FEEDS.get(key, (None, None))
+        if known != state:
+            if known:
+                forget_measurements(spark)
+                spark.catalog.clearCache()
             df = spark.read.parquet(key[1])
-            _FEEDS[key] = df
+            _FEEDS[key] = (state, df)
     return df.select(*columns) if columns else df
 
 

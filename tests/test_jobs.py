@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.functions import day_first_date, decimal_number, iso_date, whole_number
-from areastats.operators import geography as geo
+from areastats.operators import surveillance as surv
 from areastats.operators.rollup import bounded_broadcast
 from areastats.plans import export, revisions, storage
+from areastats.plans import jobs as J
 from areastats.plans import queries as Q
 from areastats.plans import tables as T
-from areastats.session import refresh_inputs
-from areastats.sources.delimited import read_csv_export, write_csv
+from areastats.session import job_dir
+from areastats.sources.delimited import read_csv_export, write_csv, write_matrix_tsv, write_single_tsv
 from small_feeds import write_small_feeds
 
 
@@ -137,6 +138,39 @@ def test_merge_in_place_is_idempotent(spark, sf_tiny):
     assert quarantine.select(*S.DEATHS_KEY).distinct().count() == conflicts.count()
 
 
+def test_stopped_merge_leaves_the_table_whole(spark, sf_tiny, monkeypatch):
+    out = tempfile.mkdtemp(prefix="areastats-merge-")
+    table = os.path.join(out, "weekly_deaths")
+    before = T.weekly_deaths(spark, sf_tiny)
+    before.write.parquet(table)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(revisions, "rename", stop)
+    with pytest.raises(KeyboardInterrupt):
+        revisions.apply_deaths_update(spark, table, T.weekly_deaths(spark, sf_tiny, S.WEEKLY_DEATHS_UPDATE), f"{out}/q")
+    assert spark.read.parquet(table).count() == before.count()
+
+
+# ---------------------------------------------------------------- stored steps
+
+def test_steps_store_tables_views_and_files(spark, small):
+    database = job_dir(spark, "database", small)
+    for job, table in {J.ingest_population_by_sex: "lad_population_gender", J.ingest_population_by_age: "lad_population_age",
+                       J.ingest_land_area: "sam_lad", J.ingest_weekly_deaths: "weekly_deaths",
+                       J.ingest_daily_cases: "daily_cases", J.ingest_postcode_directory: "spatial_map_sm"}.items():
+        n = job(spark, small).count()
+        assert job(spark, small).count() == spark.read.parquet(f"{database}/{table}").count() == n > 0
+    for job, view in {Q.ingest_week_calendar: "week_key_view", Q.england_geo_map: "spatial_map_england_view",
+                      Q.geo_link_maps: "spatial_map_england_view2", Q.deaths_occurrences_dated: "weekly_deaths_view",
+                      Q.cases_by_district_day: "daily_cases_view"}.items():
+        spark.catalog.dropTempView(view)
+        assert job(spark, small).count() == spark.table(view).count()
+    exports = job_dir(spark, "export_england", small)
+    assert J.age_completeness(spark, small).count() == spark.read.parquet(f"{exports}/age_completeness").count()
+
+
 # ---------------------------------------------------------------- CSV
 
 def test_csv_export_keeps_blank_apart_from_null(spark):
@@ -251,14 +285,31 @@ def test_link_maps_never_join_raw_postcodes(spark, sf_small):
     assert "HashAggregate(keys=[_code" in semi_input
 
 
-def test_matrix_axis_is_bounded(spark, sf_small):
-    spark.conf.set("areastats.matrix.maxColumns", "3")
-    try:
-        with pytest.raises(ValueError, match="maxColumns"):
-            geo.matrix_axes(T.england_codes(spark, sf_small), S.ENGLAND_DISTRICT,
-                            S.ENGLAND_EXPORT_LEVELS)
-    finally:
-        spark.conf.unset("areastats.matrix.maxColumns")
+def test_matrix_may_have_any_number_of_areas(spark):
+    n = 12_000
+    # Made-up districts, each an area of its own; one of them has deaths and cases.
+    xw = spark.range(n).select(F.lit("lad").alias("level"), F.col("id").cast("string").alias("lad"),
+                               F.col("id").cast("string").alias("area"))
+    week = dt.date(2020, 4, 11)
+    weeks = spark.createDataFrame([("Week 16", week)], "Week string, WC date")
+    deaths = spark.createDataFrame([("7", week, "home", 3)], "admin_geography string, WC date, place_of_death string, val long")
+    matrix = surv.deaths_matrix(deaths, xw, weeks)
+    assert matrix.count() == 3 * n
+    assert sorted(r["mode"] for r in matrix.where("val = 3").collect()) == ["all", "non_hospital"]
+    cases = spark.createDataFrame([("7", week, 5)], "lad string, sp_date date, val long")
+    assert surv.cases_matrix(cases, xw).where("val is null").count() == n - 1
+
+
+def test_codes_that_differ_by_a_space_stay_apart(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="areastats-tsv-"), "m.txt")
+    # Made-up codes: one starts with a space.
+    day = dt.date(2020, 3, 1)
+    cells = spark.createDataFrame([("U2", day, 1), (" U2", day, None)], "area string, day date, val long")
+    write_matrix_tsv(cells, cells, cells, "day", path)
+    assert _tsv(path) == [["date_area", " U2", "U2"], ["2020-03-01", "missing", "1"]]
+    profile = path + ".profile"
+    write_single_tsv(cells.select("area", "val"), profile, sort_by="area")
+    assert _tsv(profile) == [["area", "val"], [" U2", "missing"], ["U2", "1"]]
 
 
 def test_broadcast_needs_both_bounds(spark):
@@ -270,7 +321,7 @@ def test_broadcast_needs_both_bounds(spark):
     assert bounded_broadcast(dim, max_bytes=3 * (100 + 8 + 16))[1]
 
 
-def test_replaced_feed_is_read_again_after_refresh(spark):
+def test_replaced_feed_is_read_again(spark):
     folder = tempfile.mkdtemp(prefix="areastats-refresh-")
     path = os.path.join(folder, f"{S.LAND_AREA}.parquet")
 
@@ -287,5 +338,4 @@ def test_replaced_feed_is_read_again_after_refresh(spark):
     land([("A", "1.5")])
     assert read() == [("A", 1.5)]
     land([("A", "1.5"), ("B", "2")])
-    refresh_inputs(spark)
     assert read() == [("A", 1.5), ("B", 2.0)]

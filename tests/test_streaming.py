@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from areastats import schemas as S
+from areastats.plans import jobs as J
 from areastats.plans import queries as Q
 from areastats.plans import tables as T
 from areastats.sources.feeds import read_feed
@@ -67,3 +68,14 @@ def test_deaths_stream_equals_batch_roll_up(spark, sf_tiny):
     got = spark.read.parquet(table).withColumnRenamed("area", "hlthau")
     cols = ["hlthau", "week", "val"]
     assert _sorted(got, cols) == _sorted(Q.deaths_by_area_week(spark, sf_tiny), cols)
+
+
+def test_streams_read_feeds_stored_as_folders(spark, sf_tiny):
+    folder = tempfile.mkdtemp(prefix="folder-feeds-")
+    for feed in (S.DAILY_CASES, S.WEEKLY_DEATHS, S.POSTCODE_DIRECTORY):
+        read_feed(spark, sf_tiny, feed).repartition(3).write.parquet(os.path.join(folder, f"{feed}.parquet"))
+    for _ in range(2):
+        assert _sorted(J.cases_stream_district_day(spark, folder), ["lad", "sp_date", "val"]) == _sorted(
+            Q.cases_by_district_day(spark, sf_tiny), ["lad", "sp_date", "val"])
+        assert _sorted(J.deaths_stream_area_week(spark, folder), ["hlthau", "week", "val"]) == _sorted(
+            Q.deaths_by_area_week(spark, sf_tiny), ["hlthau", "week", "val"])
