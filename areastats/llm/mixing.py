@@ -95,7 +95,8 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Sequence
     budgets = leaf_budgets(totals, weights, share * sum(totals.values()), max_epochs)
     plan = [(list(k), int(b // totals[k]), int(b % totals[k])) for k, b in budgets.items() if totals[k]]
     schema = "leaf array<string>, epochs int, rest long"
-    cuts = _cuts(rows, docs.sparkSession.createDataFrame(plan, schema))
+    # One row per leaf, no more than were just collected, so they may go to every task.
+    cuts = F.broadcast(_cuts(rows, F.broadcast(docs.sparkSession.createDataFrame(plan, schema))))
     key, at = rest(docs.columns, ["mix", "leaf"]), rest(docs.columns, ["mix", "order"])
     joined = docs.withColumns({key: leaf, at: order}).join(cuts.withColumnRenamed("leaf", key), key, "left")
     copies = F.coalesce(F.col("_epochs") + (F.xxhash64(F.col(at), F.col("_epochs")) <= F.col("_cut")).cast("int"), F.lit(0))
@@ -113,7 +114,7 @@ def _cuts(rows: DataFrame, plan: DataFrame) -> DataFrame:
             .groupBy("leaf").agg(F.max_by(F.struct("part", "before"), "part").alias("last")))
     within = Window.partitionBy("leaf").orderBy("place")
     ends = (
-        placed.join(last, "leaf").where(part == F.col("last.part"))
+        placed.join(F.broadcast(last), "leaf").where(part == F.col("last.part"))
         .withColumn("upto", F.col("last.before") + F.sum("n").over(within))
         .groupBy("leaf").agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("place"))).alias("found"),
                              F.first("last.part").alias("part"))
