@@ -35,34 +35,41 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(host_column).cast("string").alias("host"),
                        figures(F.col(text_column)).alias("q"))
     rows = stored(rows, "rules")
-    judged = with_host_rate(rows, "host", F.col("q"), "host_rate")
+    judged = with_host_rate(rows, "host", F.size("q.failed_rules") > 0, "host_rate")
     return judged.select(
         "doc_id", *[f"q.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")],
-        verdict(F.col("q"), F.col("host_rate"), host_limit).alias("kept"), "host", "host_rate", "q.failed_rules")
+        (grade(F.col("q")) <= worst_grade(F.col("host_rate"), host_limit)).alias("kept"), "host", "host_rate", "q.failed_rules")
 
 
 def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column: str = "source",
                         host_limit: float = HOST_LIMIT) -> DataFrame:
     """The rows of `docs` that `quality_rules` keeps, with their columns as they are."""
-    q = rest(docs.columns, ["quality"])
+    own = rest(docs.columns, ["grade"])
     rate = rest(docs.columns, ["host", "rate"])
-    rows = docs.withColumn(q, figures(F.col(text_column)))
-    judged = with_host_rate(rows, host_column, F.col(q), rate)
-    return judged.where(verdict(F.col(q), F.col(rate), host_limit)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Named once in the filter, the figures are worked out once per text.
+    rows = docs.withColumn(own, _let(figures(F.col(text_column)), grade))
+    judged = with_host_rate(rows, host_column, F.col(own) > 0, rate)
+    return judged.where(F.col(own) <= worst_grade(F.col(rate), host_limit)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
-def verdict(q: Column, rate: Column, host_limit: float) -> Column:
-    return ~q["base_failed"] & ((rate <= host_limit) | (F.size(q["failed_rules"]) == 0))
+def grade(q: Column) -> Column:
+    """0 for a text that fails no rule, 2 for one that is too short or repeats itself, else 1."""
+    return F.when(q["base_failed"], 2).when(F.size(q["failed_rules"]) > 0, 1).otherwise(0)
 
 
-def with_host_rate(rows: DataFrame, host: str, q: Column, name: str) -> DataFrame:
+def worst_grade(host_rate: Column, host_limit: float) -> Column:
+    """The worst grade that a host's documents may have to stay."""
+    return F.when(host_rate <= host_limit, 1).otherwise(0)
+
+
+def with_host_rate(rows: DataFrame, host: str, failed: Column, name: str) -> DataFrame:
     """Add each host's failure rate, shrunk towards the rate of all hosts.
 
     The counts are those of a beta prior whose mean and variance are the hosts' own, so a host with few
     documents stays near the common rate and a large one keeps its own."""
     key = rest(rows.columns, ["host", "key"])
     named = F.concat(F.lit("="), F.col(f"`{host}`").cast("string"))
-    hosts = rows.select(F.coalesce(named, F.lit("")).alias(key), (F.size(q["failed_rules"]) > 0).cast("long").alias("failed"))
+    hosts = rows.select(F.coalesce(named, F.lit("")).alias(key), failed.cast("long").alias("failed"))
     hosts = stored(hosts.groupBy(key).agg(F.count("*").alias("n"), F.sum("failed").alias("failed")), "hosts")
     share = F.col("failed") / F.col("n")
     total = hosts.agg(F.sum("failed"), F.sum("n"), F.var_samp(share), F.avg(1 / F.col("n"))).first()
