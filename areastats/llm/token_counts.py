@@ -57,7 +57,7 @@ def apply_edits(docs: DataFrame, tokenizer: str, text_column: str = "text", tree
         return pd.DataFrame({
             "n_tokens_before": before, "n_tokens": [int(r.tokens[1]) for r in rows], "n_chars": [int(r.chars[1]) for r in rows],
             "reencoded_chars": [r.reencoded for r in rows],
-            "new_tree": [{"chars": r.chars.tolist(), "tokens": r.tokens.tolist()} for r in rows]})
+            "new_tree": [{"chars": r.chars, "tokens": r.tokens} for r in rows]})
 
     made = edit(F.col(text_column).cast("string"), F.col(tree_column)["chars"], F.col(tree_column)["tokens"], F.col(edits_column))
     names = ("n_tokens_before", "n_tokens", "n_chars", "reencoded_chars", "new_tree")
