@@ -14,7 +14,7 @@ from areastats.llm.language_model import score_texts
 from areastats.llm.license_scan import PHRASES, scan_licenses
 from areastats.llm.mixing import leaf_budgets, mix_sources, share_out
 from areastats.llm.quality_rules import keep_good_documents, quality_rules
-from conftest import prose
+from made_up_texts import prose
 
 SPACES = r"[^\x20\x09-\x0D]+"
 
