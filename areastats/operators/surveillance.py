@@ -19,6 +19,10 @@ from areastats.operators.reshape import matrix_cells
 from areastats.operators.rollup import bounded_broadcast, roll_up
 
 
+# Days from a reporting week's first day, a Saturday, to its Thursday.
+THURSDAY = 5
+
+
 # ---------------------------------------------------------------- deaths
 
 def place_filter(mode: str):
@@ -32,17 +36,22 @@ def place_filter(mode: str):
     raise ValueError(f"unknown place mode {mode!r}")
 
 
-def deaths_dated(deaths: DataFrame, calendar: DataFrame, basis: str | None = S.OCCURRENCES) -> DataFrame:
+def deaths_dated(deaths: DataFrame, calendar: DataFrame, basis: str | None = S.OCCURRENCES,
+                 match_year: bool = False) -> DataFrame:
     """Deaths of one counting basis joined to the distinct week calendar on the label.
 
     The label is matched whatever the year, so a 2021 'Week 03' row gets the
-    2020 week 3 start.  Labels missing from the calendar drop.  Columns
+    2020 week 3 start, unless ``match_year`` is set.  A week from Saturday to
+    Friday belongs to its Thursday's year.  Weeks missing from the calendar drop.  Columns
     ``week, WC, admin_geography, geography, cause_of_death, place_of_death, val``.
     """
     kept = deaths if basis is None else deaths.where(F.col("registration_or_occurrence") == basis)
     # Labels are renamed first: 'week' and 'Week' are the same name to Spark.
     weeks, _ = bounded_broadcast(calendar.select(F.col("Week").alias("_label"), "WC"))
-    joined = kept.join(weeks, kept["week"] == weeks["_label"], "inner")
+    same = kept["week"] == weeks["_label"]
+    if match_year:
+        same = same & (kept["calendar_years"] == F.year(F.date_add(weeks["WC"], THURSDAY)))
+    joined = kept.join(weeks, same, "inner")
     return joined.select(
         "week", "WC", "admin_geography", "geography", "cause_of_death", "place_of_death",
         F.col("v4_0").alias("val"),
@@ -225,8 +234,9 @@ def cases_dated_by_week(cases: DataFrame, calendar: DataFrame,
                         area_type: str = S.DISTRICT_AREA_TYPE) -> DataFrame:
     """District case rows dated by the calendar week holding their day: ``lad, WC, val``.
 
-    Each district row's three bands are added (blank bands as 0); days
-    outside every calendar week drop, and a day inside two weeks counts in
+    Each district row's three bands are added (blank bands as 0).  Weeks go on
+    in steps of seven days after the calendar's last one; other days outside
+    every calendar week drop, and a day inside two weeks counts in
     both.  The day-to-week table is broadcast after a size check and joined
     in the scan stage; beyond the bound the rows are summed per district and
     day first, so the shuffle join moves sums, not raw rows.
@@ -238,7 +248,11 @@ def cases_dated_by_week(cases: DataFrame, calendar: DataFrame,
     days, small = bounded_broadcast(calendar_days(calendar))
     if not small:
         rows = rows.groupBy("lad", "sp_date").agg(F.sum("val").alias("val"))
-    return rows.join(days, rows["sp_date"] == days["day"], "inner").select("lad", "WC", "val")
+    last = calendar.where(F.col("WC") <= F.col("WE")).agg(F.max(F.struct("WE", "WC"))).scalar()
+    joined = rows.join(days, rows["sp_date"] == days["day"], "left").withColumn("_last", last)
+    weeks_on = F.floor(F.date_diff("sp_date", "_last.WC") / 7).cast("int")
+    later = F.when(F.col("sp_date") > F.col("_last.WE"), F.date_add("_last.WC", weeks_on * 7))
+    return joined.select("lad", F.coalesce("WC", later).alias("WC"), "val").where(F.col("WC").isNotNull())
 
 
 def cases_by_area_week(cases: DataFrame, calendar: DataFrame, xw: DataFrame,
@@ -352,8 +366,8 @@ def rate_per_residents(facts: DataFrame, unit: str, by: list[str], value: str, s
     it, where none has; a district in two areas counts fully in both.  One
     row per area and ``by`` group with facts.  Males and females are summed
     apart, as in the sex totals, so a blank count of one sex does not hide the
-    other.  Rows count as they come, as in the sex totals and the matrices, so
-    the rate is a matrix cell divided by the sex totals' population.
+    other.  Copies of a population row count once; facts count as they come, as
+    in the matrices.
 
     Facts and population are each rolled up with the same size-checked
     crosswalk; the two per-area results are small and meet in one join.
@@ -361,7 +375,7 @@ def rate_per_residents(facts: DataFrame, unit: str, by: list[str], value: str, s
     if broadcastable is None:
         xw, broadcastable = bounded_broadcast(xw)
     totals = roll_up(facts, xw, unit, ["level", *by], {value: value}, broadcastable)
-    residents = roll_up(sex, xw, "lad19cd", ["level"], {"male": "Male", "female": "Female"},
+    residents = roll_up(sex.distinct(), xw, "lad19cd", ["level"], {"male": "Male", "female": "Female"},
                         broadcastable)
     joined = totals.join(residents, ["level", "area"], "left")
     population = F.col("male") + F.col("female")

@@ -2,16 +2,19 @@
 
 Six tables are written as Parquet under one folder, each replacing any
 earlier build, and five views are registered over the written tables so
-that SQL users see the database under its usual names.  Every step is a
+that SQL users see the database under its usual names.  The calendar and the
+England map, from which the views start, are stored beside the tables, so any
+later session can open the database without the feeds.  Every step is a
 full rewrite, so a rerun after a stop yields the same tables and never
 appends copies.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.operators import geography as geo
@@ -25,6 +28,10 @@ VIEWS = ["week_key_view", "spatial_map_england_view", "weekly_deaths_view", "dai
          "spatial_map_england_view2"]
 
 
+# Views that are stored themselves, since no table holds what they show.
+STORED_VIEWS = ["week_key_view", "spatial_map_england_view"]
+
+
 def store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
     """Clean one feed into the database table ``name``, replacing any earlier build; returns it read back."""
     path = f"{out_dir.rstrip('/')}/{name}"
@@ -32,35 +39,66 @@ def store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFr
         # Stored clustered on the district so one district's rows sit together.
         return write_clustered(T.compact_map(spark, data_dir), S.POSTCODE_DISTRICT, path, tiebreak=["hlthau", "ward"])
     clean = {"lad_population_gender": T.sex_population, "lad_population_age": T.age_population, "sam_lad": T.land_area,
-             "weekly_deaths": T.weekly_deaths, "daily_cases": T.daily_cases}[name]
+             "weekly_deaths": T.weekly_deaths, "daily_cases": T.daily_cases, "week_key_view": T.week_calendar,
+             "spatial_map_england_view": T.england_map}[name]
     # Fact tables are sorted within files on the columns every roll-up filters on.
     order = {"weekly_deaths": ["cause_of_death", "registration_or_occurrence", "week"],
              "daily_cases": ["areaType", "sp_date"]}
     return write_table(clean(spark, data_dir), path, sort_within=order.get(name))
 
 
-def write_database(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Clean every feed into ``out_dir`` and register tables and views; returns them by name."""
-    tables = run_concurrently({name: partial(store, spark, data_dir, out_dir, name) for name in TABLES})
-    views = {
-        "week_key_view": T.week_calendar(spark, data_dir),
-        "spatial_map_england_view": T.england_map(spark, data_dir),
-    }
-    views["weekly_deaths_view"] = surv.deaths_dated(tables["weekly_deaths"], views["week_key_view"])
-    views["daily_cases_view"] = surv.cases_by_district_day(tables["daily_cases"])
-    views["spatial_map_england_view2"] = geo.link_maps(views["spatial_map_england_view"],
-                                                       tables["spatial_map_sm"])
-    frames = {**tables, **views}
+def open_database(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Register the tables and views of the database stored in ``folder``; returns them by name."""
+    frames = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in TABLES + STORED_VIEWS}
+    frames["weekly_deaths_view"] = surv.deaths_dated(frames["weekly_deaths"], frames["week_key_view"])
+    frames["daily_cases_view"] = surv.cases_by_district_day(frames["daily_cases"])
+    frames["spatial_map_england_view2"] = geo.link_maps(frames["spatial_map_england_view"], frames["spatial_map_sm"])
     register_views(spark, frames)
     return frames
 
 
-def build_database(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Build the database and return one row per table or view with its row count."""
+def write_database(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Clean every feed into ``out_dir`` and open the database there; returns its tables and views by name."""
+    run_concurrently({name: partial(store, spark, data_dir, out_dir, name) for name in TABLES + STORED_VIEWS})
+    return open_database(spark, out_dir)
+
+
+def build_database(spark: SparkSession, data_dir: str, out_dir: str, count_nulls: bool = False) -> DataFrame:
+    """Build the database and return one row per table or view with its row count.
+
+    ``count_nulls`` adds the column ``nulls``, the number of null cells.
+    """
     frames = write_database(spark, data_dir, out_dir)
-    counted = run_concurrently({name: frames[name].count for name in TABLES + VIEWS})
-    counts = [(name, counted[name]) for name in TABLES + VIEWS]
-    return spark.createDataFrame(counts, "name string, rows bigint")
+
+    def count(frame: DataFrame) -> tuple:
+        found = [F.count(F.lit(1))]
+        if count_nulls:
+            found.append(reduce(Column.__add__, [F.count_if(F.col(c).isNull()) for c in frame.columns]))
+        return tuple(frame.agg(*found).first())
+
+    counted = run_concurrently({name: partial(count, frames[name]) for name in TABLES + VIEWS})
+    return spark.createDataFrame([(name, *counted[name]) for name in TABLES + VIEWS],
+                                 "name string, rows bigint" + (", nulls bigint" if count_nulls else ""))
+
+
+# What the database holds on every England district.
+DISTRICTS_SQL = """
+SELECT lad19_cd, lad19_nm, residents, land_hec, deaths, cases
+FROM (SELECT lad19_cd, COALESCE(MIN(NULLIF(lad19_nm, '')), '') AS lad19_nm
+      FROM spatial_map_england_view WHERE lad19_cd <> '' GROUP BY lad19_cd)
+LEFT JOIN (SELECT lad19cd, MAX(Male + Female) AS residents FROM lad_population_gender GROUP BY lad19cd)
+  ON lad19cd = lad19_cd
+LEFT JOIN (SELECT LAD18CD, MAX(AREALHECT) AS land_hec FROM sam_lad GROUP BY LAD18CD) ON LAD18CD = lad19_cd
+LEFT JOIN (SELECT admin_geography, SUM(val) AS deaths FROM weekly_deaths_view
+           WHERE cause_of_death = 'covid-19' GROUP BY admin_geography) ON admin_geography = lad19_cd
+LEFT JOIN (SELECT lad, SUM(val) AS cases FROM daily_cases_view GROUP BY lad) ON lad = lad19_cd
+"""
+
+
+def district_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Open the database stored in ``folder`` and report residents, land, deaths and cases per district."""
+    open_database(spark, folder)
+    return spark.sql(DISTRICTS_SQL)
 
 
 def register_feed_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

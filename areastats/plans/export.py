@@ -23,6 +23,7 @@ from areastats import schemas as S
 from areastats.operators import geography as geo
 from areastats.operators import population as pop
 from areastats.operators import surveillance as surv
+from areastats.plans import database
 from areastats.plans import tables as T
 from areastats.sources.delimited import write_matrix_tsv, write_single_tsv
 from areastats.sources.tables import run_concurrently
@@ -53,6 +54,12 @@ def death_files(deaths: DataFrame, areas: DataFrame, weeks: DataFrame, out: str,
     }
 
 
+def _cell_sums(cells: DataFrame) -> dict[tuple[str, str], tuple[int, int | None]]:
+    """Missing cells and the total of the others for each level and output of a long matrix."""
+    sums = cells.groupBy("level", "output").agg(F.count_if(F.col("val").isNull()), F.sum("val"))
+    return {(level, output): (missing, total) for level, output, missing, total in sums.collect()}
+
+
 def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: DataFrame,
                   unit: str, levels: list[str]) -> DataFrame:
     """Write the five files of every level and return a manifest of what was written.
@@ -61,16 +68,20 @@ def export_levels(spark: SparkSession, data_dir: str, out_dir: str, geo_map: Dat
     The manifest has one row per file: level, output, file, rows (data lines)
     and columns (fields per line).
     """
-    return export_tables(
+    files = export_tables(
         spark, out_dir, geo_map, unit, levels, T.sex_population(spark, data_dir), T.land_area(spark, data_dir),
         T.age_population(spark, data_dir), T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir),
         T.daily_cases(spark, data_dir))
+    return files.drop("missing", "total")
 
 
 def export_tables(spark: SparkSession, out_dir: str, geo_map: DataFrame, unit: str, levels: list[str],
                   sex: DataFrame, land: DataFrame, ages: DataFrame, weekly_deaths: DataFrame,
                   calendar: DataFrame, daily_cases: DataFrame) -> DataFrame:
-    """``export_levels`` from cleaned tables, wherever they come from."""
+    """``export_levels`` from cleaned tables, wherever they come from.
+
+    The manifest also has the ``missing`` cells of each matrix file and the ``total`` of the others.
+    """
     out = out_dir.rstrip("/")
     keep = StorageLevel.MEMORY_AND_DISK
     xw = geo.crosswalks(geo_map, unit, levels).persist(keep)
@@ -87,8 +98,11 @@ def export_tables(spark: SparkSession, out_dir: str, geo_map: DataFrame, unit: s
         counts = run_concurrently({
             "profile": lambda: dict(profile.groupBy("level").count().collect()),
             "areas": lambda: dict(areas.groupBy("level").count().collect()),
-            "weeks": weeks.count, "days": days.count, "deaths": deaths.count, "cases": cases.count,
+            "weeks": weeks.count, "days": days.count,
+            "deaths": lambda: _cell_sums(deaths.withColumn("output", F.concat(F.lit("deaths_"), "mode"))),
+            "cases": lambda: _cell_sums(cases.withColumn("output", F.lit("cases"))),
         })
+        cells = counts["deaths"] | counts["cases"]
         writes = death_files(deaths, areas, weeks, out, levels)
         manifest = []
         for level in levels:
@@ -101,13 +115,14 @@ def export_tables(spark: SparkSession, out_dir: str, geo_map: DataFrame, unit: s
             for output in OUTPUTS:
                 lines = {"population": counts["profile"].get(level, 0), "cases": counts["days"]}.get(output, counts["weeks"])
                 fields = len(own.columns) if output == "population" else counts["areas"].get(level, 0) + 1
-                manifest.append((level, output, names[output], lines, fields))
+                sums = (None, None) if output == "population" else cells.get((level, output), (0, None))
+                manifest.append((level, output, names[output], lines, fields, *sums))
         run_concurrently(writes)
     finally:
         for frame in (profile, deaths, cases, per_day, xw):
             frame.unpersist()
     return spark.createDataFrame(
-        manifest, "level string, output string, file string, rows bigint, columns bigint"
+        manifest, "level string, output string, file string, rows bigint, columns bigint, missing bigint, total bigint"
     )
 
 
@@ -122,3 +137,13 @@ def export_batch_postcode_map(spark: SparkSession, data_dir: str, out_dir: str)
     geo_map = T.raw_postcodes(spark, data_dir, [S.POSTCODE_DISTRICT, *S.POSTCODE_EXPORT_LEVELS[:-1]])
     return export_levels(spark, data_dir, out_dir, geo_map, S.POSTCODE_DISTRICT,
                          S.POSTCODE_EXPORT_LEVELS)
+
+
+def export_stored_database(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The fifteen files of the England levels from the database stored in ``folder``, without the feeds."""
+    stored = database.open_database(spark, folder)
+    codes = stored["spatial_map_england_view"].select(*S.ENGLAND_CODE_COLUMNS).distinct()
+    return export_tables(
+        spark, out_dir, codes, S.ENGLAND_DISTRICT, S.ENGLAND_EXPORT_LEVELS, stored["lad_population_gender"],
+        stored["sam_lad"], stored["lad_population_age"], stored["weekly_deaths"], stored["week_key_view"],
+        stored["daily_cases"])

@@ -28,6 +28,28 @@ def build_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.build_database(spark, data_dir, job_dir(spark, "database", data_dir))
 
 
+def build_database_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The database from a folder of ``<feed>.csv`` files, with the null cells of each table and view."""
+    return database.build_database(spark, data_dir, job_dir(spark, "database", data_dir), count_nulls=True)
+
+
+def reopen_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the database, open it in a session of its own and report on every England district."""
+    folder = job_dir(spark, "reopened_database", data_dir)
+    database.write_database(spark, data_dir, folder)
+    write_table(database.district_overview(spark.newSession(), folder), f"{folder}/district_overview")
+    return spark.read.parquet(f"{folder}/district_overview")
+
+
+def export_stored_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the later deaths release into a stored database and export the England files from it."""
+    folder = job_dir(spark, "revised_database", data_dir)
+    database.write_database(spark, data_dir, folder)
+    revisions.apply_deaths_update(spark, f"{folder}/weekly_deaths", T.weekly_deaths(spark, data_dir, S.WEEKLY_DEATHS_UPDATE),
+                                  f"{folder}/weekly_deaths_quarantine")
+    return export.export_stored_database(spark, folder, job_dir(spark, "export_revised", data_dir))
+
+
 def ingest_population_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.store(spark, data_dir, job_dir(spark, "database", data_dir), "lad_population_gender")
 

@@ -9,17 +9,20 @@ folder (see ``areastats.session.job_dir``) and return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.operators import geography as geo
-from areastats.operators import ingest
+from areastats.operators import ingest, monitoring, restated, value_check
 from areastats.operators import population as pop
 from areastats.operators import revisions as rev
 from areastats.operators import surveillance as surv
 from areastats.operators.rollup import roll_up
 from areastats.plans import tables as T
+from areastats.sources.feeds import read_feed
 
 HEALTH_AUTHORITY = "hlthau"
 UPPER_TIER = "utla19_cd"
@@ -196,6 +199,19 @@ def age_completeness(spark: SparkSession, data_dir: str,
         "level", "area", "n_ages", "complete")
 
 
+def population_by_postcode_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents of areas that cut across districts, divided by live postcodes."""
+    postcodes = T.raw_postcodes(spark, data_dir, ["pcd", "doterm", *S.COMPACT_MAP_COLUMNS])
+    return restated.residents_by_postcode_share(T.sex_population(spark, data_dir), postcodes)
+
+
+def land_area_current_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land areas under the newer district codes, so merged districts keep their land."""
+    return restated.land_under_current_codes(
+        T.land_area(spark, data_dir), T.raw_postcodes(spark, data_dir, ["msoa11", S.POSTCODE_DISTRICT]),
+        read_feed(spark, data_dir, S.SMALL_AREA_CASES, ["msoa11_cd", S.ENGLAND_DISTRICT]))
+
+
 # ---------------------------------------------------------------- deaths
 
 def deaths_occurrences_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +322,7 @@ def small_area_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def deaths_rate_per_100k(spark: SparkSession, data_dir: str,
                          levels: list[str] = S.ENGLAND_EXPORT_LEVELS) -> DataFrame:
     """Weekly infection deaths per 100,000 residents of each area of the England levels."""
-    dated = surv.deaths_dated(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir))
+    dated = surv.deaths_dated(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir), match_year=True)
     xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, levels)
     return surv.deaths_rate_per_100k(surv.district_week_deaths(dated),
                                      T.sex_population(spark, data_dir), xw)
@@ -335,6 +351,12 @@ def cases_rate_per_100k(spark: SparkSession, data_dir: str,
                                     T.sex_population(spark, data_dir), xw)
 
 
+def cases_age_standardised_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case rates of the England levels as if all areas had the same age mix."""
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, S.ENGLAND_EXPORT_LEVELS)
+    return monitoring.age_standardised_rate(T.daily_cases(spark, data_dir), T.age_population(spark, data_dir), xw)
+
+
 # ---------------------------------------------------------------- quality reports
 
 def export_dropped_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,3 +369,29 @@ def export_dropped_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deaths_update_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.update_conflicts(T.weekly_deaths(spark, data_dir, S.WEEKLY_DEATHS_UPDATE))
+
+
+def deaths_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District weeks whose infection deaths a later release changes, before and after."""
+    return monitoring.release_changes(T.weekly_deaths(spark, data_dir),
+                                      T.weekly_deaths(spark, data_dir, S.WEEKLY_DEATHS_UPDATE))
+
+
+def deaths_registration_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infection deaths that had occurred but weren't registered yet, week by week."""
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, S.ENGLAND_EXPORT_LEVELS)
+    return monitoring.registration_backlog(T.weekly_deaths(spark, data_dir), xw)
+
+
+def cases_published_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where published upper-tier and region cases differ from the sums of their districts."""
+    published = T.england_codes(spark, data_dir).select(
+        S.ENGLAND_DISTRICT, F.col(UPPER_TIER).alias("utla"), F.col(REGION).alias("region"))
+    xw = geo.crosswalks(published, S.ENGLAND_DISTRICT, ["utla", "region"])
+    return monitoring.published_gap(T.daily_cases(spark, data_dir), xw)
+
+
+def feed_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable, blank and unreadable numbers and dates in every feed."""
+    return reduce(DataFrame.unionByName, [value_check.value_counts(read_feed(spark, data_dir, feed), feed)
+                                          for feed in value_check.TYPED_COLUMNS])

@@ -8,6 +8,6 @@ FROM (
   GROUP BY ALL
 ) c LEFT JOIN (
   SELECT x.level, x.area, SUM(s.Male) AS male, SUM(s.Female) AS female
-  FROM sex s JOIN exw x ON s.lad19cd = x.lad
+  FROM (SELECT DISTINCT * FROM sex) s JOIN exw x ON s.lad19cd = x.lad
   GROUP BY ALL
 ) p ON p.level = c.level AND p.area = c.area

@@ -43,9 +43,10 @@ def load_csv_by_position(spark: SparkSession, path: str, names: list[str],
 def load_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated text with column names from its header line, every column text.
 
-    An empty field reads as ''.
+    An empty field reads as ''.  Fields may hold line breaks, so a file is read by one task:
+    keep a large feed in several files, each with the header line.
     """
-    df = spark.read.csv(path, header=True, inferSchema=False, escape='"')
+    df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
     return df.fillna("")
 
 

@@ -1,7 +1,8 @@
 """Reading the raw feeds.
 
 Each feed is stored as one Parquet table of text columns named ``<feed>.parquet``
-inside a data folder.  Only the requested columns are read, so Parquet column
+inside a data folder, or as comma-separated text in ``<feed>.csv``, a file or a
+folder of files, where there is no such table.  Only the requested columns are read, so Parquet column
 pruning keeps scans of the wide postcode directory narrow.
 
 A feed's schema is read once and kept until its files change: every read asks
@@ -12,11 +13,12 @@ with all that was cached when these differ.
 from __future__ import annotations
 
 import threading
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from areastats.operators.rollup import forget_measurements
-from areastats.sources.delimited import files_state
+from areastats.sources.delimited import file_exists, files_state, load_csv_with_header
 
 _FEEDS: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
 _LOCK = threading.Lock()
@@ -29,7 +31,12 @@ def feed_path(data_dir: str, name: str) -> str:
 def read_feed(spark: SparkSession, data_dir: str, name: str,
               columns: list[str] | None = None) -> DataFrame:
     """One raw feed as a DataFrame, optionally narrowed to ``columns``."""
-    key = (spark.sparkContext.applicationId, feed_path(data_dir, name))
+    path, read = feed_path(data_dir, name), spark.read.parquet
+    if not file_exists(spark, path):
+        text = f"{data_dir.rstrip('/')}/{name}.csv"
+        if file_exists(spark, text):
+            path, read = text, partial(load_csv_with_header, spark)
+    key = (spark.sparkContext.applicationId, path)
     state = files_state(spark, key[1])
     with _LOCK:
         known, df = _FEEDS.get(key, (None, None))
@@ -37,7 +44,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str,
             if known:
                 forget_measurements(spark)
                 spark.catalog.clearCache()
-            df = spark.read.parquet(key[1])
+            df = read(path)
             _FEEDS[key] = (state, df)
     return df.select(*columns) if columns else df
 

@@ -143,6 +143,21 @@ def test_deaths_rate_per_100k_uses_area_population(spark, small):
     ]
 
 
+def test_deaths_matched_on_year_keep_their_own_week(spark):
+    from areastats.operators import surveillance as surv
+
+    # Made up: the calendar's first and last week of 2020, and deaths of two years under one label.
+    calendar = spark.createDataFrame([("Week 01", dt.date(2019, 12, 28)), ("Week 53", dt.date(2020, 12, 26))],
+                                     "Week string, WC date")
+    deaths = spark.createDataFrame([("L1", 2020, "Week 01", 1), ("L1", 2021, "Week 01", 20), ("L1", 2020, "Week 53", 3)],
+                                   "admin_geography string, calendar_years long, week string, v4_0 long")
+    deaths = deaths.selectExpr("*", "'' AS geography", "'covid-19' AS cause_of_death", "'home' AS place_of_death",
+                               "'occurrences' AS registration_or_occurrence")
+    assert rows(surv.deaths_dated(deaths, calendar, match_year=True), "WC", "val") == [
+        (dt.date(2019, 12, 28), 1), (dt.date(2020, 12, 26), 3)]
+    assert len(rows(surv.deaths_dated(deaths, calendar), "WC", "val")) == 3
+
+
 def test_cases_rate_per_100k_uses_area_population(spark, small):
     got = rows(Q.cases_rate_per_100k(spark, small), "level", "area", "day", "cases",
                "population", "rate")
@@ -174,7 +189,7 @@ def test_cases_by_area_week_on_made_up_rows(spark):
         ("L1", "ltla", d(2020, 3, 7), 1, 2, 3),
         ("L1", "ltla", d(2020, 3, 13), 0, None, 4),
         ("L2", "ltla", d(2020, 3, 20), 0, 5, 0),
-        ("L2", "ltla", d(2020, 3, 21), 0, 50, 0),      # after every week
+        ("L2", "ltla", d(2020, 3, 21), 0, 50, 0),      # after the last week: weeks go on
         ("L1", "utla", d(2020, 3, 8), 0, 70, 0),       # not a district row
         ("L1", "ltla", None, 0, 9, 0),
     ], "areaCode string, areaType string, sp_date date, unassigned long, age60_plus long, age0_59 long")
@@ -183,7 +198,7 @@ def test_cases_by_area_week_on_made_up_rows(spark):
     got = rows(surv.cases_by_area_week(cases, calendar, xw), "level", "area", "week_start", "cases")
     assert got == [("d", "L1", d(2020, 3, 7), 10), ("d", "L1", d(2020, 3, 13), 4),
                    ("r", "R1", d(2020, 3, 7), 10), ("r", "R1", d(2020, 3, 13), 4),
-                   ("r", "R1", d(2020, 3, 14), 5)]
+                   ("r", "R1", d(2020, 3, 14), 5), ("r", "R1", d(2020, 3, 21), 50)]
 
 
 def test_small_area_week_columns_are_the_numbered_ones_in_file_order():
