@@ -223,3 +223,35 @@ def test_weekly_cases_rate_per_100k_on_made_up_rows(spark):
                "population", "rate")
     assert got == [("R1", d(2020, 3, 7), 15, 2500, pytest.approx(600.0)),
                    ("R2", d(2020, 3, 14), 2, None, None)]
+
+
+def test_population_by_age_counts_a_split_district_in_both_areas(spark, small):
+    got = rows(Q.population_by_age(spark, small), "hlthau", "age", "val")
+    assert got == sorted([("H1", age, 3) for age in range(91)] + [("H2", age, 2) for age in range(91)]
+                         + [("", age, 1) for age in range(91) if age != 45])
+
+
+def test_dated_deaths_carry_the_raw_week_start(spark, small):
+    assert rows(Q.deaths_by_area_week_dated(spark, small), "hlthau", "Week", "WC", "val") == [
+        ("", "Week 39", "19/09/2020", 0), ("", "Week 40", "26/09/2020", 9),
+        ("H1", "Week 38", "12/09/2020", 9), ("H2", "Week 38", "12/09/2020", 2)]
+
+
+def test_district_deaths_of_one_and_of_all_causes(spark, small):
+    assert rows(Q.deaths_by_district_week(spark, small), "admin_geography", "Week", "WC", "val") == [
+        ("L1", "Week 38", "12/09/2020", 7), ("L2", "Week 38", "12/09/2020", 2), ("L3", "Week 39", "19/09/2020", 0),
+        ("L3", "Week 40", "26/09/2020", 9), ("L5", "Week 38", "12/09/2020", 6)]
+    assert rows(Q.deaths_by_district_week_all_causes(spark, small), "admin_geography", "Week", "WC", "val") == [
+        ("L1", "Week 38", "12/09/2020", 50)]
+
+
+def test_postcode_map_matrix_has_every_cell(spark, small):
+    got = Q.deaths_matrix_postcode_map(spark, small).where("level = 'hlthau' AND mode = 'all'")
+    assert sorted(map(tuple, got.select("week_start", "area", "val").collect()), key=repr) == [
+        (dt.date(2020, 9, day), area, val) for day, area, val in [
+            (12, "H1", 5), (12, "H2", 2), (19, "H1", None), (19, "H2", None), (5, "H1", None), (5, "H2", None)]]
+
+
+def test_fine_map_keeps_postcodes_apart_that_differ_in_one_area(spark, small):
+    assert rows(Q.geo_map_fine(spark, small), "laua", "hlthau", "ward") == [
+        ("L1", "H1", "W1"), ("L1", "H1", "W2"), ("L2", "H1", "W3"), ("L2", "H2", "W4"), ("L3", "", "W5")]
