@@ -73,11 +73,12 @@ def leaf_budgets(leaves: Mapping[tuple, int], weights: Sequence[Mapping], budget
 
 def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Sequence[Mapping], share: float = 0.5,
                 tokens: Column | None = None, text_column: str = "text", id_column: str = "doc_id",
-                max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
+                max_epochs: int = MAX_EPOCHS, seed: int = 17, mix_column: str = "mix") -> DataFrame:
     """Say how often each document goes into a mixture of `share` times the corpus's tokens.
 
     `levels` names the tree's levels from the top down, `weights` holds a mapping for each. Returns the
     rows of `docs` with a struct column `mix`: the levels' values, `n_tokens` and `copies`, 0 or more.
+    It replaces a column of that name; `mix_column` gives it another.
 
     A leaf gives whole epochs while its budget lasts, then the documents that come first in the seeded
     order of the next epoch. The order's cut is found from sums over 4,096 parts of a leaf and the rows
@@ -97,11 +98,11 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Sequence
     schema = "leaf array<string>, epochs int, rest long"
     # One row per leaf, no more than were just collected, so they may go to every task.
     cuts = F.broadcast(_cuts(rows, F.broadcast(docs.sparkSession.createDataFrame(plan, schema))))
-    key, at = rest(docs.columns, ["mix", "leaf"]), rest(docs.columns, ["mix", "order"])
+    key, at = rest([*docs.columns, mix_column], ["mix", "leaf"]), rest([*docs.columns, mix_column], ["mix", "order"])
     joined = docs.withColumns({key: leaf, at: order}).join(cuts.withColumnRenamed("leaf", key), key, "left")
     copies = F.coalesce(F.col("_epochs") + (F.xxhash64(F.col(at), F.col("_epochs")) <= F.col("_cut")).cast("int"), F.lit(0))
     mix = F.struct(*[F.col(key)[i].alias(n) for i, n in enumerate(names)], tokens.alias("n_tokens"), copies.alias("copies"))
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "mix"], mix.alias("mix"))
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != mix_column.lower()], mix.alias(mix_column))
 
 
 def _cuts(rows: DataFrame, plan: DataFrame) -> DataFrame:

@@ -30,10 +30,10 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_documents(spark, data_dir))
 
 
-def mixture(docs: DataFrame) -> DataFrame:
-    """How often each document goes into the training mixture, in the struct column `mix`."""
+def mixture(docs: DataFrame, mix_column: str = "mix") -> DataFrame:
+    """How often each document goes into the training mixture, in the struct column `mix_column`."""
     levels = {"form": text_form(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
-    return mix_sources(docs, levels, [FORM_WEIGHTS, LANGUAGE_WEIGHTS, {}])
+    return mix_sources(docs, levels, [FORM_WEIGHTS, LANGUAGE_WEIGHTS, {}], mix_column=mix_column)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from areastats.llm.near_duplicates import near_duplicates
 from areastats.llm.packing import pack_documents
 from areastats.llm.quality_rules import keep_good_documents
 from areastats.llm.queries import mixture
-from areastats.llm.scratch import stored
+from areastats.llm.scratch import rest, stored
 from areastats.llm.tokens import default_tokenizer
 
 
@@ -31,14 +31,15 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring text forms, languages and sources to their target weights; a document may come several times."""
-    times = F.sequence(F.lit(1), F.col("mix.copies"))
-    return mixture(docs).where("mix.copies > 0").withColumn("mix", F.explode(times)).select(docs.columns)
+    own = rest(docs.columns, ["mix"])
+    copies = F.col(own)["copies"]
+    return mixture(docs, own).where(copies > 0).withColumn(own, F.explode(F.sequence(F.lit(1), copies))).drop(own)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -124,10 +124,12 @@ def test_pipeline_keeps_columns_and_one_of_each_group(spark, docs, none):
     folder = os.path.join(tempfile.mkdtemp(prefix="corpus-"), "c")
     table = docs.select("doc_id", "text", "lang", "source", "n_chars")
     table.write.parquet(f"{folder}/documents.parquet")
-    kept = spark.read.parquet(f"{folder}/documents.parquet")
+    # Columns that carry names the stages use themselves, or that need quoting.
+    kept = spark.read.parquet(f"{folder}/documents.parquet").withColumns({"mix": F.lit("own"), "copy": F.lit(1), "a b-c": F.lit(2)})
+    columns = kept.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, folder)
-        assert kept.columns == table.columns
+        assert kept.columns == columns and kept.where("mix != 'own'").count() == 0
         if name == "near duplicates":
             left = {r.doc_id for r in kept.collect()}
             assert 20 in left and not left & {21, 22, 32, 25, 26, 33}
