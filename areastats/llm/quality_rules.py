@@ -46,8 +46,8 @@ def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column:
     """The rows of `docs` that `quality_rules` keeps, with their columns as they are."""
     own = rest(docs.columns, ["grade"])
     rate = rest(docs.columns, ["host", "rate"])
-    # Named once in the filter, the figures are worked out once per text.
-    rows = docs.withColumn(own, _let(figures(F.col(text_column)), grade))
+    # A grade that can't be null needs no null check, for which Spark would work it out once more.
+    rows = docs.withColumn(own, F.coalesce(_let(figures(F.col(text_column)), grade), F.lit(2)))
     judged = with_host_rate(rows, host_column, F.col(own) > 0, rate)
     return judged.where(F.col(own) <= worst_grade(F.col(rate), host_limit)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
