@@ -77,6 +77,14 @@ def write_small_feeds(spark) -> str:
             ("9", "L3", "Week 40", "covid-19", "hospital", "occurrences"),
             ("6", "L5", "Week 38", "covid-19", "hospital", "occurrences")]
     ])
+    # A later release: a revised count given twice, a new key, and a key it contradicts itself on.
+    _table(spark, folder, S.WEEKLY_DEATHS_UPDATE, S.DEATHS_COLUMNS, [
+        {"v4_0": v, "calendar_years": "2020", "time": "2020", "admin_geography": lad, "week": w,
+         "cause_of_death": "covid-19", "place_of_death": p, "registration_or_occurrence": "occurrences"}
+        for v, lad, w, p in [
+            ("5", "L1", "Week 38", "hospital"), ("5", "L1", "Week 38", "hospital"), ("1", "L2", "Week 39", "home"),
+            ("7", "L3", "Week 39", "home"), ("8", "L3", "Week 39", "home")]
+    ])
     _table(spark, folder, S.DAILY_CASES, S.CASES_RAW_COLUMNS, [
         {"areaCode": a, "areaName": a, "areaType": t, "date": d, "unassigned": u,
          "cases_60_plus": o, "cases_0_59": y}

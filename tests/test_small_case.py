@@ -12,6 +12,8 @@ import datetime as dt
 
 import pytest
 
+from areastats import schemas as S
+from areastats.plans import jobs as J
 from areastats.plans import queries as Q
 from small_feeds import write_small_feeds
 
@@ -255,3 +257,32 @@ def test_postcode_map_matrix_has_every_cell(spark, small):
 def test_fine_map_keeps_postcodes_apart_that_differ_in_one_area(spark, small):
     assert rows(Q.geo_map_fine(spark, small), "laua", "hlthau", "ward") == [
         ("L1", "H1", "W1"), ("L1", "H1", "W2"), ("L2", "H1", "W3"), ("L2", "H2", "W4"), ("L3", "", "W5")]
+
+
+def test_sex_totals_of_every_level(spark, small):
+    got = {(r.level, r.area): (r.male, r.female) for r in Q.population_by_sex_all_levels(spark, small).collect()}
+    by_area = {
+        ("hlthau", "H1"): (1500, 1500), ("hlthau", "H2"): (500, 300), ("hlthau", ""): (40, 60),
+        ("pct", "C1"): (1000, 1200), ("pct", "C2"): (500, 300), ("pct", "C3"): (40, 60),
+        ("ward", "W1"): (1000, 1200), ("ward", "W2"): (1000, 1200), ("ward", "W3"): (500, 300),
+        ("ward", "W4"): (500, 300), ("ward", "W5"): (40, 60)}
+    blank = {(level, ""): (1540, 1560) for level in S.POSTCODE_AREA_LEVELS if level not in ("hlthau", "pct", "ward")}
+    assert len(blank) == 21 and got == by_area | blank
+
+
+def test_districts_dropped_for_want_of_a_map_or_land_row(spark, small):
+    assert rows(Q.export_dropped_districts(spark, small), "source", "code", "reason") == [
+        ("sex_population", "L4", "no_land"), ("sex_population", "L6", "no_england_map")]
+
+
+def test_release_conflicts_are_keys_with_different_rows(spark, small):
+    assert rows(Q.deaths_update_conflicts(spark, small), *S.DEATHS_KEY, "n_rows", "n_versions") == [
+        ("L3", 2020, "Week 39", "covid-19", "home", "occurrences", 2, 2)]
+
+
+def test_matrix_after_a_release_keeps_the_base_where_it_conflicts(spark, small):
+    merged = J.deaths_matrix_after_update(spark, small)
+    assert _matrix(merged, "all") == [
+        ("2020-09-05", None, None, None), ("2020-09-12", 7, None, None), ("2020-09-19", 1, 0, None)]
+    assert _matrix(merged, "hospital")[1:] == [("2020-09-12", 5, None, None), ("2020-09-19", None, None, None)]
+    assert _matrix(merged, "non_hospital")[1:] == [("2020-09-12", 2, None, None), ("2020-09-19", 1, 0, None)]
