@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from areastats.llm.scratch import rest, stored
 
 MAX_EPOCHS = 4
+# The key under which a level's weights hold the weight of all values that they don't name.
+OTHERS = None
 # Parts that a leaf is cut into to find where its prefix ends.
 PARTS = 4096
 
@@ -44,29 +46,37 @@ def share_out(budget: float, weights: Mapping, room: Mapping) -> dict:
     return given
 
 
+def weigh(weights: Mapping, sizes: Mapping) -> dict:
+    """A weight for each key of `sizes`; keys that `weights` doesn't name share that of `OTHERS` by size."""
+    if not weights:
+        return dict.fromkeys(sizes, 1)
+    unnamed = sum(n for k, n in sizes.items() if k not in weights) or 1
+    return {k: weights[k] if k in weights else weights.get(OTHERS, 0) * n / unnamed for k, n in sizes.items()}
+
+
 def leaf_budgets(leaves: Mapping[tuple, int], weights: Sequence[Mapping], budget: float,
                  max_epochs: int = MAX_EPOCHS) -> dict[tuple, float]:
     """Tokens to take from each leaf, a tuple with one value per level of the tree.
 
-    `weights[i]` weighs the values of level i against their siblings; values it doesn't name weigh 1
-    if it is empty, else 0. A group that runs short, at `max_epochs` times its tokens, leaves the rest
-    to its siblings, and only what these can't take goes on to the next level up."""
+    `weights[i]` weighs the values of level i against their siblings; if it is empty, all weigh 1.
+    Values it doesn't name share its weight for `OTHERS` by their tokens, and get 0 without one. A group
+    that runs short, at `max_epochs` times its tokens, leaves the rest to its siblings, and only what
+    these can't take goes on to the next level up."""
     def down(level: int, members: Mapping[tuple, float], amount: float) -> dict[tuple, float]:
         if level == len(weights):
             return {leaf: min(amount, room) for leaf, room in members.items()}
         groups = defaultdict(dict)
         for leaf, room in members.items():
             groups[leaf[level]][leaf] = room
-        wanted = weights[level] or dict.fromkeys(groups, 1)
         room = {k: usable(level + 1, g) for k, g in groups.items()}
         out = {}
-        for k, part in share_out(amount, wanted, room).items():
+        for k, part in share_out(amount, weigh(weights[level], room), room).items():
             out |= down(level + 1, groups[k], part)
         return out
 
     def usable(level: int, members: Mapping[tuple, float]) -> float:
         return sum(room for leaf, room in members.items()
-                   if all(not w or w.get(leaf[i], 0) > 0 for i, w in enumerate(weights) if i >= level))
+                   if all(not w or w.get(leaf[i], w.get(OTHERS, 0)) > 0 for i, w in enumerate(weights) if i >= level))
 
     return down(0, {leaf: float(n * max_epochs) for leaf, n in leaves.items()}, budget)
 
@@ -100,13 +110,16 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Sequence
     cuts = F.broadcast(_cuts(rows, F.broadcast(docs.sparkSession.createDataFrame(plan, schema))))
     key, at = rest([*docs.columns, mix_column], ["mix", "leaf"]), rest([*docs.columns, mix_column], ["mix", "order"])
     joined = docs.withColumns({key: leaf, at: order}).join(cuts.withColumnRenamed("leaf", key), key, "left")
-    copies = F.coalesce(F.col("_epochs") + (F.xxhash64(F.col(at), F.col("_epochs")) <= F.col("_cut")).cast("int"), F.lit(0))
+    place = F.xxhash64(F.col(at), F.col("_epochs"))
+    taken = F.coalesce((place < F.col("_part_start")) | (place <= F.col("_last")), F.lit(False))
+    copies = F.coalesce(F.col("_epochs") + taken.cast("int"), F.lit(0))
     mix = F.struct(*[F.col(key)[i].alias(n) for i, n in enumerate(names)], tokens.alias("n_tokens"), copies.alias("copies"))
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != mix_column.lower()], mix.alias(mix_column))
 
 
 def _cuts(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """For each leaf, its whole epochs and the last place of the next epoch's order that still fits."""
+    """For each leaf, its whole epochs and where the next epoch's order ends: all places before a part's
+    start fit, and those in the part up to the last one that does, which is null if none does."""
     placed = rows.join(plan, "leaf").withColumn("place", F.xxhash64("order", "epochs"))
     part = F.shiftright("place", 52).cast("int")
     parts = placed.groupBy("leaf", part.alias("part")).agg(F.sum("n").alias("size"), F.first("rest").alias("rest"))
@@ -117,8 +130,7 @@ def _cuts(rows: DataFrame, plan: DataFrame) -> DataFrame:
     ends = (
         placed.join(F.broadcast(last), "leaf").where(part == F.col("last.part"))
         .withColumn("upto", F.col("last.before") + F.sum("n").over(within))
-        .groupBy("leaf").agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("place"))).alias("found"),
-                             F.first("last.part").alias("part"))
-        .select("leaf", F.coalesce("found", F.shiftleft(F.col("part").cast("long"), 52) - 1).alias("_cut"))
+        .groupBy("leaf").agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("place"))).alias("_last"),
+                             F.shiftleft(F.first("last.part").cast("long"), 52).alias("_part_start"))
     )
-    return plan.join(ends, "leaf", "left").select("leaf", F.col("epochs").alias("_epochs"), F.coalesce("_cut", F.lit(-(1 << 63))).alias("_cut"))
+    return plan.join(ends, "leaf", "left").select("leaf", F.col("epochs").alias("_epochs"), "_part_start", "_last")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areastats.llm.language_id import held_out, identify_languages, train_language_model
 from areastats.llm.language_model import score_texts
 from areastats.llm.license_scan import scan_licenses
-from areastats.llm.mixing import mix_sources, text_form
+from areastats.llm.mixing import OTHERS, mix_sources, text_form
 from areastats.llm.near_duplicates import near_duplicates
 from areastats.llm.packing import pack_documents
 from areastats.llm.quality_rules import quality_rules
@@ -18,7 +18,8 @@ from areastats.llm.tokens import default_tokenizer
 
 # Target shares of the training mixture: text form first, then language; sources share alike.
 FORM_WEIGHTS = {"prose": 0.9, "table": 0.1}
-LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+# All other languages together, and texts without one, have a share of their own.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2, OTHERS: 0.1}
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from areastats.llm import fingerprints as fp
 from areastats.llm.language_id import UNKNOWN, held_out, identify_languages, train_language_model
 from areastats.llm.language_model import score_texts
 from areastats.llm.license_scan import PHRASES, scan_licenses
-from areastats.llm.mixing import leaf_budgets, mix_sources, share_out
+from areastats.llm.mixing import OTHERS, leaf_budgets, mix_sources, share_out
 from areastats.llm.quality_rules import keep_good_documents, quality_rules
+from areastats.llm.queries import mixture
 from made_up_texts import prose
 
 SPACES = r"[^\x20\x09-\x0D]+"
@@ -138,3 +139,24 @@ def test_mixture_takes_prefixes_of_epochs(spark, docs, none):
     assert {r[0] for r in mixed.where("source = 'small'").select("copies").distinct().collect()} <= {2, 3}
     assert mix_sources(docs, {"source": F.col("source")}, [{}]).count() == docs.count()
     assert mix_sources(none, {"source": F.col("source")}, [{}]).count() == 0
+
+
+def test_unnamed_values_share_a_weight_by_their_tokens():
+    leaves = {("en",): 1000, ("it",): 300, ("",): 100}
+    assert leaf_budgets(leaves, [{"en": 3, OTHERS: 1}], 800) == {("en",): 600, ("it",): 150, ("",): 50}
+    assert leaf_budgets(leaves, [{"en": 3}], 800) == {("en",): 800, ("it",): 0, ("",): 0}
+
+
+def test_other_and_missing_languages_stay_in_the_mixture(spark):
+    langs = ["en", "de", "fr", "es"] * 24 + ["it", None, "it", None]
+    rows = [(i, prose(i, 50), lang, "s") for i, lang in enumerate(langs)]
+    mixed = mixture(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert mixed.where("lang is null or lang = 'it'").where("mix.copies > 0").count() == 4
+
+
+def test_large_leaf_with_whole_epochs_only(spark):
+    # So many documents that some fall into the first of a leaf's parts.
+    own = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit("s").alias("source"))
+    for weights, copies in (({"s": 1}, 4), ({"other": 1}, 0)):
+        mixed = mix_sources(own, {"source": F.col("source")}, [weights], share=4.0)
+        assert [tuple(r) for r in mixed.groupBy("mix.copies").count().collect()] == [(copies, 40_000)]
