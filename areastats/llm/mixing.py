@@ -81,7 +81,7 @@ def leaf_budgets(leaves: Mapping[tuple, int], weights: Sequence[Mapping], budget
     return down(0, {leaf: float(n * max_epochs) for leaf, n in leaves.items()}, budget)
 
 
-def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Sequence[Mapping], share: float = 0.5,
+def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Sequence[Mapping], share: float = 1.0,
                 tokens: Column | None = None, text_column: str = "text", id_column: str = "doc_id",
                 max_epochs: int = MAX_EPOCHS, seed: int = 17, mix_column: str = "mix") -> DataFrame:
     """Say how often each document goes into a mixture of `share` times the corpus's tokens.
@@ -104,7 +104,7 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Sequence
     rows = stored(docs.select(leaf.alias("leaf"), order.alias("order"), tokens.alias("n")), "leaves")
     totals = {tuple(r.leaf): r.n or 0 for r in rows.groupBy("leaf").agg(F.sum("n").alias("n")).collect()}
     budgets = leaf_budgets(totals, weights, share * sum(totals.values()), max_epochs)
-    plan = [(list(k), int(b // totals[k]), int(b % totals[k])) for k, b in budgets.items() if totals[k]]
+    plan = [(list(k), *divmod(round(b), totals[k])) for k, b in budgets.items() if totals[k]]
     schema = "leaf array<string>, epochs int, rest long"
     # One row per leaf, no more than were just collected, so they may go to every task.
     cuts = F.broadcast(_cuts(rows, F.broadcast(docs.sparkSession.createDataFrame(plan, schema))))

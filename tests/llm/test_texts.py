@@ -160,3 +160,11 @@ def test_large_leaf_with_whole_epochs_only(spark):
     for weights, copies in (({"s": 1}, 4), ({"other": 1}, 0)):
         mixed = mix_sources(own, {"source": F.col("source")}, [weights], share=4.0)
         assert [tuple(r) for r in mixed.groupBy("mix.copies").count().collect()] == [(copies, 40_000)]
+
+
+def test_mixture_is_as_large_as_the_corpus(spark):
+    # Languages as the mixture wants them, so that none has to lose documents.
+    langs = ["en"] * 80 + ["de", "fr", "es"] * 40 + ["it"] * 20
+    rows = [(i, prose(i, 50), lang, "s") for i, lang in enumerate(langs)]
+    mixed = mixture(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert 10_900 <= mixed.agg(F.sum(F.col("mix.copies") * F.col("mix.n_tokens"))).first()[0] <= 11_000
