@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,10 @@ SYMBOLS = 10
 REPEATED_LINES = 30
 # Word lengths, on average, that prose keeps between.
 WORD_LENGTHS = (2, 14)
-# A host is distrusted when more of its documents fail a rule than this, after shrinking.
+# Where more of a host's documents fail a rule than this, after shrinking, the limits hold as they are.
 HOST_LIMIT = 0.5
+# How many times the limits a document of the cleanest hosts may reach.
+MOST_LENIENT = 5.0
 
 
 def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -27,8 +30,9 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Returns `doc_id`, `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`,
     `base_failed`, `kept`, then `host`, `host_rate` (its shrunk failure rate) and `failed_rules`.
-    A document that is too short or repeats itself goes. Of a distrusted host, every document that
-    fails any rule goes; documents that fail none always stay.
+    A document that is too short or repeats itself goes. One that fails another rule goes if it is
+    further over the limit than its host's rate allows: twice the limit at half of `host_limit`, three
+    times at a third, five times at most. Documents that fail no rule always stay.
 
     A null text has no words and goes. Documents with a null host are judged as one host. Repeated
     rows are judged alike, and each counts in its host's rate."""
@@ -38,28 +42,23 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     judged = with_host_rate(rows, "host", F.size("q.failed_rules") > 0, "host_rate")
     return judged.select(
         "doc_id", *[f"q.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")],
-        (grade(F.col("q")) <= worst_grade(F.col("host_rate"), host_limit)).alias("kept"), "host", "host_rate", "q.failed_rules")
+        (F.col("q.excess") <= leniency(F.col("host_rate"), host_limit)).alias("kept"), "host", "host_rate", "q.failed_rules")
 
 
 def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column: str = "source",
                         host_limit: float = HOST_LIMIT) -> DataFrame:
     """The rows of `docs` that `quality_rules` keeps, with their columns as they are."""
-    own = rest(docs.columns, ["grade"])
+    own = rest(docs.columns, ["excess"])
     rate = rest(docs.columns, ["host", "rate"])
-    # A grade that can't be null needs no null check, for which Spark would work it out once more.
-    rows = docs.withColumn(own, F.coalesce(_let(figures(F.col(text_column)), grade), F.lit(2)))
-    judged = with_host_rate(rows, host_column, F.col(own) > 0, rate)
-    return judged.where(F.col(own) <= worst_grade(F.col(rate), host_limit)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # An excess that can't be null needs no null check, for which Spark would work it out once more.
+    rows = docs.withColumn(own, F.coalesce(_let(figures(F.col(text_column)), lambda q: q["excess"]), F.lit(math.inf)))
+    judged = with_host_rate(rows, host_column, F.col(own) > 1, rate)
+    return judged.where(F.col(own) <= leniency(F.col(rate), host_limit)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
-def grade(q: Column) -> Column:
-    """0 for a text that fails no rule, 2 for one that is too short or repeats itself, else 1."""
-    return F.when(q["base_failed"], 2).when(F.size(q["failed_rules"]) > 0, 1).otherwise(0)
-
-
-def worst_grade(host_rate: Column, host_limit: float) -> Column:
-    """The worst grade that a host's documents may have to stay."""
-    return F.when(host_rate <= host_limit, 1).otherwise(0)
+def leniency(host_rate: Column, host_limit: float) -> Column:
+    """How many times a rule's limit a host's documents may reach: the fewer of them fail, the more."""
+    return F.when(host_rate * MOST_LENIENT <= host_limit, MOST_LENIENT).otherwise(F.greatest(F.lit(1.0), host_limit / host_rate))
 
 
 def with_host_rate(rows: DataFrame, host: str, failed: Column, name: str) -> DataFrame:
@@ -107,9 +106,13 @@ def _judged(f: Column) -> Column:
         "repeated lines": 100 * f["n_dup_lines"] > REPEATED_LINES * f["n_lines"],
         "word length": ~f["word_chars"].between(WORD_LENGTHS[0] * n, WORD_LENGTHS[1] * n),
     }
+    # The largest figure as a multiple of its limit; above 1 a rule is failed.
+    excess = F.when(short | repeats, math.inf).otherwise(F.greatest(
+        100 * f["n_symbols"] / (SYMBOLS * n), 100 * f["n_dup_lines"] / (REPEATED_LINES * f["n_lines"]),
+        WORD_LENGTHS[0] * n / f["word_chars"], f["word_chars"] / (WORD_LENGTHS[1] * n)))
     failed = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]))
     return F.struct(*[f[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-                    (short | repeats).alias("base_failed"), failed.alias("failed_rules"))
+                    (short | repeats).alias("base_failed"), failed.alias("failed_rules"), excess.alias("excess"))
 
 
 def repeated_words(words: Column) -> Column:

@@ -19,7 +19,7 @@ from areastats.llm.tokens import default_tokenizer
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the rules for texts or, in distrusted sources, any rule."""
+    """Drop documents that fail the rules for texts, or others by more than their source's record allows."""
     return keep_good_documents(docs)
 
 

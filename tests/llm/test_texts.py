@@ -57,6 +57,17 @@ def test_distrusted_host_loses_documents_that_fail_a_rule(spark):
     assert {tuple(r) for r in judged.groupBy("host", "kept").count().collect()} == {("bad", True, 20), ("bad", False, 180), ("good", True, 201)}
 
 
+def test_ordinary_host_loses_clear_junk_only(spark):
+    # Made-up documents: every sixth is full of signs, and one repeats a line as clean texts do.
+    rows = [(i, prose(i, 40).replace(" ", "%%% ") if i % 6 == 0 else prose(i, 40), "web") for i in range(300)]
+    rows.append((300, f"Title\n{prose(300, 40)}\nTitle", "web"))
+    own = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = {r.doc_id: (r.kept, r.failed_rules) for r in quality_rules(own).collect()}
+    assert {i for i, (kept, _) in judged.items() if not kept} == set(range(0, 300, 6))
+    assert judged[300] == (True, ["repeated lines"])
+    assert keep_good_documents(own).count() == 251
+
+
 def test_license_phrases_and_notices(spark, docs, none):
     notes = {
         1: ("All rights reserved. CC-BY, all rights\nreserved", 3, 0, 5, "cc-by,reserved", "cc-by,reserved"),
