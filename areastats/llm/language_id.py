@@ -22,6 +22,9 @@ UNKNOWN = "und"
 # Labelled documents per language that the classifier is fitted on, about; statistics need no more.
 SAMPLE = 400
 LANDMARKS = 256
+# A text is in none of the known languages if it scores less than this part of what all but one in a
+# thousand held-out texts reach. Texts of a language left out of training mostly score a third.
+SCORE_MARGIN = 0.7
 RIDGE = 1e-3
 # Hashed n-grams of 1, 2 and 3 letters.
 SIZES = (1 << 8, 1 << 12, 1 << 13)
@@ -101,6 +104,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     return predict(docs[text_column].cast("string"))
 
 
+def least_score(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", id_column: str = "doc_id") -> float:
+    """The least score of a text in a known language, set on labelled documents that the model didn't learn from.
+
+    Without such documents it is 0."""
+    out = held_out(F.col(id_column), 4, 2)
+    test = docs.where(out & F.col(lang_column).isNotNull())
+    found = test.select(F.col(lang_column).alias("lang"), identify_languages(
+        test, train_language_model(docs.where(~out), text_column, lang_column, id_column), text_column).alias("found"))
+    reached = found.where("found.lang_pred = lang").agg(F.percentile_approx("found.score", 0.001)).first()[0]
+    return SCORE_MARGIN * (reached or 0.0)
+
+
 def _kernel_features(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One row per text whose products with others are the kernel: presence of each hashed n-gram, scaled."""
     n = len(bounds) - 1

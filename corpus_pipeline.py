@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.llm.language_id import UNKNOWN, identify_languages, train_language_model
+from areastats.llm.language_id import UNKNOWN, identify_languages, least_score, train_language_model
 from areastats.llm.near_duplicates import near_duplicates
 from areastats.llm.packing import pack_documents
 from areastats.llm.quality_rules import keep_good_documents
@@ -24,9 +24,11 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language that can be told."""
-    found = identify_languages(docs, train_language_model(docs))
-    return docs.where(found["lang_pred"] != UNKNOWN)
+    """Drop documents in no language that can be told, and name the language of those that lack it."""
+    own = rest(docs.columns, ["language"])
+    found = docs.withColumn(own, identify_languages(docs, train_language_model(docs)))
+    told = found.where((F.col(own)["lang_pred"] != UNKNOWN) & (F.col(own)["score"] >= least_score(docs)))
+    return told.withColumn("lang", F.coalesce("lang", F.col(own)["lang_pred"])).drop(own)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

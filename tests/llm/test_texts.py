@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from areastats.llm import fingerprints as fp
 from areastats.llm.language_id import UNKNOWN, held_out, identify_languages, train_language_model
 from areastats.llm.language_model import score_texts
@@ -117,6 +118,15 @@ def test_languages_of_held_out_documents(spark, docs, none):
     assert {r[0] for r in docs.select(identify_languages(docs, untaught)["lang_pred"]).collect()} == {UNKNOWN}
 
 
+def test_unplaced_texts_go_and_missing_languages_are_named(spark):
+    # Two invented languages, some texts of them without a label, and texts in a third.
+    letters = {"aa": "bdgklm", "bb": "fhjvwx"}
+    rows = [(i, prose(i, 60, letters[lang]), None if i % 20 < 2 else lang) for i in range(400) for lang in [("aa", "bb")[i % 2]]]
+    rows += [(i, prose(i, 60, "cñpqßz").translate(str.maketrans("aeiou", "åøæœý")), None) for i in range(400, 420)]
+    kept = corpus_pipeline.language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {i: ("aa", "bb")[i % 2] for i in range(400)}
+
+
 def test_language_model_counts_and_gain(spark, docs, texts, none):
     # The same words in a fixed order half of the time, so that context helps.
     rows = [(i, " ".join(["sun moon star sky"] * 10 + [prose(i, 20, "bd")])) for i in range(200)] + texts
