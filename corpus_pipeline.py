@@ -32,8 +32,9 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy")).distinct()
+    """Keep one document of each group of near duplicates, linked by four fifths of their shingles."""
+    # With 25 bands of 4, a pair right at 80 % is missed about twice in a million.
+    copies = near_duplicates(docs, percent=80, band_rows=4).where("not kept").select(F.col("doc_id").alias("copy")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 

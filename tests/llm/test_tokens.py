@@ -20,6 +20,7 @@ from areastats.llm.perfect_hash import PerfectHash
 from areastats.llm.token_counts import add_count_trees, apply_edits
 from areastats.llm.token_files import TokenShard, read_token_files, write_token_files
 from areastats.llm.tokens import default_tokenizer
+from made_up_texts import edited, prose
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +121,15 @@ def test_counts_follow_edits(docs, texts, ids, none):
     assert apply_edits(add_count_trees(none, default_tokenizer()).withColumn("edits", F.array(edit(F.lit(0), 1, ""))), default_tokenizer()).count() == 0
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    base = prose(1, 200)
+    close, far = edited(base, 1, 16), edited(base, 2, 24)
+    alike = lambda a, b: len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))
+    assert 0.8 < alike(base, close) < 0.85 and alike(base, far) < 0.8 and alike(close, far) < 0.8
+    own = spark.createDataFrame([(1, base), (2, close), (3, far)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_dedup(spark, own, "").collect()} == {1, 3}
+
+
 def test_pipeline_keeps_columns_and_one_of_each_group(spark, docs, none):
     folder = os.path.join(tempfile.mkdtemp(prefix="corpus-"), "c")
     table = docs.select("doc_id", "text", "lang", "source", "n_chars")
