@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastats.llm.contamination import find_contamination
 from areastats.llm.language_id import held_out, identify_languages, train_language_model
 from areastats.llm.language_model import score_texts
 from areastats.llm.license_scan import scan_licenses
@@ -74,3 +75,12 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model learnt from six sevenths of them."""
     docs = _documents(spark, data_dir).select("doc_id", "text", held_out(F.col("doc_id"), 7, 2).alias("held_out"))
     return score_texts(docs, "held_out")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with their words that also stand in test questions and answers, and the items these come from."""
+    marked = find_contamination(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    found = F.col("contamination")
+    return marked.select(
+        "doc_id", found["n_words"].alias("n_words"), found["n_hit"].alias("n_hit"), F.size(found["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(found["items"], ","), 256).alias("items_sha256"), (found["n_hit"] > 0).alias("contaminated"))

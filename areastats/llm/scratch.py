@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
+from functools import lru_cache
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from areastats.session import shared_dir
@@ -27,3 +30,21 @@ def rest(columns: list[str], taken: list[str]) -> str:
     while name.lower() in {c.lower() for c in columns}:
         name = "_" + name
     return name
+
+
+def write_file(folder: str, data: bytes) -> str:
+    """Write `data` to a new file in `folder`, which all executors reach; returns its path."""
+    store, place = fs.FileSystem.from_uri(folder)
+    store.create_dir(place, recursive=True)
+    name = uuid.uuid4().hex
+    with store.open_output_stream(f"{place}/{name}") as out:
+        out.write(data)
+    return f"{folder}/{name}"
+
+
+@lru_cache(maxsize=2)
+def read_object(path: str):
+    """What `write_file` stored of a pickled object. A worker keeps the last two, as tasks ask for the same ones again."""
+    store, place = fs.FileSystem.from_uri(path)
+    with store.open_input_file(place) as file:
+        return pickle.loads(file.read())
