@@ -8,7 +8,7 @@ here is against a size-checked broadcast and each output is one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats import schemas as S
@@ -141,3 +141,22 @@ def age_completeness(sex: DataFrame, land: DataFrame, ages: DataFrame,
     joined = areas.join(counted, ["area", *by], "left")
     n = F.coalesce(F.col("n_ages"), F.lit(0)).cast("bigint")
     return joined.select(*by, "area", n.alias("n_ages"), (n == len(S.AGES)).alias("complete"))
+
+
+def median_age(ages: DataFrame, xw: DataFrame, oldest: int = S.AGES[-1]) -> DataFrame:
+    """Residents and their median age per area: ``level, area, residents, median_age``.
+
+    ``xw`` holds (level, lad, area), of which blank areas are left out.  Residents of one age are spread
+    evenly over its year; if half of the residents lie on either side of a gap, its start is the median.
+    ``oldest`` stands for all ages from there on.  Repeated rows count once; rows without an age or
+    residents drop.
+    """
+    people = ages.distinct().where(F.col("age").isNotNull() & (F.col("val") >= 1))
+    by_age = roll_up(people, xw.where(F.col("area") != ""), "lad19cd", ["level", "age"], {"val": "val"})
+    area = Window.partitionBy("level", "area")
+    up_to = F.sum("val").over(area.orderBy("age"))
+    spread = by_age.select("*", up_to.alias("up_to"), F.sum("val").over(area).alias("residents"))
+    younger = F.col("up_to") - F.col("val")
+    middle = spread.where((2 * younger < F.col("residents")) & (F.col("residents") <= 2 * F.col("up_to")))
+    age = F.col("age") + (F.col("residents") / 2 - younger) / F.col("val")
+    return middle.select("level", "area", "residents", F.least(age, F.lit(float(oldest))).alias("median_age"))

@@ -255,6 +255,17 @@ def cases_dated_by_week(cases: DataFrame, calendar: DataFrame,
     return joined.select("lad", F.coalesce("WC", later).alias("WC"), "val").where(F.col("WC").isNotNull())
 
 
+def cases_by_week_label(district_cases: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Cases per district and week of the calendar: ``lad19_cd, week, district``.
+
+    A district without a case row in a week has no row for it.
+    """
+    spans = calendar.where(F.col("WC") <= F.col("WE")).select(F.col("Week").alias("week"), F.explode(F.sequence("WC", "WE")).alias("day"))
+    days, _ = bounded_broadcast(spans.distinct())
+    return district_cases.join(days, F.col("sp_date") == F.col("day")).groupBy(F.col("lad").alias("lad19_cd"), "week").agg(
+        F.sum("val").alias("district"))
+
+
 def cases_by_area_week(cases: DataFrame, calendar: DataFrame, xw: DataFrame,
                        area_type: str = S.DISTRICT_AREA_TYPE) -> DataFrame:
     """Cases of district rows summed into the calendar's weeks per area: ``level, area, week_start, cases``.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.operators import geography as geo
-from areastats.operators import ingest, monitoring, restated, value_check
+from areastats.operators import estimates, ingest, monitoring, nearby, outbreaks, restated, value_check
 from areastats.operators import population as pop
 from areastats.operators import revisions as rev
 from areastats.operators import surveillance as surv
@@ -212,6 +212,18 @@ def land_area_current_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         read_feed(spark, data_dir, S.SMALL_AREA_CASES, ["msoa11_cd", S.ENGLAND_DISTRICT]))
 
 
+def median_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median age of the residents of each area of the England levels."""
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, S.ENGLAND_EXPORT_LEVELS)
+    return pop.median_age(T.age_population(spark, data_dir), xw)
+
+
+def postcodes_within_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live postcodes within 10 km of each district's centre, whichever district they lie in."""
+    postcodes = T.raw_postcodes(spark, data_dir, ["pcd", "doterm", "oseast1m", "osnrth1m", S.POSTCODE_DISTRICT])
+    return nearby.postcodes_in_reach(postcodes, T.sex_population(spark, data_dir))
+
+
 # ---------------------------------------------------------------- deaths
 
 def deaths_occurrences_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,6 +288,11 @@ def deaths_matrix_postcode_map(spark: SparkSession, data_dir: str) -> DataFrame:
                            geo_map, S.POSTCODE_DISTRICT, S.POSTCODE_EXPORT_LEVELS)
 
 
+def deaths_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infection deaths to expect in the end for the latest weeks, by how the later release raised earlier ones."""
+    return estimates.deaths_nowcast(T.weekly_deaths(spark, data_dir), T.weekly_deaths(spark, data_dir, S.WEEKLY_DEATHS_UPDATE))
+
+
 # ---------------------------------------------------------------- cases
 
 def cases_by_district_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +334,40 @@ def small_area_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return surv.small_area_weekly_cases(raw, weeks)
 
 
+def _district_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cases per district, repeated feed rows counted once."""
+    return surv.cases_by_district_day(T.daily_cases(spark, data_dir).distinct())
+
+
+def withheld_cases_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely values of the small areas' withheld weeks, which agree with their district's cases."""
+    raw = T.raw_small_area_cases(spark, data_dir, ["msoa11_cd"]).distinct()
+    weeks = surv.small_area_weeks_long(raw, surv.small_area_week_columns(raw.columns), ["msoa11_cd", S.ENGLAND_DISTRICT])
+    shown = F.when(F.col("cases") >= 0, F.col("cases"))
+    small = weeks.select("msoa11_cd", S.ENGLAND_DISTRICT, F.format_string("Week %02d", "week").alias("week"), shown.alias("cases"))
+    return estimates.withheld_cases(small, surv.cases_by_week_label(_district_days(spark, data_dir), T.week_calendar(spark, data_dir)))
+
+
+def case_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, peak and end of every wave of cases in the areas of the England levels."""
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, S.ENGLAND_EXPORT_LEVELS)
+    return outbreaks.case_waves(_district_days(spark, data_dir), xw)
+
+
+def case_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts whose neighbourhood has unusually many cases for its residents, week by week."""
+    return outbreaks.case_hot_spots(_district_days(spark, data_dir), T.sex_population(spark, data_dir))
+
+
+def deaths_after_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely infection deaths follow the cases of up to eight weeks before, per area."""
+    calendar = T.week_calendar(spark, data_dir)
+    xw = geo.crosswalks(T.england_codes(spark, data_dir), S.ENGLAND_DISTRICT, S.ENGLAND_EXPORT_LEVELS)
+    return outbreaks.deaths_after_cases(
+        surv.cases_dated_by_week(T.daily_cases(spark, data_dir).distinct(), calendar),
+        outbreaks.deaths_by_week_start(T.weekly_deaths(spark, data_dir).distinct(), calendar), xw)
+
+
 # ---------------------------------------------------------------- rates
 
 def deaths_rate_per_100k(spark: SparkSession, data_dir: str,

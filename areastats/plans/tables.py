@@ -50,10 +50,10 @@ def raw_small_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, S.SMALL_AREA_CASES, S.ENGLAND_MAP_COLUMNS)
 
 
-def raw_small_area_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The small-area file's England codes and its weekly count columns."""
+def raw_small_area_cases(spark: SparkSession, data_dir: str, more: list[str] | None = None) -> DataFrame:
+    """The small-area file's England codes, ``more`` columns and its weekly count columns."""
     raw = read_feed(spark, data_dir, S.SMALL_AREA_CASES)
-    return raw.select(*S.ENGLAND_CODE_COLUMNS, *surveillance.small_area_week_columns(raw.columns))
+    return raw.select(*(more or []), *S.ENGLAND_CODE_COLUMNS, *surveillance.small_area_week_columns(raw.columns))
 
 
 def compact_map(spark: SparkSession, data_dir: str) -> DataFrame:
