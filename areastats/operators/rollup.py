@@ -70,10 +70,11 @@ def _measure(kept: DataFrame) -> tuple[int, int]:
 
 
 def forget_measurements(spark) -> None:
-    """Forget the dimension sizes measured in this application."""
+    """Forget the dimensions measured in this application and release them; other cached frames stay."""
     app = spark.sparkContext.applicationId
     for key in [k for k in _MEASURED if k[0] == app]:
-        del _MEASURED[key]
+        for frame, _, _ in _MEASURED.pop(key):
+            frame.unpersist()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None,

@@ -11,6 +11,7 @@ appends copies.
 
 from __future__ import annotations
 
+import re
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from areastats import schemas as S
 from areastats.operators import geography as geo
 from areastats.operators import surveillance as surv
 from areastats.plans import tables as T
-from areastats.sources.tables import register_views, run_concurrently, write_clustered, write_table
+from areastats.sources.tables import read_table, register_views, run_concurrently, write_clustered, write_table
 
 TABLES = ["lad_population_gender", "lad_population_age", "sam_lad", "weekly_deaths",
           "daily_cases", "spatial_map_sm"]
@@ -49,7 +50,7 @@ def store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFr
 
 def open_database(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Register the tables and views of the database stored in ``folder``; returns them by name."""
-    frames = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in TABLES + STORED_VIEWS}
+    frames = {name: read_table(spark, f"{folder.rstrip('/')}/{name}") for name in TABLES + STORED_VIEWS}
     frames["weekly_deaths_view"] = surv.deaths_dated(frames["weekly_deaths"], frames["week_key_view"])
     frames["daily_cases_view"] = surv.cases_by_district_day(frames["daily_cases"])
     frames["spatial_map_england_view2"] = geo.link_maps(frames["spatial_map_england_view"], frames["spatial_map_sm"])
@@ -101,28 +102,33 @@ def district_overview(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(DISTRICTS_SQL)
 
 
-def register_feed_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+# What each name of the database reads when it is built straight from the feeds.
+FEED_VIEWS = {
+    "lad_population_gender": T.sex_population,
+    "lad_population_age": T.age_population,
+    "sam_lad": T.land_area,
+    "weekly_deaths": T.weekly_deaths,
+    "daily_cases": T.daily_cases,
+    "spatial_map_sm": T.compact_map,
+    "week_key_view": T.week_calendar,
+    "spatial_map_england_view": T.england_map,
+    "weekly_deaths_view": lambda spark, data_dir: surv.deaths_dated(T.weekly_deaths(spark, data_dir), T.week_calendar(spark, data_dir)),
+    "daily_cases_view": lambda spark, data_dir: surv.cases_by_district_day(T.daily_cases(spark, data_dir)),
+    "spatial_map_england_view2": lambda spark, data_dir: geo.link_maps(
+        T.england_map(spark, data_dir), T.raw_postcodes(spark, data_dir, [S.POSTCODE_DISTRICT])),
+}
+
+
+def register_feed_views(spark: SparkSession, data_dir: str, statement: str | None = None) -> dict[str, DataFrame]:
     """Register the cleaned tables and views lazily, without writing anything.
 
-    For ad-hoc SQL over the feeds; every name reads the raw feeds afresh.
+    For ad-hoc SQL over the feeds; every name reads the raw feeds afresh.  With a ``statement`` only the
+    names that occur in it are registered, so no other feed is touched.
     """
-    tables = {
-        "lad_population_gender": T.sex_population(spark, data_dir),
-        "lad_population_age": T.age_population(spark, data_dir),
-        "sam_lad": T.land_area(spark, data_dir),
-        "weekly_deaths": T.weekly_deaths(spark, data_dir),
-        "daily_cases": T.daily_cases(spark, data_dir),
-        "spatial_map_sm": T.compact_map(spark, data_dir),
-        "week_key_view": T.week_calendar(spark, data_dir),
-        "spatial_map_england_view": T.england_map(spark, data_dir),
-    }
-    tables["weekly_deaths_view"] = surv.deaths_dated(tables["weekly_deaths"], tables["week_key_view"])
-    tables["daily_cases_view"] = surv.cases_by_district_day(tables["daily_cases"])
-    tables["spatial_map_england_view2"] = geo.link_maps(
-        tables["spatial_map_england_view"], T.raw_postcodes(spark, data_dir, [S.POSTCODE_DISTRICT])
-    )
-    register_views(spark, tables)
-    return tables
+    words = set(re.findall(r"\w+", statement.lower())) if statement else set(FEED_VIEWS)
+    views = {name: build(spark, data_dir) for name, build in FEED_VIEWS.items() if name in words}
+    register_views(spark, views)
+    return views
 
 
 # Health-authority total of single-year ages in a band, with bound parameters.
@@ -137,5 +143,5 @@ GROUP BY m.hlthau
 
 def sql_over_views(spark: SparkSession, data_dir: str, lo: int = 0, hi: int = 10) -> DataFrame:
     """Ad-hoc parameterised SQL over the database names: the age-band population."""
-    register_feed_views(spark, data_dir)
+    register_feed_views(spark, data_dir, AGE_BAND_SQL)
     return spark.sql(AGE_BAND_SQL, args={"lo": lo, "hi": hi})

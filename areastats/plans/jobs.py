@@ -9,17 +9,19 @@ Each returns what it wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from areastats import schemas as S
 from areastats.operators import geography as geo
+from areastats.operators import nearby, suppression
 from areastats.operators import surveillance as surv
 from areastats.operators.rollup import bounded_broadcast
-from areastats.plans import database, export, revisions, storage
+from areastats.plans import database, export, matrices, revisions, storage
 from areastats.plans import queries as Q
 from areastats.plans import tables as T
 from areastats.session import job_dir
 from areastats.sources.delimited import file_exists, is_folder
-from areastats.sources.feeds import feed_path
+from areastats.sources.feeds import feed_files, read_feed
 from areastats.sources.tables import run_concurrently, write_table
 from areastats.streaming import rollups
 
@@ -105,6 +107,38 @@ def deaths_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.merge_release(spark, data_dir, job_dir(spark, "deaths_merge", data_dir))
 
 
+def matrix_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the death matrices, merge the later release and rewrite the weeks that it changes."""
+    folder = job_dir(spark, "matrix_refresh", data_dir)
+    matrices.store(Q.deaths_matrix(spark, data_dir), f"{folder}/deaths_matrices")
+    merged = revisions.merge_release(spark, data_dir, folder)
+    return matrices.refresh(spark, f"{folder}/deaths_matrices", merged, T.weekly_deaths(spark, data_dir, S.WEEKLY_DEATHS_UPDATE),
+                            T.week_calendar(spark, data_dir), T.england_codes(spark, data_dir))
+
+
+def deaths_as_published(spark: SparkSession, data_dir: str, releases: list[DataFrame]) -> DataFrame:
+    """Keep a history of deaths releases and show weekly infection deaths as they stood at each."""
+    return revisions.deaths_as_published(spark, releases, job_dir(spark, "deaths_history", data_dir))
+
+
+def attach_areas_by_postcode(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
+    """Store ``records`` with the areas of their ``postcode``, and those whose postcode isn't known once more apart."""
+    folder = job_dir(spark, "records_with_areas", data_dir)
+    postcodes = T.raw_postcodes(spark, data_dir, ["pcd", *nearby.POSTCODE_AREAS])
+    placed = write_table(nearby.attach_areas(records, postcodes), f"{folder}/records")
+    write_table(placed.where(F.col(S.POSTCODE_DISTRICT).isNull()).select(*records.columns), f"{folder}/unknown_postcodes")
+    return placed
+
+
+def small_count_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the weekly deaths by place to hide, and write the table to publish with these left empty."""
+    folder = job_dir(spark, "suppressed_deaths", data_dir)
+    judged = write_table(suppression.suppress_small_deaths(T.weekly_deaths(spark, data_dir)), f"{folder}/judged")
+    shown = F.when(~F.col("hidden"), F.col("deaths")).alias("deaths")
+    write_table(judged.select("admin_geography", "calendar_years", "week", "place_of_death", shown), f"{folder}/publishable")
+    return judged
+
+
 def deaths_matrix_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The death matrices of the England levels over the merged deaths table; rewrites their nine files."""
     merged = revisions.merge_release(spark, data_dir,
@@ -119,10 +153,11 @@ def deaths_matrix_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrices
 
 
-def _feed_files(spark: SparkSession, data_dir: str, feed: str) -> tuple[str, str | None]:
-    """Where a stream finds a feed: its own folder of part files, or the data folder and its file's name."""
-    path = feed_path(data_dir, feed)
-    return (path, None) if is_folder(spark, path) else (data_dir, path.rsplit("/", 1)[1])
+def _feed_source(spark: SparkSession, data_dir: str, feed: str) -> tuple[str, dict]:
+    """Where a stream finds a feed, and how it is read: its own folder of files, or the data folder and its file's name."""
+    path, kind = feed_files(spark, data_dir, feed)
+    options = {"csv_columns": read_feed(spark, data_dir, feed).columns if kind == "csv" else None}
+    return (path, options) if is_folder(spark, path) else (data_dir, options | {"file_glob": path.rsplit("/", 1)[1]})
 
 
 def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -135,8 +170,8 @@ def cases_stream_district_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cases stream over the feed folder until it is caught up; return its table."""
     root = job_dir(spark, "cases_stream", data_dir)
     table = f"{root}/daily_cases_view"
-    source, name = _feed_files(spark, data_dir, S.DAILY_CASES)
-    rollups.cases_by_district_day_stream(spark, source, table, f"{root}/checkpoint", file_glob=name)
+    source, options = _feed_source(spark, data_dir, S.DAILY_CASES)
+    rollups.cases_by_district_day_stream(spark, source, table, f"{root}/checkpoint", **options)
     return _table_or_empty(spark, table, "lad string, sp_date date, val bigint")
 
 
@@ -147,9 +182,9 @@ def deaths_stream_area_week(spark: SparkSession, data_dir: str) -> DataFrame:
     xw = write_table(T.postcode_crosswalk(spark, data_dir, Q.HEALTH_AUTHORITY), xw_path)
     _, small = bounded_broadcast(xw)
     table = f"{root}/deaths_by_area_week"
-    source, name = _feed_files(spark, data_dir, S.WEEKLY_DEATHS)
+    source, options = _feed_source(spark, data_dir, S.WEEKLY_DEATHS)
     rollups.deaths_by_area_week_stream(spark, source, xw_path, table, f"{root}/checkpoint",
-                                       file_glob=name, broadcast_crosswalk=small)
+                                       broadcast_crosswalk=small, **options)
     out = _table_or_empty(spark, table, "area string, week string, val bigint")
     return out.withColumnRenamed("area", "hlthau")
 

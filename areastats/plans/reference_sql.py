@@ -26,10 +26,14 @@ def _read(name: str) -> str:
     return resources.files("areastats.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
+def with_cleaned_feeds(body: str) -> str:
+    """A DuckDB statement of which ``body`` is the end: the shared cleaning steps come first."""
+    return f"WITH\n{_read(PRELUDE)}\n{body}"
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement for one job: shared cleaning steps, then its SELECT."""
-    body = _read(SAME_AS.get(name, name))
-    return f"WITH\n{_read(PRELUDE)}\n{body}"
+    return with_cleaned_feeds(_read(SAME_AS.get(name, name)))
 
 
 def statement_names() -> list[str]:

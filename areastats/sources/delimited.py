@@ -40,13 +40,20 @@ def load_csv_by_position(spark: SparkSession, path: str, names: list[str],
                           nullValue=NULL_TOKEN, emptyValue="", mode="PERMISSIVE")
 
 
-def load_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
+# Whether fields may hold line breaks.  If not, set this to false, and several tasks read one file.
+LINE_BREAKS_CONF = "areastats.csv.lineBreaks"
+
+
+def load_csv_with_header(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
     """Comma-separated text with column names from its header line, every column text.
 
-    An empty field reads as ''.  Fields may hold line breaks, so a file is read by one task:
-    keep a large feed in several files, each with the header line.
+    An empty field reads as ''.  Where fields may hold ``line_breaks`` (by default as the session's
+    ``areastats.csv.lineBreaks`` says, or true), one task reads a whole file: keep a large feed in
+    several files then, each with the header line.
     """
-    df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
+    if line_breaks is None:
+        line_breaks = spark.conf.get(LINE_BREAKS_CONF, "true") == "true"
+    df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=line_breaks)
     return df.fillna("")
 
 
@@ -118,20 +125,38 @@ def _publish(spark: SparkSession, staging: str, path: str) -> None:
     parts = [s.getPath() for s in fs.listStatus(hstaging) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    target = jvm.org.apache.hadoop.fs.Path(path)
+    _replace_file(spark, parts[0], path)
+    fs.delete(hstaging, True)
+
+
+def _replace_file(spark: SparkSession, source, path: str) -> None:
+    """Rename the file ``source`` over ``path`` in one step."""
+    _, target, jvm, conf = _fs_and_path(spark, path)
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = overwrite
-    context.rename(parts[0], target, options)
-    fs.delete(hstaging, True)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(source, target, options)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file; readers find the whole old text or the whole new one."""
+    fs, staging, _, _ = _fs_and_path(spark, f"{path}.staging-{uuid.uuid4().hex}")
+    out = fs.create(staging)
+    out.write(bytearray(text.encode()))
+    out.close()
+    _replace_file(spark, staging, path)
 
 
-def rename(spark: SparkSession, path: str, target: str) -> None:
-    """Rename a file or folder; fails where ``target`` exists."""
-    fs, source, jvm, _ = _fs_and_path(spark, path)
-    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(target)):
-        raise OSError(f"{path} can't be renamed to {target}")
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that ``write_note`` left at ``path``, or None."""
+    fs, hpath, jvm, _ = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    file = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    finally:
+        file.close()
 
 
 def file_exists(spark: SparkSession, path: str) -> bool:
@@ -159,9 +184,10 @@ __all__ = [
     "load_csv_by_position",
     "load_csv_with_header",
     "read_csv_export",
-    "rename",
+    "read_note",
     "text_schema",
     "write_csv",
     "write_matrix_tsv",
+    "write_note",
     "write_single_tsv",
 ]

@@ -7,7 +7,7 @@ pruning keeps scans of the wide postcode directory narrow.
 
 A feed's schema is read once and kept until its files change: every read asks
 the file system for their last change, number and size, and starts afresh
-with all that was cached when these differ.
+with all that the library keeps when these differ.
 """
 
 from __future__ import annotations
@@ -28,14 +28,17 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def feed_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Path and format of a feed: ``<feed>.parquet``, or ``<feed>.csv`` where only that exists."""
+    path, text = feed_path(data_dir, name), f"{data_dir.rstrip('/')}/{name}.csv"
+    return (text, "csv") if not file_exists(spark, path) and file_exists(spark, text) else (path, "parquet")
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str,
               columns: list[str] | None = None) -> DataFrame:
     """One raw feed as a DataFrame, optionally narrowed to ``columns``."""
-    path, read = feed_path(data_dir, name), spark.read.parquet
-    if not file_exists(spark, path):
-        text = f"{data_dir.rstrip('/')}/{name}.csv"
-        if file_exists(spark, text):
-            path, read = text, partial(load_csv_with_header, spark)
+    path, kind = feed_files(spark, data_dir, name)
+    read = partial(load_csv_with_header, spark) if kind == "csv" else spark.read.parquet
     key = (spark.sparkContext.applicationId, path)
     state = files_state(spark, key[1])
     with _LOCK:
@@ -43,16 +46,15 @@ def read_feed(spark: SparkSession, data_dir: str, name: str,
         if known != state:
             if known:
                 forget_measurements(spark)
-                spark.catalog.clearCache()
             df = read(path)
             _FEEDS[key] = (state, df)
     return df.select(*columns) if columns else df
 
 
 def refresh_feeds(spark: SparkSession) -> None:
-    """Forget the feeds read in this application and the data cached from them."""
+    """Forget the feeds read in this application and the dimensions kept from them."""
     app = spark.sparkContext.applicationId
     with _LOCK:
         for key in [k for k in _FEEDS if k[0] == app]:
             del _FEEDS[key]
-    spark.catalog.clearCache()
+    forget_measurements(spark)

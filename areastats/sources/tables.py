@@ -8,6 +8,8 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areastats.sources.delimited import file_exists, read_note, write_note
+
 T = TypeVar("T")
 
 
@@ -22,8 +24,37 @@ def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None)
     """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
+    spark = df.sparkSession
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if current_version(spark, path) != path:
+        write_note(spark, f"{path}.current", path.rsplit("/", 1)[1])
+    return spark.read.parquet(path)
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table ``path`` now: ``path`` itself, or the one that ``<path>.current`` names."""
+    name = read_note(spark, f"{path}.current")
+    return f"{path.rsplit('/', 1)[0]}/{name}" if name else path
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` in its current version."""
+    return spark.read.parquet(current_version(spark, path))
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df``, which may read the table itself, as the next version of the table at ``path``.
+
+    Two folders take turns, ``path`` and ``<path>.other``.  The new version is written whole to the one
+    not in use, and then the small file ``<path>.current`` is replaced in one step.  So ``read_table``
+    finds a whole table at any moment, and one earlier version stays.
+    """
+    spark = df.sparkSession
+    target = path if current_version(spark, path) != path or not file_exists(spark, path) else f"{path}.other"
+    df.write.mode("overwrite").parquet(target)
+    spark.catalog.refreshByPath(target)
+    write_note(spark, f"{path}.current", target.rsplit("/", 1)[1])
+    return spark.read.parquet(target)
 
 
 def write_clustered(df: DataFrame, key: str, path: str, tiebreak: list[str] | None = None,

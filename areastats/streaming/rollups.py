@@ -1,6 +1,6 @@
 """Roll-ups kept up to date as feed files arrive.
 
-Each job reads a folder of Parquet feed files as a stream, cleans rows with
+Each job reads a folder of feed files, Parquet or CSV, as a stream, cleans rows with
 the same expressions as the batch loads, and keeps running sums in Spark's
 checkpointed state store.  No watermark is set: a row may arrive any time
 after its day or week and still updates that day's or week's total, and
@@ -26,13 +26,20 @@ from areastats.sources.tables import write_table
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, columns: list[str],
-                     file_glob: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the text columns of the Parquet files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(text_schema(columns))
+                     file_glob: str | None = None, max_files_per_batch: int | None = None,
+                     csv_columns: list[str] | None = None) -> DataFrame:
+    """A stream of the text columns of the files arriving in ``source_dir``.
+
+    The files are Parquet tables or, with ``csv_columns``, comma-separated text with a header line, whose
+    columns these are in the files' order.
+    """
+    reader = spark.readStream.schema(text_schema(csv_columns or columns))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if csv_columns:
+        return reader.csv(source_dir, header=True, escape='"', multiLine=True).fillna("").select(*columns)
     return reader.parquet(source_dir)
 
 
@@ -51,7 +58,8 @@ def _run(totals: DataFrame, on_batch, checkpoint: str, once: bool):
 
 def cases_by_district_day_stream(spark: SparkSession, source_dir: str, table_path: str,
                                  checkpoint: str, file_glob: str | None = None,
-                                 once: bool = True, max_files_per_batch: int | None = None):
+                                 once: bool = True, max_files_per_batch: int | None = None,
+                                 csv_columns: list[str] | None = None):
     """Keep daily cases per district in ``table_path`` as case files arrive.
 
     Columns ``lad, sp_date, val``: the three bands added per district-level
@@ -59,7 +67,7 @@ def cases_by_district_day_stream(spark: SparkSession, source_dir: str, table_pat
     ``once`` the stream processes what is there and stops; otherwise the
     running query is returned.
     """
-    raw = read_feed_stream(spark, source_dir, S.CASES_RAW_COLUMNS, file_glob, max_files_per_batch)
+    raw = read_feed_stream(spark, source_dir, S.CASES_RAW_COLUMNS, file_glob, max_files_per_batch, csv_columns)
     cases = ingest.clean_daily_cases(raw).where(F.col("areaType") == S.DISTRICT_AREA_TYPE)
     totals = cases.groupBy(F.col("areaCode").alias("lad"), "sp_date").agg(
         F.sum(sum_of_bands("unassigned", "age60_plus", "age0_59")).alias("val")
@@ -75,7 +83,7 @@ def deaths_by_area_week_stream(spark: SparkSession, source_dir: str, crosswalk_p
                                table_path: str, checkpoint: str, cause: str = S.COVID,
                                file_glob: str | None = None, once: bool = True,
                                max_files_per_batch: int | None = None,
-                               broadcast_crosswalk: bool = False):
+                               broadcast_crosswalk: bool = False, csv_columns: list[str] | None = None):
     """Keep deaths of one cause per area and week label in ``table_path`` as files arrive.
 
     The stream keeps sums per district and week label; each micro-batch joins
@@ -85,7 +93,7 @@ def deaths_by_area_week_stream(spark: SparkSession, source_dir: str, crosswalk_p
     ``broadcast_crosswalk`` ships the crosswalk to every task; set it only
     when its size has been checked.
     """
-    raw = read_feed_stream(spark, source_dir, S.DEATHS_COLUMNS, file_glob, max_files_per_batch)
+    raw = read_feed_stream(spark, source_dir, S.DEATHS_COLUMNS, file_glob, max_files_per_batch, csv_columns)
     deaths = ingest.clean_weekly_deaths(raw).where(F.col("cause_of_death") == cause)
     totals = deaths.groupBy("admin_geography", "week").agg(F.sum("v4_0").alias("val"))
 

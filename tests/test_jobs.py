@@ -19,12 +19,21 @@ from areastats import schemas as S
 from areastats.functions import day_first_date, decimal_number, iso_date, whole_number
 from areastats.operators import surveillance as surv
 from areastats.operators.rollup import bounded_broadcast
-from areastats.plans import export, revisions, storage
+from areastats.plans import database, export, revisions, storage
 from areastats.plans import jobs as J
 from areastats.plans import queries as Q
 from areastats.plans import tables as T
 from areastats.session import job_dir
-from areastats.sources.delimited import read_csv_export, write_csv, write_matrix_tsv, write_single_tsv
+from areastats.sources import tables
+from areastats.sources.delimited import (
+    LINE_BREAKS_CONF,
+    load_csv_with_header,
+    read_csv_export,
+    write_csv,
+    write_matrix_tsv,
+    write_single_tsv,
+)
+from areastats.sources.feeds import read_feed
 from small_feeds import write_small_feeds
 
 
@@ -138,30 +147,56 @@ def test_merge_in_place_is_idempotent(spark, sf_tiny):
     assert quarantine.select(*S.DEATHS_KEY).distinct().count() == conflicts.count()
 
 
-def test_stopped_merge_leaves_the_table_whole(spark, sf_tiny, monkeypatch):
+@pytest.mark.parametrize("merges_before", [0, 1, 2])
+@pytest.mark.parametrize("step", ["write_note", "refreshed"])
+def test_stopped_merge_leaves_the_table_whole(spark, sf_tiny, monkeypatch, step, merges_before):
     out = tempfile.mkdtemp(prefix="areastats-merge-")
     table = os.path.join(out, "weekly_deaths")
     before = T.weekly_deaths(spark, sf_tiny)
     before.write.parquet(table)
+    update = T.weekly_deaths(spark, sf_tiny, S.WEEKLY_DEATHS_UPDATE)
+    for _ in range(merges_before):
+        revisions.apply_deaths_update(spark, table, update, f"{out}/q")
+    whole = tables.read_table(spark, table).count()
+    assert whole == (revisions.rev.merge_update(before, update)[0].count() if merges_before else before.count())
 
     def stop(*_):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(revisions, "rename", stop)
+    # Stopped once the new version is written, before or at the step that names it.
+    if step == "write_note":
+        monkeypatch.setattr(tables, "write_note", stop)
+    else:
+        monkeypatch.setattr(type(spark.catalog), "refreshByPath", stop)
     with pytest.raises(KeyboardInterrupt):
-        revisions.apply_deaths_update(spark, table, T.weekly_deaths(spark, sf_tiny, S.WEEKLY_DEATHS_UPDATE), f"{out}/q")
-    assert spark.read.parquet(table).count() == before.count()
+        revisions.apply_deaths_update(spark, table, update, f"{out}/q")
+    assert tables.read_table(spark, table).count() == whole
+
+
+def test_reruns_leave_one_earlier_version(spark, small):
+    out = tempfile.mkdtemp(prefix="areastats-merge-")
+    for _ in range(3):
+        merged = revisions.merge_release(spark, small, out)
+        again = revisions.apply_deaths_update(spark, f"{out}/weekly_deaths", merged.limit(0), f"{out}/weekly_deaths_quarantine")
+        assert again.count() == 8
+    folders = sorted(f for f in os.listdir(out) if os.path.isdir(os.path.join(out, f)))
+    assert folders == ["weekly_deaths", "weekly_deaths.other", "weekly_deaths_quarantine"]
+    # A table that is built anew counts from then on, also after merges.
+    tables.write_table(merged.limit(1), f"{out}/weekly_deaths.built")
+    tables.replace_table(merged, f"{out}/weekly_deaths.built")
+    assert tables.write_table(merged.limit(2), f"{out}/weekly_deaths.built").count() == 2
+    assert tables.read_table(spark, f"{out}/weekly_deaths.built").count() == 2
 
 
 # ---------------------------------------------------------------- stored steps
 
 def test_steps_store_tables_views_and_files(spark, small):
-    database = job_dir(spark, "database", small)
+    folder = job_dir(spark, "database", small)
     for job, table in {J.ingest_population_by_sex: "lad_population_gender", J.ingest_population_by_age: "lad_population_age",
                        J.ingest_land_area: "sam_lad", J.ingest_weekly_deaths: "weekly_deaths",
                        J.ingest_daily_cases: "daily_cases", J.ingest_postcode_directory: "spatial_map_sm"}.items():
         n = job(spark, small).count()
-        assert job(spark, small).count() == spark.read.parquet(f"{database}/{table}").count() == n > 0
+        assert job(spark, small).count() == spark.read.parquet(f"{folder}/{table}").count() == n > 0
     for job, view in {Q.ingest_week_calendar: "week_key_view", Q.england_geo_map: "spatial_map_england_view",
                       Q.geo_link_maps: "spatial_map_england_view2", Q.deaths_occurrences_dated: "weekly_deaths_view",
                       Q.cases_by_district_day: "daily_cases_view"}.items():
@@ -321,6 +356,42 @@ def test_broadcast_needs_both_bounds(spark):
     assert bounded_broadcast(dim, max_bytes=3 * (100 + 8 + 16))[1]
 
 
+def test_lines_without_breaks_in_fields_are_read_by_several_tasks(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="areastats-csv-"), f"{S.DAILY_CASES}.csv")
+    with open(path, "w") as f:
+        f.write("areaCode,date\n" + "".join(f"A{i},2020-03-01\n" for i in range(60_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        whole, split = load_csv_with_header(spark, path), load_csv_with_header(spark, path, line_breaks=False)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.distinct().count() == whole.count() == 60_000
+        spark.conf.set(LINE_BREAKS_CONF, "false")
+        assert load_csv_with_header(spark, path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset(LINE_BREAKS_CONF)
+
+
+def test_statement_touches_only_the_tables_it_names(spark, small):
+    names = database.register_feed_views(spark, small, "SELECT * FROM Lad_Population_Age a JOIN week_key_view USING (x)")
+    assert set(names) == {"lad_population_age", "week_key_view"}
+    assert set(database.register_feed_views(spark, small)) == set(database.TABLES + database.VIEWS)
+
+
+def test_own_cached_frames_survive_a_changed_feed(spark):
+    folder = tempfile.mkdtemp(prefix="areastats-cache-")
+    write = lambda n: spark.range(n).selectExpr("'a' AS Week", "'01/02/2020' AS WC", "'01/02/2020' AS WE").write.mode("overwrite").parquet(
+        f"{folder}/{S.WEEK_KEY}.parquet")
+    write(1)
+    own = spark.range(10).cache()
+    assert own.count() == 10 and read_feed(spark, folder, S.WEEK_KEY).count() == 1
+    kept, _ = bounded_broadcast(read_feed(spark, folder, S.WEEK_KEY))
+    write(2)
+    assert read_feed(spark, folder, S.WEEK_KEY).count() == 2
+    assert own.storageLevel.useMemory and not kept.storageLevel.useMemory
+    own.unpersist()
+
+
 def test_replaced_feed_is_read_again(spark):
     folder = tempfile.mkdtemp(prefix="areastats-refresh-")
     path = os.path.join(folder, f"{S.LAND_AREA}.parquet")

@@ -79,3 +79,18 @@ def test_streams_read_feeds_stored_as_folders(spark, sf_tiny):
             Q.cases_by_district_day(spark, sf_tiny), ["lad", "sp_date", "val"])
         assert _sorted(J.deaths_stream_area_week(spark, folder), ["hlthau", "week", "val"]) == _sorted(
             Q.deaths_by_area_week(spark, sf_tiny), ["hlthau", "week", "val"])
+
+
+def test_streams_read_csv_feeds_and_go_on_after_a_restart(spark, sf_tiny):
+    folder = tempfile.mkdtemp(prefix="csv-feeds-")
+    write = lambda feed, mode, part: read_feed(spark, sf_tiny, feed).where(part).repartition(2).write.mode(mode).csv(
+        os.path.join(folder, f"{feed}.csv"), header=True, escape='"', nullValue="", emptyValue="")
+    write(S.POSTCODE_DIRECTORY, "error", "true")
+    for mode, rows in (("error", "{} % 3 = 0"), ("append", "{} % 3 != 0")):
+        write(S.DAILY_CASES, mode, rows.format("hash(areaCode, date)"))
+        write(S.WEEKLY_DEATHS, mode, rows.format("hash(admin_geography, week)"))
+        cases, deaths = J.cases_stream_district_day(spark, folder), J.deaths_stream_area_week(spark, folder)
+        assert cases.count() > 0 and deaths.count() > 0
+        assert _sorted(cases, ["lad", "sp_date", "val"]) == _sorted(Q.cases_by_district_day(spark, folder), ["lad", "sp_date", "val"])
+        assert _sorted(deaths, ["hlthau", "week", "val"]) == _sorted(Q.deaths_by_area_week(spark, folder), ["hlthau", "week", "val"])
+    assert _sorted(cases, ["lad", "sp_date", "val"]) == _sorted(Q.cases_by_district_day(spark, sf_tiny), ["lad", "sp_date", "val"])
