@@ -25,15 +25,24 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-# Notices by which authors state a license, in the words that its publishers recommend.
-TEMPLATES = {
-    "apache": "Licensed under the Apache License, Version 2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "mit": "Released under the MIT License",
-    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
-}
+# Notices by which authors state a license, in the words that its publishers recommend: label, text, and
+# words that must stand in a match. Short notices need the license's own name, as the rest of them fits any license.
+NOTICES = [
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
+               "with the License. You may obtain a copy of the License at", "apache"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "commons attribution"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+     "gnu general"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies.", "fee"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the Software), to deal in the Software without restriction, including without limitation the rights "
+            "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla"),
+]
 CONTAINMENT = 0.8
 # A block spans so many times the words of its template.
 BLOCK_SPAN = 1.5
@@ -47,12 +56,13 @@ NOT_ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 2
 
 @dataclass
 class Template:
-    """Distinct word hashes of a notice, rarest first, and how many of them a block must hold."""
+    """Distinct word hashes of a notice, rarest first, how many of them a block must hold, and which ones in any case."""
 
     label: str
     words: np.ndarray
     needed: int
     span: int
+    named: np.ndarray
 
     @property
     def prefix(self) -> np.ndarray:
@@ -60,26 +70,28 @@ class Template:
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
+                  phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str, str]] = NOTICES,
                   threshold: float = CONTAINMENT) -> DataFrame:
-    """Find license phrases and blocks that hold at least `threshold` of a template's distinct words.
+    """Find license phrases and blocks that hold at least `threshold` of a notice's distinct words.
+
+    `notices` are templates: a label, a text, and words of it that a block must hold in any case.
 
     Returns a row per document: `doc_id`, `n_words`, `n_base` (places of phrases), `first_word` and
     `last_word` (smallest and largest start of one, or null), `base_labels` (of phrases), `labels`
-    (of phrases and templates), both distinct, sorted and comma-joined, and `score` (largest
+    (of phrases and notices), both distinct, sorted and comma-joined, and `score` (largest
     containment of a matching block, 1 for a phrase, else 0).
 
     Word order counts in phrases only. A null or empty text has no words and no labels. Repeated rows
     are scanned each time; a null id stays null. Other columns play no part."""
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    counts = template_word_counts(rows, templates)
-    ready = [_template(label, text, counts, threshold) for label, text in sorted(templates.items())]
+    counts = template_word_counts(rows, [text for _, text, _ in notices])
+    ready = [_template(*notice, counts, threshold) for notice in notices]
     return rows.mapInArrow(_scanner({_words(p): label for p, label in phrases.items()}, ready), SCHEMA)
 
 
-def template_word_counts(rows: DataFrame, templates: dict[str, str]) -> dict[int, int]:
+def template_word_counts(rows: DataFrame, templates: list[str]) -> dict[int, int]:
     """How often each template word occurs in all texts: as many counts as the templates have words."""
-    wanted = np.unique([w for t in templates.values() for w in _words(t)]).astype(np.uint64)
+    wanted = np.unique([w for t in templates for w in _words(t)]).astype(np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(wanted), np.int64)
@@ -104,11 +116,11 @@ def _words(text: str) -> tuple[int, ...]:
     return tuple(hash_words(data, np.array([0, len(data)]), NOT_ALPHANUMERIC).hashes.tolist())
 
 
-def _template(label: str, text: str, counts: dict[int, int], threshold: float) -> Template:
+def _template(label: str, text: str, named: str, counts: dict[int, int], threshold: float) -> Template:
     words = _words(text)
     rare_first = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
     needed = int(np.ceil(threshold * len(rare_first) - 1e-9))
-    return Template(label, np.array(rare_first, np.uint64), needed, int(BLOCK_SPAN * len(words)))
+    return Template(label, np.array(rare_first, np.uint64), needed, int(BLOCK_SPAN * len(words)), np.array(_words(named), np.uint64))
 
 
 def _scanner(phrases: dict[tuple[int, ...], str], templates: list[Template]):
@@ -152,6 +164,7 @@ def matches(words: np.ndarray, bounds: np.ndarray, template: Template) -> Iterat
     A block starts at a word of the template and spans `template.span` words at most. Blocks that start
     no later than one anchor are done with it, so the next anchor only looks at later starts."""
     own = np.sort(template.words)
+    named = set(np.searchsorted(own, template.named).tolist())
     anchors = np.flatnonzero(np.isin(words, template.prefix))
     if not len(anchors):
         return
@@ -169,8 +182,8 @@ def matches(words: np.ndarray, bounds: np.ndarray, template: Template) -> Iterat
             if len(at) - k < template.needed:
                 break
             inside = at[k : np.searchsorted(at, start + template.span)]
-            if len(inside) >= template.needed:
-                best[doc] = max(best.get(doc, 0), len(set(which[inside].tolist())))
+            if len(inside) >= template.needed and named <= (held := set(which[inside].tolist())):
+                best[doc] = max(best.get(doc, 0), len(held))
         reached = anchor + 1
     for doc, n in best.items():
         if n >= template.needed:

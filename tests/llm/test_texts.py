@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -12,7 +13,7 @@ import corpus_pipeline
 from areastats.llm import fingerprints as fp
 from areastats.llm.language_id import UNKNOWN, held_out, identify_languages, train_language_model
 from areastats.llm.language_model import score_texts
-from areastats.llm.license_scan import PHRASES, scan_licenses
+from areastats.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from areastats.llm.mixing import OTHERS, leaf_budgets, mix_sources, share_out
 from areastats.llm.quality_rules import keep_good_documents, quality_rules
 from areastats.llm.queries import mixture
@@ -90,6 +91,40 @@ def test_license_phrases_and_notices(spark, docs, none):
     assert scan_licenses(none).count() == 0 and len(PHRASES) == 3
 
 
+def test_notices_need_their_own_license_name(spark):
+    texts = ["Released under the Apache License", "Licensed under the Eclipse License, Version 2.0", f"{prose(1, 30)} {NOTICES[7][1]}, subject to",
+             NOTICES[5][1].upper(), "licensed under the apache license version 2"]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == ["", "", "mit", "isc", "apache"]
+
+
+def test_notices_match_a_search_of_every_block(spark):
+    words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    draw = random.Random(2)
+    texts = []
+    for i in range(300):
+        # Made-up texts: a notice that lost some words, gained others, or was shuffled, between other words.
+        own = words.findall(NOTICES[i % len(NOTICES)][1].lower())
+        own = [w for w in own if draw.random() > i % 4 / 10]
+        own = [x for w in own for x in ([w, prose(i, 1)] if draw.random() < 0.2 * (i % 3) else [w])]
+        texts.append(" ".join([prose(i, 9), *(draw.sample(own, len(own)) if i % 5 == 0 else own), prose(i + 1, 9)]))
+
+    def plain(text: str) -> str:
+        own, labels = words.findall(text.lower()), {label for phrase, label in PHRASES.items() if f" {phrase} " in f" {text.lower()} "}
+        for label, notice, named in NOTICES:
+            wanted, named = words.findall(notice.lower()), set(words.findall(named))
+            for start in range(len(own)):
+                held = set(own[start : start + int(1.5 * len(wanted))]) & set(wanted)
+                if len(held) >= 0.8 * len(set(wanted)) and named <= held:
+                    labels.add(label)
+        return ",".join(sorted(labels))
+
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    got = {r.doc_id: r.labels for r in found.collect()}
+    assert got == {i: plain(t) for i, t in enumerate(texts)}
+    assert 60 < sum(not labels for labels in got.values()) < 240
+
+
 def test_fingerprints_estimate_and_merge(docs, texts, none):
     made = {r.text: r.f for r in fp.add_fingerprints(docs, {"f": "text"}).collect()}
     base, close, far = texts[20][1], texts[22][1], texts[5][1]
