@@ -18,7 +18,8 @@ from areastats.llm.token_files import read_token_files, write_token_files
 from areastats.llm.tokens import default_tokenizer
 
 # Target shares of the training mixture: text form first, then language; sources share alike.
-FORM_WEIGHTS = {"prose": 0.9, "table": 0.1}
+# Every form keeps the share it has, so that none is repeated for being rare.
+FORM_WEIGHTS = {OTHERS: 1}
 # All other languages together, and texts without one, have a share of their own.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2, OTHERS: 0.1}
 
