@@ -1,10 +1,14 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 A word's probability is that of its class after the words before it, times its share of the class.
-The class follows from a softmax over hashed features: the last word, the classes of the last two
-words, and those of the two before them (a skip). Frequent words are classes of their own; all others are classed by their
-ending. Shares are counts over all training documents, and every probability of a text is proper: each
-class keeps room for one unseen word.
+The class follows from a softmax over three hashed features: the last word, the classes of the last two
+words, and those of the two before them (a skip). Frequent words are classes of their own; all others are
+classed by their ending. Shares are counts over all training documents, and every probability of a text
+is proper: each class keeps room for one unseen word.
+
+A feature's evidence for a class is the log of how much more often the class follows it than elsewhere.
+Gradient steps over all documents then find how far to trust each kind of feature. Both the counts and
+the gradients are sums over tokens, so the model doesn't depend on how the documents are dealt to tasks.
 """
 
 from __future__ import annotations
@@ -25,16 +29,19 @@ from areastats.llm.scratch import stored
 FREQUENT_CLASSES = 11
 ENDINGS = 52
 CLASSES = 1 + FREQUENT_CLASSES + ENDINGS
-FEATURE_ROWS = 2048
 FEATURES = 3
+# Last words are hashed to about as many rows as there are distinct words, between these powers of two.
+WORD_ROW_BITS = (11, 15)
+CLASS_PAIRS = (CLASSES + 1) ** 2
+# Tokens added to those seen after a feature, spread over the classes as in the whole corpus.
+SMOOTHING = 5
+FIRST_TRUST = 0.5
 STEP_TOKENS = 8192
-LEARNING_RATE = 0.3
 ROUNDS = 1
 # Counts of at most so many frequent words go to every task; those of the others are joined.
 SHARED_WORDS = 1 << 18
 END = np.uint64(0x656E64)
 _HELD_COUNTS = 1 << 20
-_BLOCKS = 8
 
 _LOWER = np.arange(256, dtype=np.int64)
 _LOWER[65:91] += 32
@@ -52,10 +59,23 @@ class Vocabulary:
     words: np.ndarray
     counts: np.ndarray
 
+    @property
+    def word_rows(self) -> int:
+        low, high = WORD_ROW_BITS
+        return 1 << min(high, max(low, (self.distinct - 1).bit_length()))
+
+    @property
+    def rows(self) -> int:
+        return self.word_rows + 2 * CLASS_PAIRS
+
+    @property
+    def class_shares(self) -> np.ndarray:
+        return (self.class_tokens + 1) / (self.class_tokens + 1).sum()
+
 
 def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text",
                 rounds: int = ROUNDS) -> DataFrame:
-    """Train on the rows where the boolean column `held_out` isn't true, and score all rows.
+    """Train on the rows where the boolean column `held_out` isn't true, in `rounds` gradient steps, and score all rows.
 
     Returns `doc_id`, `held_out`, `n_tokens` (words and one end), `n_known` (of them in training),
     `train_tokens`, `base_score` (log10 probability by add-one word frequencies) and `score` (by the
@@ -67,9 +87,7 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
     counts = stored(training.mapInArrow(_count_words, "word long, ending int, n long")
                     .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "words")
     vocabulary, cut = _vocabulary(counts)
-    weights = np.zeros((FEATURES * FEATURE_ROWS, CLASSES), np.float32)
-    for _ in range(rounds if vocabulary.tokens else 0):
-        weights = _train(training, vocabulary, weights)
+    weights = _train(training, vocabulary, rounds)
     parts = stored(rows.mapInArrow(_scorer(vocabulary, weights), f"row long, {rows.schema['doc_id'].name} "
                    f"{rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
                    "logs double, classes double, rare array<long>"), "scores")
@@ -152,20 +170,21 @@ def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, int]:
                       np.log10(tokens + distinct + 1), tokens, words, n), cut
 
 
-def _sequence(data: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+def _sequence(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
     """All tokens with each text's end, where texts end, every token's class and its features' rows."""
     words = hash_words(data, bounds)
     classes = 1 + FREQUENT_CLASSES + _endings(words) if len(words.hashes) else np.zeros(0, np.int64)
-    for i, word in enumerate(frequent):
+    for i, word in enumerate(vocabulary.frequent):
         classes[words.hashes == word] = 1 + i
     tokens = np.insert(words.hashes, words.bounds[1:], END)
     classes = np.insert(classes, words.bounds[1:], 0)
     at = words.bounds + np.arange(len(words.bounds))
     place = np.arange(len(tokens)) - np.repeat(at[:-1], np.diff(at))
-    back = [np.where(place >= k, np.roll(classes, k) + 1, 0).astype(np.uint64) for k in range(5)]
+    back = [np.where(place >= k, np.roll(classes, k) + 1, 0) for k in range(5)]
     last = np.where(place > 0, np.roll(tokens, 1), np.uint64(0))
-    keys = (last, back[1] * np.uint64(CLASSES + 1) + back[2], back[3] * np.uint64(CLASSES + 1) + back[4])
-    rows = [(mix(k + np.uint64(i)) % np.uint64(FEATURE_ROWS)).astype(np.int64) + i * FEATURE_ROWS for i, k in enumerate(keys)]
+    n = vocabulary.word_rows
+    rows = [(mix(last) % np.uint64(n)).astype(np.int64), n + back[1] * (CLASSES + 1) + back[2],
+            n + CLASS_PAIRS + back[3] * (CLASSES + 1) + back[4]]
     return tokens, at, classes, rows
 
 
@@ -180,48 +199,63 @@ def _class_chances(rows: list[np.ndarray], weights: np.ndarray, bias: np.ndarray
 
 
 def _bias(vocabulary: Vocabulary) -> np.ndarray:
-    return np.log((vocabulary.class_tokens + 1) / (vocabulary.class_tokens + 1).sum()).astype(np.float32)
+    return np.log(vocabulary.class_shares).astype(np.float32)
+
+
+def _train(training: DataFrame, vocabulary: Vocabulary, rounds: int) -> np.ndarray:
+    """A weight for each row of the features and each class. Tasks send sums; no row is sent for a token."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each class follows each row."""
+        seen = np.zeros(vocabulary.rows * CLASSES, np.int64)
+        for batch in batches:
+            for _, _, data, bounds in text_slices(batch.column(0)):
+                _, _, classes, rows = _sequence(data, bounds, vocabulary)
+                seen += np.bincount(np.concatenate([r * CLASSES + classes for r in rows]), minlength=len(seen))
+        cells = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(seen[cells])], ["cell", "n"])
+
+    cells = training.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((vocabulary.rows, CLASSES))
+    counts.reshape(-1)[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    room = counts.sum(axis=1) + SMOOTHING
+    evidence = np.log((counts / vocabulary.class_shares + SMOOTHING) / room[:, None]).astype(np.float32)
+    trust = np.full(FEATURES, FIRST_TRUST)
+    for _ in range(rounds if vocabulary.tokens else 0):
+        sums = dict(training.mapInArrow(_slopes(vocabulary, evidence, room, trust), "place int, part double")
+                    .groupBy("place").agg(F.sum("part")).collect())
+        slope, bend = np.split(np.array([sums[i] for i in range(FEATURES * (FEATURES + 1))]), [FEATURES])
+        # Some tokens' worth of belief in the first trust keeps a tiny corpus from throwing it far off.
+        trust = trust + np.linalg.solve(bend.reshape(FEATURES, FEATURES) + 100 * np.eye(FEATURES), slope - 100 * (trust - FIRST_TRUST))
+    kinds = np.repeat(trust, (vocabulary.word_rows, CLASS_PAIRS, CLASS_PAIRS))
+    return evidence * kinds[:, None].astype(np.float32)
 
 
-def _train(training: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
-    """One round: every task takes gradient steps over its documents, and the tasks' weights are averaged."""
-    bias, frequent = _bias(vocabulary), vocabulary.frequent
+def _slopes(vocabulary: Vocabulary, evidence: np.ndarray, room: np.ndarray, trust: np.ndarray):
+    """A task's part of the log-likelihood's slope in each feature's trust, and of how it bends.
 
-    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, squares, n = weights.copy(), np.full_like(weights, 1e-2), 0
+    A token isn't evidence for itself: what it added to the counts is taken off first."""
+    bias, shares = _bias(vocabulary), vocabulary.class_shares
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, bend = np.zeros(FEATURES), np.zeros((FEATURES, FEATURES))
         for batch in batches:
             for _, _, data, bounds in text_slices(batch.column(0)):
-                tokens, _, classes, rows = _sequence(data, bounds, frequent)
-                n += len(tokens)
-                for low in range(0, len(tokens), STEP_TOKENS):
-                    part = slice(low, low + STEP_TOKENS)
-                    _step(own, squares, [r[part] for r in rows], classes[part], bias)
-        blocks = np.split(own * np.float32(n), _BLOCKS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks]),
-                                          pa.array([n] * _BLOCKS, pa.int64())], ["block", "weights", "n"])
-
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(b, np.float32).astype(np.float64) for b in group["weights"].to_pylist())
-        n = max(1, sum(group["n"].to_pylist()))
-        return pa.table({"block": group["block"][:1], "weights": [(total / n).astype(np.float32).tobytes()]})
-
-    summed = (training.mapInArrow(steps, "block int, weights binary, n long")
-              .groupBy("block").applyInArrow(add, "block int, weights binary").collect())
-    return np.concatenate([np.frombuffer(w, np.float32) for _, w in sorted(summed)]).reshape(weights.shape)
-
-
-def _step(weights: np.ndarray, squares: np.ndarray, rows: list[np.ndarray], classes: np.ndarray, bias: np.ndarray) -> None:
-    """One gradient step on a run of tokens, with a rate that falls for weights that moved much."""
-    slope = _class_chances(rows, weights, bias)
-    slope[np.arange(len(classes)), classes] -= 1
-    for feature in rows:
-        order = np.argsort(feature, kind="stable")
-        sorted_rows = feature[order]
-        first = np.flatnonzero(np.concatenate(([True], sorted_rows[1:] != sorted_rows[:-1])))
-        total = np.add.reduceat(slope[order], first, axis=0)
-        at = sorted_rows[first]
-        squares[at] += total * total
-        weights[at] -= LEARNING_RATE * total / np.sqrt(squares[at])
+                _, _, classes, rows = _sequence(data, bounds, vocabulary)
+                for low in range(0, len(classes), STEP_TOKENS):
+                    own, each = classes[low : low + STEP_TOKENS], np.arange(len(classes[low : low + STEP_TOKENS]))
+                    marks = np.stack([evidence[r[low : low + STEP_TOKENS]] for r in rows])
+                    for k, row in enumerate(rows):
+                        others = np.exp(marks[k, each, own].astype(float)) - 1 / (shares[own] * room[row[low : low + STEP_TOKENS]])
+                        marks[k, each, own] = np.log(np.maximum(others, SMOOTHING / room[row[low : low + STEP_TOKENS]]))
+                    chances = np.exp(np.tensordot(trust.astype(np.float32), marks, 1) + bias)
+                    chances /= chances.sum(axis=1, keepdims=True)
+                    weighted = marks * chances
+                    mean = weighted.sum(axis=2, dtype=float)
+                    slope += (marks[:, each, own] - mean).sum(axis=1)
+                    bend += weighted.reshape(FEATURES, -1).astype(float) @ marks.reshape(FEATURES, -1).T - mean @ mean.T
+        parts = np.concatenate((slope, bend.reshape(-1)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array(parts)], ["place", "part"])
+    return run
 
 
 def _scorer(vocabulary: Vocabulary, weights: np.ndarray):
@@ -233,7 +267,7 @@ def _scorer(vocabulary: Vocabulary, weights: np.ndarray):
         for batch in batches:
             for first, end, data, bounds in text_slices(batch.column(2)):
                 n = end - first
-                tokens, at, classes, rows = _sequence(data, bounds, vocabulary.frequent)
+                tokens, at, classes, rows = _sequence(data, bounds, vocabulary)
                 chances = np.concatenate([
                     _class_chances([r[low : low + STEP_TOKENS] for r in rows], weights, bias)[
                         np.arange(len(classes[low : low + STEP_TOKENS])), classes[low : low + STEP_TOKENS]]

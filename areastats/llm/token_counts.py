@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats.llm.hashing import WHITE_SPACE, hash_words, text_slices
+from areastats.llm.scratch import rest
 from areastats.llm.tokens import encoder
 
 BLOCK_WORDS = 32
@@ -61,7 +62,8 @@ def apply_edits(docs: DataFrame, tokenizer: str, text_column: str = "text", tree
 
     made = edit(F.col(text_column).cast("string"), F.col(tree_column)["chars"], F.col(tree_column)["tokens"], F.col(edits_column))
     names = ("n_tokens_before", "n_tokens", "n_chars", "reencoded_chars", "new_tree")
-    return docs.withColumn("_edited", made).withColumns({n: F.col("_edited")[n] for n in names}).drop("_edited")
+    own = rest(docs.columns, ["edited"])
+    return docs.withColumn(own, made).withColumns({n: F.col(own)[n] for n in names}).drop(own)
 
 
 class EditedText:

@@ -7,10 +7,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from areastats.llm import fingerprints as fp
+from areastats.llm import language_model as lm
 from areastats.llm.language_id import UNKNOWN, held_out, identify_languages, train_language_model
 from areastats.llm.language_model import score_texts
 from areastats.llm.license_scan import NOTICES, PHRASES, scan_licenses
@@ -179,6 +181,55 @@ def test_language_model_counts_and_gain(spark, docs, texts, none):
     assert score_texts(none.withColumn("out", F.lit(False)), "out").count() == 0
 
 
+def plain_model_scores(texts: list[str], vocabulary: lm.Vocabulary) -> list[float]:
+    """The model's scores of its own training texts, token by token and without any arrays of them."""
+    def tokens(text: str) -> list[tuple[int, tuple, int]]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        words, _, classes, rows = lm._sequence(data, np.array([0, len(data)]), vocabulary)
+        return list(zip(classes.tolist(), zip(*(r.tolist() for r in rows)), words.tolist()))
+
+    share, every = vocabulary.class_shares, [tokens(t) for t in texts]
+    after, seen, words = Counter(), Counter(), Counter()
+    for own, rows, word in (t for text in every for t in text):
+        words[word] += 1
+        for row in rows:
+            after[row, own] += 1
+            seen[row] += 1
+
+    def evidence(row: int, c: int, less: int = 0) -> float:
+        return math.log(((after[row, c] - less) / share[c] + 5) / (seen[row] + 5))
+
+    slope, bend = np.zeros(3), 100 * np.eye(3)
+    for own, rows, _ in (t for text in every for t in text):
+        marks = np.array([[evidence(row, c, c == own) for c in range(lm.CLASSES)] for row in rows])
+        chances = share * np.exp(0.5 * marks.sum(axis=0))
+        chances /= chances.sum()
+        mean = marks @ chances
+        slope += marks[:, own] - mean
+        bend += (marks * chances) @ marks.T - np.outer(mean, mean)
+    trust = 0.5 + np.linalg.solve(bend, slope)
+    types = Counter(own for own, _ in {(own, word) for text in every for own, _, word in text})
+    totals = Counter(own for text in every for own, _, _ in text)
+    scores = []
+    for text in every:
+        total = 0.0
+        for own, rows, word in text:
+            chances = share * np.exp([sum(t * evidence(row, c) for t, row in zip(trust, rows)) for c in range(lm.CLASSES)])
+            total += math.log10(chances[own] / chances.sum() * (words[word] + 1) / (totals[own] + types[own] + 1))
+        scores.append(total)
+    return scores
+
+
+def test_model_scores_match_plain_training_however_texts_are_dealt(spark, monkeypatch):
+    texts = [" ".join(["sun moon star sky"] * (i % 4) + [prose(i, 12, "bdk")]) for i in range(30)]
+    kept, vocabulary = [], lm._vocabulary
+    monkeypatch.setattr(lm, "_vocabulary", lambda counts: kept.append(vocabulary(counts)) or kept[-1])
+    own = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, out boolean")
+    for parts in (1, 7):
+        got = [r.score for r in score_texts(own.repartition(parts), "out").orderBy("doc_id").collect()]
+        assert np.allclose(got, plain_model_scores(texts, kept[-1][0]), rtol=1e-4)
+
+
 def test_shortages_go_to_siblings_first():
     assert share_out(100, {"a": 1, "b": 1, "c": 2}, {"a": 10, "b": 90, "c": 90}) == {"a": 10, "b": 30, "c": 60}
     leaves = {("web", "en", "x"): 10, ("web", "de", "y"): 500, ("book", "en", "z"): 500}

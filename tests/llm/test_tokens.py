@@ -110,7 +110,8 @@ def test_counts_follow_edits(docs, texts, ids, none):
     edit = lambda at, cut, new: F.struct(at.cast("long").alias("start"), F.lit(cut).cast("long").alias("removed"), F.lit(new).alias("inserted"))
     n = F.coalesce(F.length("text"), F.lit(0))
     own = add_count_trees(docs, default_tokenizer()).withColumn("edits", F.array(edit(n / 2, 9, "new text, it'"), edit(F.lit(0), 3, ""), edit(n, 5, "s end")))
-    for row in apply_edits(own, default_tokenizer()).collect():
+    for row in apply_edits(own.withColumn("_edited", F.lit("own")), default_tokenizer()).collect():
+        assert row["_edited"] == "own"
         text = row.text or ""
         at = len(text) // 2
         text = text[:at] + "new text, it'" + text[at + 9 :]
