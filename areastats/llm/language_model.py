@@ -36,7 +36,7 @@ CLASS_PAIRS = (CLASSES + 1) ** 2
 # Tokens added to those seen after a feature, spread over the classes as in the whole corpus.
 SMOOTHING = 5
 FIRST_TRUST = 0.5
-STEP_TOKENS = 8192
+STEP_TOKENS = 512
 ROUNDS = 1
 # Counts of at most so many frequent words go to every task; those of the others are joined.
 SHARED_WORDS = 1 << 18
@@ -247,12 +247,13 @@ def _slopes(vocabulary: Vocabulary, evidence: np.ndarray, room: np.ndarray, trus
                     for k, row in enumerate(rows):
                         others = np.exp(marks[k, each, own].astype(float)) - 1 / (shares[own] * room[row[low : low + STEP_TOKENS]])
                         marks[k, each, own] = np.log(np.maximum(others, SMOOTHING / room[row[low : low + STEP_TOKENS]]))
-                    chances = np.exp(np.tensordot(trust.astype(np.float32), marks, 1) + bias)
+                    chances = bias + sum(t * m for t, m in zip(trust.astype(np.float32), marks, strict=True))
+                    np.exp(chances, out=chances)
                     chances /= chances.sum(axis=1, keepdims=True)
                     weighted = marks * chances
-                    mean = weighted.sum(axis=2, dtype=float)
+                    mean = weighted.sum(axis=2)
                     slope += (marks[:, each, own] - mean).sum(axis=1)
-                    bend += weighted.reshape(FEATURES, -1).astype(float) @ marks.reshape(FEATURES, -1).T - mean @ mean.T
+                    bend += weighted.reshape(FEATURES, -1) @ marks.reshape(FEATURES, -1).T - mean @ mean.T
         parts = np.concatenate((slope, bend.reshape(-1)))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array(parts)], ["place", "part"])
     return run
