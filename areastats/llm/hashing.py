@@ -89,10 +89,18 @@ def hash_words(data: np.ndarray, text_bounds: np.ndarray, space: np.ndarray = WH
     """Hash every word of the texts that lie one after another in `data`.
 
     `space` marks the byte values between words; `cuts` marks bytes that start a word of their own
-    although no space stands before them."""
+    although no space stands before them. A long text is gone through in pieces that end between
+    words: besides its bytes it takes 24 bytes for each word, and scratch memory for one piece. Only a
+    single word longer than that takes more."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(text_bounds), np.int64), data, none, none)
+    if len(data) > 2 * SLICE_BYTES:
+        return _hash_in_pieces(data, text_bounds, space, cuts)
+    return _hash_piece(data, text_bounds, space, cuts)
+
+
+def _hash_piece(data: np.ndarray, text_bounds: np.ndarray, space: np.ndarray, cuts: np.ndarray | None) -> Words:
     inside = ~space[data]
     edge = np.zeros(len(data) + 1, bool)
     if cuts is not None:
@@ -109,29 +117,51 @@ def hash_words(data: np.ndarray, text_bounds: np.ndarray, space: np.ndarray = WH
     return Words(hashes, np.searchsorted(starts, text_bounds), data, starts, ends)
 
 
+def _hash_in_pieces(data: np.ndarray, text_bounds: np.ndarray, space: np.ndarray, cuts: np.ndarray | None) -> Words:
+    hashes, starts, ends, first = [], [], [], 0
+    while first < len(data):
+        end = min(first + SLICE_BYTES, len(data))
+        while end < len(data) and not space[data[end]]:
+            end += 1
+        inner = text_bounds[(text_bounds > first) & (text_bounds < end)] - first
+        bounds = np.concatenate(([0], inner, [end - first]))
+        piece = _hash_piece(data[first:end], bounds, space, None if cuts is None else cuts[first:end])
+        hashes.append(piece.hashes)
+        starts.append(piece.starts + first)
+        ends.append(piece.ends + first)
+        first = end
+    hashes = np.concatenate(hashes)
+    starts = np.concatenate(starts)
+    ends = np.concatenate(ends)
+    return Words(hashes, np.searchsorted(starts, text_bounds), data, starts, ends)
+
+
 def hash_shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of each text's runs of `size` words, sorted within the text, and their bounds.
 
-    A text with fewer words has one run, all its words; a text without words has none."""
+    A text with fewer words has one run, all its words; a text without words has none. Runs are
+    hashed in pieces, so that a long text takes little more than its hashes."""
     counts = np.diff(words.bounds)
     runs = np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
     bounds = np.concatenate(([0], np.cumsum(runs)))
-    text = np.repeat(np.arange(len(counts)), runs)
-    first = np.arange(bounds[-1]) - bounds[text] + words.bounds[text]
-    total = np.zeros(len(first), np.uint64)
-    padded = np.concatenate((words.hashes, np.zeros(size, np.uint64)))
-    short = counts[text] < size
-    for k in range(size):
-        part = padded[first + k] * np.uint64(2 * k + 3) + np.uint64(k + 1)
-        part = mix(part)
-        if short.any():
-            part[short & (counts[text] <= k)] = 0
-        total += part
-    hashes = mix(total)
+    hashes = np.empty(bounds[-1], np.uint64)
+    for low in range(0, len(hashes), SLICE_BYTES):
+        run = np.arange(low, min(low + SLICE_BYTES, len(hashes)))
+        text = np.searchsorted(bounds, run, "right") - 1
+        first = run - bounds[text] + words.bounds[text]
+        total = np.zeros(len(run), np.uint64)
+        short = counts[text] < size
+        for k in range(size):
+            part = words.hashes.take(first + k, mode="clip") * np.uint64(2 * k + 3) + np.uint64(k + 1)
+            part = mix(part)
+            if short.any():
+                part[short & (counts[text] <= k)] = 0
+            total += part
+        hashes[run] = mix(total)
     for i in range(len(counts)):
         hashes[bounds[i] : bounds[i + 1]].sort()
     new = np.ones(len(hashes), bool)
     new[1:] = hashes[1:] != hashes[:-1]
     new[bounds[:-1][runs > 0]] = True
-    kept = np.concatenate(([0], np.cumsum(new)))
-    return hashes[new], kept[bounds]
+    kept = [np.count_nonzero(new[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return hashes[new], np.concatenate(([0], np.cumsum(kept, dtype=np.int64)))

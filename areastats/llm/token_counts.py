@@ -2,11 +2,14 @@
 
 A document's words are cut into blocks, each with the white space after it. A segment tree holds the
 characters and tokens below every node. An edit encodes the blocks it touches, and the next one where
-their last word now runs on, and then updates the sums on the way to the root.
+their last word now runs on, and then updates the sums on the way to the root. What it inserts is cut
+into blocks, too; if they are more than those touched, the tree gets new leaves without encoding others.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,6 +23,7 @@ from areastats.llm.tokens import encoder
 BLOCK_WORDS = 32
 TREE = "struct<chars: array<int>, tokens: array<int>>"
 _SPACES = " \t\n\v\f\r"
+_BLOCK = re.compile(rf"[{_SPACES}]*+(?:[^{_SPACES}]++[{_SPACES}]*+){{1,{BLOCK_WORDS}}}|[{_SPACES}]+")
 
 
 def add_count_trees(docs: DataFrame, tokenizer: str, text_column: str = "text", tree_column: str = "tree") -> DataFrame:
@@ -50,11 +54,10 @@ def apply_edits(docs: DataFrame, tokenizer: str, text_column: str = "text", tree
         before = [int(r.tokens[1]) for r in rows]
         edits = [[] if e is None else list(e) for e in edits]
         for k in range(max(map(len, edits), default=0)):
-            changed = [(r, r.replace(e[k])) for r, e in zip(rows, edits, strict=True) if len(e) > k and e[k] is not None]
-            counts = _count_tokens([region for _, (_, region) in changed], tokenizer)
-            for (row, (leaf, region)), n in zip(changed, counts, strict=True):
-                row.set_leaf(leaf, len(region), n)
-                row.reencoded += len(region)
+            changed = [(r, *r.replace(e[k])) for r, e in zip(rows, edits, strict=True) if len(e) > k and e[k] is not None]
+            counts = iter(_count_tokens([block for *_, blocks in changed for block in blocks], tokenizer))
+            for row, first, last, blocks in changed:
+                row.set_leaves(first, last, [len(b) for b in blocks], [next(counts) for _ in blocks])
         return pd.DataFrame({
             "n_tokens_before": before, "n_tokens": [int(r.tokens[1]) for r in rows], "n_chars": [int(r.chars[1]) for r in rows],
             "reencoded_chars": [r.reencoded for r in rows],
@@ -82,15 +85,26 @@ class EditedText:
                 node += 1
         return node, before
 
-    def set_leaf(self, node: int, chars: int, tokens: int) -> None:
-        grown, more = chars - self.chars[node], tokens - self.tokens[node]
-        while node:
-            self.chars[node] += grown
-            self.tokens[node] += more
-            node //= 2
-
-    def replace(self, edit: dict) -> tuple[int, str]:
-        """Change the text; returns the leaf that stands for all touched blocks, and their new text."""
+    def set_leaves(self, first: int, last: int, chars: list[int], tokens: list[int]) -> None:
+        """Put new blocks in place of the leaves from `first` to `last`."""
+        self.reencoded += sum(chars)
+        spare = last + 1 - first - len(chars)
+        if spare < 0:
+            half = len(self.chars) // 2
+            filled = np.flatnonzero(self.chars[half:]) + half
+            before, after = filled[filled < first], filled[filled > last]
+            self.chars, self.tokens = (_sums(np.concatenate((tree[before], new, tree[after])))
+                                       for tree, new in ((self.chars, chars), (self.tokens, tokens)))
+            return
+        for leaf, n_chars, n_tokens in zip(range(first, last + 1), chars + [0] * spare, tokens + [0] * spare, strict=True):
+            grown, more, node = n_chars - self.chars[leaf], n_tokens - self.tokens[leaf], leaf
+            while node:
+                self.chars[node] += grown
+                self.tokens[node] += more
+                node //= 2
+
+    def replace(self, edit: dict) -> tuple[int, int, list[str]]:
+        """Change the text; returns the first and last leaf touched, and the blocks that take their place."""
         start = min(max(0, edit["start"] or 0), len(self.text))
         end = min(start + max(0, edit["removed"] or 0), len(self.text))
         leaf, low = self.leaf_at(start)
@@ -101,10 +115,8 @@ class EditedText:
             last, _ = self.leaf_at(high)
             region += self.text[high : high + int(self.chars[last])]
             high += int(self.chars[last])
-        for node in range(leaf + 1, last + 1):
-            self.set_leaf(node, 0, 0)
         self.text = self.text[:low] + region + self.text[high:]
-        return leaf, region
+        return leaf, last, _BLOCK.findall(region) or [region]
 
 
 def _count_tokens(texts: list[str], tokenizer: str) -> list[int]:

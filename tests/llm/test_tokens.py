@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from areastats.llm.components import connected_components
+from areastats.llm.hashing import SLICE_BYTES, hash_shingles, hash_words
 from areastats.llm.near_duplicates import near_duplicates
 from areastats.llm.packing import balanced_windows, pack_documents
 from areastats.llm.perfect_hash import PerfectHash
@@ -58,6 +60,43 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(61), 0), 99: 99, 100: 99}
 
 
+def test_a_long_insertion_gets_leaves_of_its_own(spark, ids):
+    text, new = prose(5, 100), prose(6, 5000)
+    late = [(3000 + 40 * k, 5, "a few words") for k in range(20)]
+    rows = [(text, [(200, 10, new), *late]), (" " * 100_000, [(50_000, 3, ""), (10, 0, new), *late]), (None, [(0, 0, new), (0, 10**6, "")])]
+    rows = spark.createDataFrame(rows, "text string, edits array<struct<start: long, removed: long, inserted: string>>")
+    found = apply_edits(add_count_trees(rows, default_tokenizer()), default_tokenizer()).collect()
+    for row in found:
+        now = row.text or ""
+        for start, removed, inserted in row.edits:
+            now = now[:start] + inserted + now[start + removed :]
+        assert (row.n_tokens, row.n_chars) == (len(ids(now)) - 1, len(now))
+        assert row.new_tree.chars[1] == len(now)
+    # The first edit encodes the insertion and its block, each later one two blocks or three.
+    longest = 33 * 9
+    assert found[0].reencoded_chars < len(new) + 2 * longest + 20 * 3 * longest
+
+
+def test_long_texts_are_hashed_in_pieces():
+    text = prose(8, 150_000).encode()
+    data = np.frombuffer(text * 16, np.uint8)
+    bounds = np.array([0, 5, 5, len(text), len(data)])
+    assert len(data) > 8 * SLICE_BYTES
+    tracemalloc.start()
+    words = hash_words(data, bounds)
+    found, sets = hash_shingles(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 7 * len(data) + 100 * SLICE_BYTES
+    assert [len(x) for x in np.split(words.hashes, words.bounds[1:-1])] == [len(data[a:b].tobytes().split()) for a, b in zip(bounds[:-1], bounds[1:])]
+    short = hash_words(data[5 : len(text)], np.array([0, len(text) - 5]))
+    assert (short.hashes == words.hashes[words.bounds[2] : words.bounds[3]]).all()
+    assert (hash_shingles(short)[0] == found[sets[2] : sets[3]]).all()
+    # Apart from runs over its seams, the text repeated has no other shingles than the text.
+    once = hash_shingles(hash_words(data[: len(text)], np.array([0, len(text)])))[0]
+    assert len(np.setdiff1d(found[sets[3] :], once)) <= 6
+
+
 def test_every_id_is_packed_once(docs, texts, ids, none):
     pieces = pack_documents(docs, default_tokenizer()).collect()
     windows, lengths = defaultdict(list), defaultdict(int)
