@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areastats.llm.components import connected_components
@@ -23,6 +23,9 @@ BAND_ROWS = 5
 # What one comparison of a bucket may hold; larger buckets are compared block by block.
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 1 << 20
+# One in so many members of a large bucket is compared with all others first; at least a few are.
+MEMBERS_PER_GUIDE = 64
+LEAST_GUIDES = 4
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -38,7 +41,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Texts with equal sets are one class, and only its smallest id is compared. A bucket's pairs are
     compared by one matrix product within a task, which returns links that span its groups, not all
-    pairs. A bucket too large for a task is dealt out as pairs of blocks.
+    pairs. A bucket too large for a task is cut into blocks, each compared within itself and with a
+    few members of the whole bucket, its guides. As copies of one text hang together over the guides,
+    what is left are the members outside the bucket's largest group: these are compared with all
+    others, so no link is lost. A set is thus sent about twice, however large the bucket; only where
+    many thousand members are linked with nothing is it sent once for each block of those.
 
     A null or empty text has no shingles and is linked with nothing. A row without an id can't be
     named by others: it is left out of all groups, with a null component, and kept. Rows repeated
@@ -50,8 +57,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = signed.where("doc_id is not null and n_shingles > 0")
     classes = named.groupBy("set_a", "set_b").agg(F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id").alias("first"))
     classes = stored(classes.select("set_a", "set_b", "first.*"), "classes")
-    links = _links(docs, classes, percent)
-    grouped = connected_components(links)
+    grouped = _groups(docs, classes, percent)
     classes = classes.join(grouped, classes.doc_id == grouped.node, "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("component_id"))
     return (
@@ -62,26 +68,65 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links between classes that share a band, enough of them to join each group."""
+def _groups(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The group of every class that is linked with another: `node`, `component`."""
     banded = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    buckets = (
+    buckets = stored(
         banded.groupBy("band")
         .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"),
              F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("who_else"))
         .where("n > 1")
         .groupBy("n", "who", "who_else").agg(F.min("band").alias("band"), F.max("size").alias("size"))
-        .select("band", F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("size") / BLOCK_SHINGLES)).alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("blocks"))
-    members = (
-        banded.join(buckets, "band").withColumn("own", own)
-        .select("doc_id", "band", F.explode(F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-            lambda other: F.least("own", other) * F.col("blocks") + F.greatest("own", other))).alias("pair"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("band", "pair")).alias("places"))
-    )
-    rows = docs.join(members, "doc_id").mapInArrow(_placer, "band long, pair long, doc_id long, shingles array<long>")
+        .select("band", "n", _blocks(F.col("n"), F.col("size")).alias("blocks")), "buckets")
+    members = banded.join(buckets, "band")
+    guides = F.greatest(F.lit(LEAST_GUIDES), F.col("n") / F.col("blocks") / MEMBERS_PER_GUIDE)
+    is_guide = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(3)), F.col("n")) < guides)
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    first = members.select("doc_id", "band", F.explode(F.when(is_guide, every).otherwise(F.array(_deal("blocks")))).alias("pair"))
+    grouped = connected_components(_compare(docs, first, percent))
+    large = buckets.where("blocks > 1").select("band")
+    if large.isEmpty():
+        return grouped
+    rest = stored(_outside_largest_group(banded.join(large, "band"), grouped), "rest")
+    if rest.isEmpty():
+        return grouped
+    found = _compare(docs, rest, percent)
+    return connected_components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found))
+
+
+def _blocks(n: Column, size: Column) -> Column:
+    return F.ceil(F.greatest(n / BLOCK_DOCUMENTS, size / BLOCK_SHINGLES))
+
+
+def _deal(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col(blocks))
+
+
+def _outside_largest_group(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Pairs of blocks that compare each member outside its bucket's largest group with all other members.
+
+    Members of the largest group lie in the first blocks, the others in the blocks after them. Every
+    two blocks meet, but for two of the first."""
+    members = members.join(grouped, members.doc_id == grouped.node, "left").select(
+        "doc_id", "band", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    groups = members.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    sizes = groups.groupBy("band").agg(
+        F.max_by(F.struct("component", "n", "size"), F.struct("n", "component")).alias("top"),
+        F.sum("n").alias("n"), F.sum("size").alias("size")).where("n > top.n")
+    sizes = sizes.select("band", F.col("top.component").alias("top"), _blocks(F.col("top.n"), F.col("top.size")).alias("inner"),
+                         _blocks(F.col("n") - F.col("top.n"), F.col("size") - F.col("top.size")).alias("outer"))
+    in_top = F.col("component") == F.col("top")
+    own = F.when(in_top, _deal("inner")).otherwise(F.col("inner") + _deal("outer"))
+    total = F.col("inner") + F.col("outer")
+    met = F.sequence(F.when(in_top, F.col("inner")).otherwise(F.lit(0)).cast("long"), total - 1)
+    return members.join(sizes, "band").withColumn("own", own).select("doc_id", "band", F.explode(F.transform(
+        met, lambda other: F.least("own", other) * total + F.greatest("own", other))).alias("pair"))
+
+
+def _compare(docs: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links between documents that share a place (`band`, `pair`), enough of them to join each group."""
+    places = places.groupBy("doc_id").agg(F.collect_list(F.struct("band", "pair")).alias("places"))
+    rows = docs.join(places, "doc_id").mapInArrow(_placer, "band long, pair long, doc_id long, shingles array<long>")
     return rows.groupBy("band", "pair").applyInArrow(_linker(percent), "a long, b long")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from areastats.llm import near_duplicates as nd
 from areastats.llm.components import connected_components
 from areastats.llm.hashing import SLICE_BYTES, hash_shingles, hash_words
 from areastats.llm.near_duplicates import near_duplicates
@@ -53,6 +54,32 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_large_buckets_lose_no_link(spark, monkeypatch):
+    # Made-up pages on two templates: close copies, a drifting chain, and pages whose own half is too large.
+    base, other = prose(1, 300), prose(2, 300)
+    rows = [edited(base, i, 4) for i in range(300)] + [edited(other, i, 3) for i in range(60)]
+    rows += [edited(base, i, 25 + i % 40) for i in range(100)]
+    drifting = base
+    for i in range(40):
+        drifting = edited(drifting, 900 + i, 8)
+        rows.append(drifting)
+    sets = [shingles(t) for t in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    sent, compare = [], nd._compare
+    monkeypatch.setattr(nd, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(nd, "_compare", lambda docs, places, percent: sent.append(places.count()) or compare(docs, places, percent))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert [r.component_id for r in nd.near_duplicates(docs).orderBy("doc_id").collect()] == group
+    assert len(set(group)) > 10 and len(sent) == 2
+    # Dealt out as all pairs of blocks, sets would be sent some twenty times for each of 20 bands.
+    assert sum(sent) < 3 * 20 * len(rows)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     links = links.union(spark.createDataFrame([(100, 99), (None, 3), (7, 7)], "a long, b long"))
