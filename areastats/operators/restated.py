@@ -36,13 +36,17 @@ def residents_by_postcode_share(sex: DataFrame, postcodes: DataFrame,
 
     A district's residents are divided by its live postcodes, so every level
     adds up to the same total.  Repeated postcodes and population rows count once.
-    Postcodes are counted per combination of areas before they are expanded per level.
+    Postcodes are counted per combination of areas before they are expanded per level.  A postcode
+    carries its combination as a 128-bit hash, so that telling repeated ones apart takes little memory.
     """
     residents = sex.where(F.col("Male").isNotNull() & F.col("Female").isNotNull()).groupBy(
         F.col("lad19cd").alias("lad")).agg(F.max(F.col("Male") + F.col("Female")).alias("_residents"))
-    live = postcodes.where(blank_for_null("doterm") == "").select(
-        "pcd", F.col(S.POSTCODE_DISTRICT).alias("lad"), *[blank_for_null(c).alias(c) for c in levels]).distinct()
-    counts = live.groupBy("lad", *levels).agg(F.count(F.lit(1)).alias("_n"))
+    live = postcodes.where((blank_for_null("doterm") == "") & F.col(S.POSTCODE_DISTRICT).isNotNull()).select(
+        "pcd", F.col(S.POSTCODE_DISTRICT).alias("lad"), *[blank_for_null(c).alias(c) for c in levels])
+    live = live.select("*", F.xxhash64("lad", *levels).alias("_a"), F.xxhash64(F.lit(1), "lad", *levels).alias("_b"))
+    combinations = live.select("_a", "_b", "lad", *levels).distinct()
+    counts = live.select("pcd", "_a", "_b").distinct().groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n")).join(
+        combinations, ["_a", "_b"])
     pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("level"), F.col(c).alias("area")) for c in levels]))
     by_area = counts.select("lad", "_n", pairs).groupBy("lad", "level", "area").agg(F.sum("_n").alias("_n"))
     every = counts.groupBy("lad").agg(F.sum("_n").alias("_all"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -97,3 +98,12 @@ def test_value_counts_add_up_to_the_rows(spark):
                                 "lad19cd string, age string, val string")
     assert _rows(value_check.value_counts(raw, S.AGE_POPULATION)) == [
         (S.AGE_POPULATION, "age", 1, 2, 0), (S.AGE_POPULATION, "val", 1, 0, 2)]
+
+
+def test_postcodes_are_told_apart_without_their_areas(spark, capsys):
+    sex = spark.createDataFrame([("L1", 30, 60)], "lad19cd string, Male long, Female long")
+    postcodes = spark.createDataFrame([("p1", "", "L1", "W1")], "pcd string, doterm string, laua string, ward string")
+    restated.residents_by_postcode_share(sex, postcodes, ["ward"]).explain()
+    keys = re.findall(r"keys=\[([^\]]*)\]", capsys.readouterr().out)
+    # A task would hold the areas of all levels once for every postcode.
+    assert any("pcd#" in k for k in keys) and not any("pcd#" in k and "ward#" in k for k in keys)
