@@ -41,13 +41,15 @@ def postcodes_in_reach(postcodes: DataFrame, sex: DataFrame, metres: int = REACH
     """Live postcodes near each district's centre: ``lad19cd, pcd, metres, own``.
 
     ``own`` tells whether the postcode lies in that district.  Terminated postcodes, and rows without
-    whole coordinates on either side, are left out; repeated rows count once.
+    whole coordinates on either side, are left out; repeated rows count once, and are dropped before
+    the pairs are made, which can be many times as many.
     """
     centres = sex.select("lad19cd", "bng_e", "bng_n").where("bng_e is not null and bng_n is not null").distinct()
     live = postcodes.where(blank_for_null("doterm") == "").select(
         "pcd", "laua", whole_number("oseast1m").alias("bng_e"), whole_number("osnrth1m").alias("bng_n"))
-    return within_distance(centres, live.where("bng_e is not null and bng_n is not null"), metres).select(
-        "lad19cd", "pcd", "metres", F.coalesce(F.col("laua") == F.col("lad19cd"), F.lit(False)).alias("own")).distinct()
+    live = live.where("bng_e is not null and bng_n is not null").distinct()
+    return within_distance(centres, live, metres).select(
+        "lad19cd", "pcd", "metres", F.coalesce(F.col("laua") == F.col("lad19cd"), F.lit(False)).alias("own"))
 
 
 def postcode_key(postcode: Column) -> Column:

@@ -132,3 +132,11 @@ def test_records_find_their_postcode_however_it_is_spelled(spark):
     assert _rows(nearby.attach_areas(records, postcodes)) == [
         ("a", "q1 1aa", "L1", "W1", "", "M1"), ("b", " Q22bB ", "L2", "W2", "H2", "M2"), ("c", "Q1 1A", None, None, None, None),
         ("d", None, None, None, None, None), ("e", "q11aa", "L1", "W1", "", "M1"), ("e", "q11aa", "L1", "W1", "", "M1")]
+
+
+def test_pairs_of_centre_and_postcode_are_not_gathered(spark, capsys):
+    sex = spark.createDataFrame([("L1", 10_000, 0)], "lad19cd string, bng_e long, bng_n long")
+    postcodes = spark.createDataFrame([("P1", "L1", "", "0", "0")], "pcd string, laua string, doterm string, oseast1m string, osnrth1m string")
+    nearby.postcodes_in_reach(postcodes, sex).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and plan.index("Join") < plan.index("HashAggregate")
