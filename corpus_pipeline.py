@@ -16,6 +16,7 @@ from areastats.llm.quality_rules import keep_good_documents
 from areastats.llm.queries import mixture
 from areastats.llm.scratch import rest, stored
 from areastats.llm.tokens import default_tokenizer
+from areastats.llm.worker_memory import bound_batches
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,6 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that can be told, and name the language of those that lack it."""
+    bound_batches(spark)
     own = rest(docs.columns, ["language"])
     found = docs.withColumn(own, identify_languages(docs, train_language_model(docs)))
     told = found.where((F.col(own)["lang_pred"] != UNKNOWN) & (F.col(own)["score"] >= least_score(docs)))
@@ -33,6 +35,7 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, linked by four fifths of their shingles."""
+    bound_batches(spark)
     # With 25 bands of 4, a pair right at 80 % is missed about twice in a million.
     copies = near_duplicates(docs, percent=80, band_rows=4).where("not kept").select(F.col("doc_id").alias("copy")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
@@ -47,6 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the mixture into training sequences."""
+    bound_batches(spark)
     return pack_documents(docs, default_tokenizer())
 
 

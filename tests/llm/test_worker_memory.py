@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 
 from areastats.llm import near_duplicates, worker_memory
 
@@ -15,3 +16,17 @@ def test_memory_goes_back_when_a_task_ends(monkeypatch):
     run = worker_memory.releasing(near_duplicates._signer(100, 5))
     assert sum(b.num_rows for b in run(iter([batch, batch]))) == 4
     assert freed == [True]
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    own = spark.newSession()
+    # Made-up texts, 20 MB in all.
+    docs = own.range(0, 2000, 1, 1).selectExpr("id as doc_id", "repeat('word ', 2000) as text")
+    pipeline.pack(own, docs, "")
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert len(sizes) > 1 and max(r["size"] for r in sizes) < 5 << 20
+    # A limit that the session sets stays.
+    own.conf.set(worker_memory.BATCH_BYTES_CONF, "1m")
+    worker_memory.bound_batches(own)
+    assert own.conf.get(worker_memory.BATCH_BYTES_CONF) == "1m"
