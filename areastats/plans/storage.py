@@ -14,7 +14,7 @@ from areastats.plans import queries as Q
 from areastats.plans import tables as T
 from areastats.sources.delimited import (
     load_csv_by_position,
-    load_csv_with_header,
+    load_large_csv,
     read_csv_export,
     write_csv,
 )
@@ -51,4 +51,4 @@ def sex_population_from_csv(spark: SparkSession, path: str, header: bool = True)
 
 def cases_feed_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load a daily-cases CSV as text with names from its header; empty fields read as ''."""
-    return load_csv_with_header(spark, path)
+    return load_large_csv(spark, path)

@@ -372,6 +372,30 @@ def test_lines_without_breaks_in_fields_are_read_by_several_tasks(spark, monkeyp
         spark.conf.unset(LINE_BREAKS_CONF)
 
 
+def test_large_csv_feed_is_shared_out_unless_a_field_holds_a_line_break(spark):
+    # Made-up cases; names hold commas, doubled quotes and outer spaces.
+    names = ["plain", ' "Upper", Môn ', ""]
+    quoted = ["plain", '" ""Upper"", Môn "', ""]
+
+    def read(last: str):
+        folder = tempfile.mkdtemp(prefix="areastats-csv-")
+        with open(f"{folder}/{S.DAILY_CASES}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write("areaCode,areaName\n" + "".join(f"A{i},{quoted[i % 3]}\n" for i in range(60_000)) + last)
+        feed = read_feed(spark, folder, S.DAILY_CASES)
+        return feed.rdd.getNumPartitions(), sorted(map(tuple, feed.collect()))
+
+    rows = [(f"A{i}", names[i % 3]) for i in range(60_000)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        tasks, found = read("")
+        assert tasks > 1 and found == sorted(rows)
+        for text in ("two\nlines", "two\r\nlines", "two,\nB,lines", "a\n\nb"):
+            assert read(f'B,"{text}"\n') == (1, sorted([*rows, ("B", text)]))
+        assert read("B\n") == (1, sorted([*rows, ("B", "")]))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_statement_touches_only_the_tables_it_names(spark, small):
     names = database.register_feed_views(spark, small, "SELECT * FROM Lad_Population_Age a JOIN week_key_view USING (x)")
     assert set(names) == {"lad_population_age", "week_key_view"}
