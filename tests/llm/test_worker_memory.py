@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -18,6 +21,28 @@ def test_memory_goes_back_when_a_task_ends(monkeypatch):
     assert freed == [True]
 
 
+def test_memory_of_arrays_goes_back():
+    def held() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * 4096
+
+    large = np.ones(3_900_000)
+    del large  # from now on the C library keeps freed arrays of up to this size
+    arrays = [np.ones(300_000) for _ in range(40)]
+    last = np.ones(10_000)
+    del arrays
+    before = held()
+    worker_memory.free_memory()
+    assert before - held() > 50e6 and last.all()
+
+
+def test_texts_pass_one_python_step_for_their_language(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    # Made-up texts.
+    docs = spark.range(40).selectExpr("id as doc_id", "concat('some words ', id) as text", "'aa' as lang")
+    plan = pipeline.language(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_long_texts_reach_workers_in_small_batches(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     own = spark.newSession()
