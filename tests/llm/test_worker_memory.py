@@ -38,7 +38,7 @@ def test_memory_of_arrays_goes_back():
 def test_texts_pass_one_python_step_for_their_language(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     # Made-up texts.
-    docs = spark.range(40).selectExpr("id as doc_id", "concat('some words ', id) as text", "'aa' as lang")
+    docs = spark.range(40).selectExpr("id as doc_id", "concat('some words ', id) as text", "if(id % 9 = 0, null, 'aa') as lang")
     plan = pipeline.language(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
 
