@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from areastats import schemas as S
@@ -33,8 +33,17 @@ VIEWS = ["week_key_view", "spatial_map_england_view", "weekly_deaths_view", "dai
 STORED_VIEWS = ["week_key_view", "spatial_map_england_view"]
 
 
-def store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
-    """Clean one feed into the database table ``name``, replacing any earlier build; returns it read back."""
+def _cell_counts(frame: DataFrame) -> list[Column]:
+    """The number of rows of a frame, and of its null cells."""
+    nulls = reduce(Column.__add__, [F.count_if(F.col(c).isNull()) for c in frame.columns])
+    return [F.count(F.lit(1)).alias("rows"), nulls.alias("nulls")]
+
+
+def store(spark: SparkSession, data_dir: str, out_dir: str, name: str, written: Observation | None = None) -> DataFrame:
+    """Clean one feed into the database table ``name``, replacing any earlier build; returns it read back.
+
+    ``written`` gets the counts of ``_cell_counts`` while the table is written, except for the clustered map.
+    """
     path = f"{out_dir.rstrip('/')}/{name}"
     if name == "spatial_map_sm":
         # Stored clustered on the district so one district's rows sit together.
@@ -45,7 +54,10 @@ def store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFr
     # Fact tables are sorted within files on the columns every roll-up filters on.
     order = {"weekly_deaths": ["cause_of_death", "registration_or_occurrence", "week"],
              "daily_cases": ["areaType", "sp_date"]}
-    return write_table(clean(spark, data_dir), path, sort_within=order.get(name))
+    table = clean(spark, data_dir)
+    if written:
+        table = table.observe(written, *_cell_counts(table))
+    return write_table(table, path, sort_within=order.get(name))
 
 
 def open_database(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -58,28 +70,34 @@ def open_database(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return frames
 
 
-def write_database(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Clean every feed into ``out_dir`` and open the database there; returns its tables and views by name."""
-    run_concurrently({name: partial(store, spark, data_dir, out_dir, name) for name in TABLES + STORED_VIEWS})
+def write_database(spark: SparkSession, data_dir: str, out_dir: str,
+                   written: dict[str, Observation] | None = None) -> dict[str, DataFrame]:
+    """Clean every feed into ``out_dir`` and open the database there; returns its tables and views by name.
+
+    Tables named in ``written`` are counted on the way, see ``store``.
+    """
+    written = written or {}
+    run_concurrently({name: partial(store, spark, data_dir, out_dir, name, written.get(name)) for name in TABLES + STORED_VIEWS})
     return open_database(spark, out_dir)
 
 
 def build_database(spark: SparkSession, data_dir: str, out_dir: str, count_nulls: bool = False) -> DataFrame:
     """Build the database and return one row per table or view with its row count.
 
-    ``count_nulls`` adds the column ``nulls``, the number of null cells.
+    ``count_nulls`` adds the column ``nulls``, the number of null cells.  For these every column of a table
+    would have to be read back, so tables copied row by row from their feeds are counted while they are written.
     """
-    frames = write_database(spark, data_dir, out_dir)
+    written = {name: Observation() for name in TABLES if count_nulls and name != "spatial_map_sm"}
+    frames = write_database(spark, data_dir, out_dir, written)
+    columns = ["rows", "nulls"] if count_nulls else ["rows"]
 
-    def count(frame: DataFrame) -> tuple:
-        found = [F.count(F.lit(1))]
-        if count_nulls:
-            found.append(reduce(Column.__add__, [F.count_if(F.col(c).isNull()) for c in frame.columns]))
-        return tuple(frame.agg(*found).first())
+    def count(frame: DataFrame) -> dict:
+        return frame.agg(*_cell_counts(frame)).select(*columns).first().asDict()
 
-    counted = run_concurrently({name: partial(count, frames[name]) for name in TABLES + VIEWS})
-    return spark.createDataFrame([(name, *counted[name]) for name in TABLES + VIEWS],
-                                 "name string, rows bigint" + (", nulls bigint" if count_nulls else ""))
+    counted = run_concurrently({name: partial(count, frames[name]) for name in TABLES + VIEWS if name not in written})
+    counted |= {name: seen.get for name, seen in written.items()}
+    return spark.createDataFrame([(name, *[counted[name][c] for c in columns]) for name in TABLES + VIEWS],
+                                 "name string, " + ", ".join(f"{c} bigint" for c in columns))
 
 
 # What the database holds on every England district.
